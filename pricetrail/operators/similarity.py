@@ -39,8 +39,10 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     # A set signs both ways if a partner could lie on the other side of the size limit.
     singly = (needed == 1) | (size * threshold.denominator > _PAIR_SIGNATURE_SIZE * threshold.numerator)
+    in_pairs = size <= _PAIR_SIGNATURE_SIZE
     seconds = F.sequence(
-        F.when(singly, first).otherwise(first + 1), F.when(size <= _PAIR_SIGNATURE_SIZE, slack + 1).otherwise(first)
+        F.when(singly, first).otherwise(first + 1),
+        F.when(in_pairs, F.least(slack + 1, F.size(shared) - 1)).otherwise(first),
     )
     return starts.withColumn("second", F.explode(seconds)).select(
         "id",

@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.master import split_master_files, type_master
-from pricetrail.schemas import HISTORY, INT, TEXT, leading, record
+from pricetrail.plans.load import LoadReport, load_warehouse
+from pricetrail.schemas import HISTORY, INT, LONG, TEXT, leading, record
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
+from pricetrail.sources.warehouse import Warehouse
 from pricetrail.sources.workspace import materialize
 
 DAMAGED_RECORD = record(file_path=TEXT, record_no=INT, reason=TEXT, record=TEXT)
 
 
-def damaged_records(location: Location) -> BatchTable:
+def damaged_records(audit: Location) -> BatchTable:
     """Records that could not be read, with their text. ``record_no`` 0 stands for a whole file."""
-    return BatchTable(location, DAMAGED_RECORD)
+    return BatchTable(audit / "damaged_records", DAMAGED_RECORD)
+
+
+def loaded_files(audit: Location) -> BatchTable:
+    """How many rows each archived file gave to the warehouse."""
+    return BatchTable(audit / "loaded_files", record(file_path=TEXT, rows_loaded=LONG))
 
 
 def archive_history(location: Location) -> BatchTable:
@@ -22,17 +29,24 @@ def archive_history(location: Location) -> BatchTable:
     return BatchTable(location, leading(HISTORY, file_path=TEXT), by_day=True)
 
 
-def accept_master_files(files: DataFrame, damaged: BatchTable) -> DataFrame:
+def accept_master_files(files: DataFrame, audit: Location) -> DataFrame:
     """Write the damaged records of (file_path, body) rows aside and return the others, typed.
 
     The files are parsed once, into a scratch table that both results come from.
     """
     verdict = DAMAGED_RECORD.fieldNames()
     records = materialize(type_master(split_master_files(files), verdict))
-    damaged.append(records.where(F.col("reason").isNotNull()).select(*verdict))
+    damaged_records(audit).append(records.where(F.col("reason").isNotNull()).select(*verdict))
     return records.where(F.col("reason").isNull()).select("file_path", *HISTORY.fieldNames())
 
 
-def import_archive(files: DataFrame, history: BatchTable, damaged: BatchTable) -> int:
+def import_archive(files: DataFrame, history: BatchTable, audit: Location) -> int:
     """Add the sound records of an archive to a typed history, repeats included. Returns their number."""
-    return history.append(accept_master_files(files, damaged))
+    return history.append(accept_master_files(files, audit))
+
+
+def load_archive(files: DataFrame, warehouse: Warehouse, audit: Location, *, strict: bool = False) -> LoadReport:
+    """Load the sound records of an archive into the warehouse, the first file winning each key."""
+    report = load_warehouse(accept_master_files(files, audit), warehouse, audit, strict=strict)
+    loaded_files(audit).append(report.rows_per_file())
+    return report

@@ -1,5 +1,6 @@
 """One history for many collectors, each with its own raw folder and its own high-water mark."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from pricetrail.operators.snapshots import bad_files, dated_objects, decode_snap
 from pricetrail.schemas import DAY, HISTORY, LONG, leading
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
-from pricetrail.sources.workspace import materialize
+from pricetrail.sources.workspace import materialize_measured
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,8 @@ def refresh_collectors(objects: DataFrame, history: BatchTable) -> CollectorRepo
     marks = history.read().groupBy("feed_id").agg(F.max(DAY).alias("mark"))
     marked = lookup_join(dated_objects(objects), marks, ["feed_id"])
     pending = marked.where(F.col("mark").isNull() | (F.col(DAY) > F.col("mark")))
-    failures = materialize(bad_files(pending))
+    failures, measured = materialize_measured(bad_files(pending))
     sound = lookup_join(pending, failures.select("feed_id").distinct(), ["feed_id"], "left_anti")
-    return CollectorReport(history.append(price_fact(decode_snapshots(sound), ["feed_id"])), failures)
+    written = history.append(price_fact(decode_snapshots(sound), ["feed_id"]))
+    log.info("wrote %d rows; %d bad files held their collectors back", written, measured.row_count)
+    return CollectorReport(written, failures)

@@ -11,10 +11,10 @@ from pricetrail.operators.keys import has_key, unseen_rows
 from pricetrail.plans.ingest import ingest_snapshots
 from pricetrail.plans.load import LoadReport, load_warehouse
 from pricetrail.plans.refresh import RefreshReport, refresh_history
-from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.service import PriceService
+from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
 
 
@@ -30,7 +30,7 @@ class RunReport:
 def load_history(
     history: History,
     warehouse: Warehouse,
-    violations: BatchTable,
+    audit: Location,
     days: Collection[date] | None = None,
     *,
     strict: bool = False,
@@ -43,7 +43,7 @@ def load_history(
     unseen = unseen_rows(history.read(finished).where(has_key()), warehouse.read(finished))
     # How a day is split into part files is arbitrary, so the history counts as one file.
     rows = history.read(distinct_days(unseen)).withColumn("file_path", F.lit(history.location.uri))
-    return load_warehouse(rows, warehouse, violations, strict=strict)
+    return load_warehouse(rows, warehouse, audit, strict=strict)
 
 
 def run_daily(
@@ -51,7 +51,7 @@ def run_daily(
     lake: Lake,
     history: History,
     warehouse: Warehouse,
-    violations: BatchTable,
+    audit: Location,
     days: Collection[date],
     pages: int = 1,
 ) -> RunReport:
@@ -61,4 +61,4 @@ def run_daily(
     """
     landed = ingest_snapshots(service, lake, days, pages)
     refreshed = refresh_history(lake, history)
-    return RunReport(landed, refreshed, load_history(history, warehouse, violations))
+    return RunReport(landed, refreshed, load_history(history, warehouse, audit))

@@ -1,5 +1,6 @@
 """Getting the service's records into the raw lake."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
@@ -17,6 +18,8 @@ from pricetrail.sources.lake import Lake
 from pricetrail.sources.response_lake import ResponseLake
 from pricetrail.sources.service import PriceService, encode_feed
 
+log = logging.getLogger(__name__)
+
 
 def ingest_snapshots(service: PriceService, lake: Lake, days: Collection[date], pages: int = 1) -> dict[str, int]:
     """Land each day's best deals, the games that they mention and all stores. Returns the records per feed.
@@ -25,9 +28,10 @@ def ingest_snapshots(service: PriceService, lake: Lake, days: Collection[date],
     Stores come last: a day that has them is complete.
     """
     landed = {"deals": lake.land("deals", service.deals(days, pages), days)}
-    batches = batch_game_ids(mentioned_games(lake.read_feed("deals", days)))
-    landed["games"] = lake.land("games", service.games(days, batches), days)
+    game_ids = mentioned_games(lake.read_feed("deals", days)).where(service.can_look_up(F.col("game_id")))
+    landed["games"] = lake.land("games", service.games(days, batch_game_ids(game_ids)), days)
     landed["stores"] = lake.land("stores", service.stores(days), days)
+    log.info("landed: %s", landed)
     return landed
 
 

@@ -1,5 +1,6 @@
 """Loading typed master rows into the warehouse, which has one row per deal and day."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,10 @@ from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.sources.workspace import materialize_measured
 
+log = logging.getLogger(__name__)
+
+_CHANGE_KINDS = ("inserted", "updated", "unchanged")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -24,6 +29,9 @@ class LoadReport:
     rows_set_aside: int
     loaded: DataFrame
 
+    def counts(self) -> dict[str, int]:
+        return {name: getattr(self, name) for name in ("existing_keys", "rows_loaded", "rows_set_aside")}
+
     def rows_per_file(self) -> DataFrame:
         """How many of the loaded rows each file gave."""
         return self.loaded.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
@@ -38,16 +46,19 @@ class MergeReport:
     unchanged: int
     changes: DataFrame
 
+    def counts(self) -> dict[str, int]:
+        return {name: getattr(self, name) for name in _CHANGE_KINDS}
+
 
-def key_violations(location: Location) -> BatchTable:
+def key_violations(audit: Location) -> BatchTable:
     """Where loads put the rows with a null key, and all the rows of a repeated key."""
-    return BatchTable(location, leading(record(WAREHOUSE, violation=TEXT), file_path=TEXT))
+    return BatchTable(audit / "key_violations", leading(record(WAREHOUSE, violation=TEXT), file_path=TEXT))
 
 
 def load_warehouse(
     master: DataFrame,
     warehouse: Warehouse,
-    violations: BatchTable,
+    audit: Location,
     *,
     strict: bool = False,
     batch_id: int | None = None,
@@ -57,7 +68,8 @@ def load_warehouse(
 
     The first file by path wins a key, and within it the least row. As that choice is deterministic and the
     stored keys are read afresh, running the load again both adds nothing twice and completes a load that
-    stopped halfway. A ``strict`` load refuses null and repeated keys before it writes anything.
+    stopped halfway. Rows with null or repeated keys go to :func:`key_violations`, except that a ``strict``
+    load refuses them before it writes anything.
     """
     rows = keys.conform_to_warehouse(master)
     violating = keys.violating_rows(rows)
@@ -70,9 +82,11 @@ def load_warehouse(
     # The new rows depend on the table that they go into, so they are frozen before any of them is written.
     new_rows = keys.unseen_rows(keys.one_row_per_key(rows), stored)
     loaded, measured = materialize_measured(new_rows, scratch, days=F.collect_set(DAY))
-    if measured.row_count:
+    report = LoadReport(existing_keys, measured.row_count, key_violations(audit).append(violating, batch_id), loaded)
+    if report.rows_loaded:
         warehouse.insert(loaded.select(*COLUMNS), measured.days)
-    return LoadReport(existing_keys, measured.row_count, violations.append(violating, batch_id), loaded)
+    log.info("loaded: %s", report.counts())
+    return report
 
 
 def merge_corrections(master: DataFrame, warehouse: Warehouse) -> MergeReport:
@@ -87,9 +101,11 @@ def merge_corrections(master: DataFrame, warehouse: Warehouse) -> MergeReport:
     compared, measured = materialize_measured(
         keys.compare_with_stored(chosen, warehouse.read(distinct_days(master))),
         days=F.collect_set(F.when(changed, F.col(DAY))),
-        **{name: F.count_if(kind == name) for name in ("inserted", "updated", "unchanged")},
+        **{name: F.count_if(kind == name) for name in _CHANGE_KINDS},
     )
     changes = compared.where(changed)
     if measured.days:
         warehouse.upsert(changes.select(*COLUMNS), measured.days)
-    return MergeReport(measured.inserted, measured.updated, measured.unchanged, changes)
+    report = MergeReport(measured.inserted, measured.updated, measured.unchanged, changes)
+    log.info("merged: %s", report.counts())
+    return report

@@ -1,4 +1,4 @@
-"""Keeping the text master up to date for the tools that read CSV."""
+"""The text master: taking one over, and keeping one up to date for the tools that read CSV."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.conversions import to_date
 from pricetrail.operators.days import high_water_mark
 from pricetrail.operators.facts import price_fact
-from pricetrail.operators.master import append_rows, stringify
+from pricetrail.operators.master import append_rows, stringify, type_master
 from pricetrail.schemas import DAY
 from pricetrail.sources.feeds import FeedSource
 from pricetrail.sources.history import History
@@ -27,6 +27,11 @@ def extend_master(master: DataFrame, source: FeedSource) -> DataFrame:
     return append_rows(old, stringify(price_fact(source.read(days)))) if days else old
 
 
+def import_master(master: DataFrame, history: History) -> int:
+    """Make the master's rows, typed, the history of their days. Returns their number."""
+    return history.replace_days(type_master(master, keep=()))
+
+
 def export_history(history: History, target: Location, *, single_file: bool = False) -> None:
     """Publish the history's finished days as the master."""
     write_master(stringify(history.read(history.finished_days())), target, single_file=single_file)

@@ -1,5 +1,6 @@
 """A strict alternative to lenient cleaning: deals that would break the key or lose a value are held back."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pricetrail.schemas import DAY, FLAG, HISTORY, TABLES, TEXT, record
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 
 class QuarantineReport(NamedTuple):
     """The two counts add up to the number of input rows."""
@@ -33,7 +36,9 @@ def quarantine_deals(raw_deals: DataFrame, accepted: BatchTable, quarantine: Bat
     """Write each raw deal to exactly one of the two tables."""
     flagged = flag_deals(raw_deals)
     suspect = F.col("null_key") | F.col("repeated_key") | (F.col("failed_fields") != "")
-    return QuarantineReport(
+    report = QuarantineReport(
         accepted=accepted.append(clean_deals(flagged.where(~suspect))),
         quarantined=quarantine.append(flagged.where(suspect)),
     )
+    log.info("accepted %d deals, quarantined %d", *report)
+    return report

@@ -1,5 +1,6 @@
 """Bringing the history up to date with the landed feeds. Each job reads and writes only the days concerned."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,8 @@ from pricetrail.operators.facts import price_fact
 from pricetrail.sources.feeds import FeedSource
 from pricetrail.sources.history import History
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -19,6 +22,9 @@ class RefreshReport:
     days: list[date]
     rows_written: int
 
+    def counts(self) -> dict[str, int]:
+        return {"days_written": len(self.days), "rows_written": self.rows_written}
+
 
 class RebuiltDay(NamedTuple):
     """A day's row count before and after it was replaced."""
@@ -28,7 +34,9 @@ class RebuiltDay(NamedTuple):
 
 
 def _transform(source: FeedSource, history: History, days: list[date]) -> int:
-    return history.write_days(price_fact(source.read(days)), days) if days else 0
+    written = history.write_days(price_fact(source.read(days)), days) if days else 0
+    log.info("wrote %d rows for %d days", written, len(days))
+    return written
 
 
 def refresh_history(source: FeedSource, history: History) -> RefreshReport:
@@ -60,4 +68,7 @@ def rebuild_days(source: FeedSource, history: History, days: Collection[date] |
     removed = rows_per_day(history.read(relanded))
     _transform(source, history, relanded)
     written = rows_per_day(history.read(relanded))
-    return {day: RebuiltDay(removed.get(day, 0), written[day]) for day in relanded}
+    rebuilt = {day: RebuiltDay(removed.get(day, 0), written[day]) for day in relanded}
+    for day, counts in rebuilt.items():
+        log.info("rebuilt %s: removed %d rows, wrote %d", day, *counts)
+    return rebuilt

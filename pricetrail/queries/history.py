@@ -33,7 +33,7 @@ def _pending_feeds(spark: SparkSession, tables: str) -> Feeds:
 def migrated_history(spark: SparkSession, tables: str) -> History:
     """A stored history that takes over from the text master."""
     history = History(workspace(spark) / "history")
-    history.append(type_master(_master(spark, tables), keep=()))
+    publish.import_master(_master(spark, tables), history)
     return history
 
 
@@ -107,7 +107,7 @@ def import_master_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Import the archived master files, setting damage aside, and return the typed history."""
     folder = workspace(spark)
     history = archive.archive_history(folder / "history")
-    archive.import_archive(read_table(spark, tables, "csv_files"), history, archive.damaged_records(folder / "damaged"))
+    archive.import_archive(read_table(spark, tables, "csv_files"), history, folder / "audit")
     return history.read()
 
 

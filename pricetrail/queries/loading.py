@@ -65,7 +65,7 @@ def warehouse_append(spark: SparkSession, tables: str) -> DataFrame:
     """Load the master into a warehouse that does not exist yet, and return that warehouse."""
     folder = workspace(spark)
     warehouse = FolderWarehouse(folder / "warehouse")
-    load.load_warehouse(_typed_master(spark, tables), warehouse, load.key_violations(folder / "violations"))
+    load.load_warehouse(_typed_master(spark, tables), warehouse, folder / "audit")
     return warehouse.read()
 
 
@@ -73,7 +73,7 @@ def idempotent_load(spark: SparkSession, tables: str) -> DataFrame:
     """Insert the master's unseen keys, and return the whole warehouse."""
     folder = workspace(spark)
     warehouse = writable_warehouse(tables, folder / "warehouse")
-    load.load_warehouse(_typed_master(spark, tables), warehouse, load.key_violations(folder / "violations"))
+    load.load_warehouse(_typed_master(spark, tables), warehouse, folder / "audit")
     return warehouse.read()
 
 
@@ -81,9 +81,7 @@ def csv_folder_first_load(spark: SparkSession, tables: str) -> DataFrame:
     """Create a warehouse from the archived master files, and return it."""
     folder = workspace(spark)
     warehouse = FolderWarehouse(folder / "warehouse")
-    files = read_table(spark, tables, "csv_files")
-    master = archive.accept_master_files(files, archive.damaged_records(folder / "damaged"))
-    load.load_warehouse(master, warehouse, load.key_violations(folder / "violations"))
+    archive.load_archive(read_table(spark, tables, "csv_files"), warehouse, folder / "audit")
     return warehouse.read()
 
 
@@ -97,8 +95,8 @@ def daily_run_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     """Run ingest, refresh and load for every day of the stored listings, and return the warehouse."""
     folder, service = workspace(spark), ListingService(read_feeds(spark, tables))
     lake, history = Lake(folder / "lake"), History(folder / "history")
-    warehouse, violations = FolderWarehouse(folder / "warehouse"), load.key_violations(folder / "violations")
-    daily_run.run_daily(service, lake, history, warehouse, violations, service.days())
+    warehouse = FolderWarehouse(folder / "warehouse")
+    daily_run.run_daily(service, lake, history, warehouse, folder / "audit", service.days())
     return warehouse.read()
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.operators.facts import Feeds
 from pricetrail.operators.keys import unseen_rows
 from pricetrail.operators.master import type_master
-from pricetrail.plans.load import key_violations
 from pricetrail.queries.loading import writable_warehouse
 from pricetrail.schemas import ENTITIES
 from pricetrail.sources.tables import read_table, stream_table
@@ -28,7 +27,7 @@ def stream_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     folder = workspace(spark)
     warehouse = writable_warehouse(tables, folder / "warehouse")
     master = type_master(stream_table(spark, tables, "master_rows"))
-    history.follow_master(master, warehouse, key_violations(folder / "violations"), folder / "checkpoint")
+    history.follow_master(master, warehouse, folder / "audit", folder / "checkpoint")
     return unseen_rows(warehouse.read(), read_table(spark, tables, "warehouse_prices"))
 
 

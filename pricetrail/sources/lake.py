@@ -47,7 +47,8 @@ class Lake:
         fields = FEED_JSON[entity].fieldNames()
         is_object = json_text.is_record_array(F.concat(F.lit("["), unparsed, F.lit("]")))
         # Spark refuses a scan of the unparsed text alone, so the message names a parsed field as well.
-        message = F.format_string(f"broken line in the {entity} of %s ({fields[0]} %s): %s", DAY, fields[0], unparsed)
+        details = [F.col(name).cast("string") for name in (DAY, fields[0], unparsed)]
+        message = F.format_string(f"broken line in the {entity} of %s ({fields[0]} %s): %s", *details)
         checked = lines.where(F.when(F.col(unparsed).isNull() | is_object, True).otherwise(F.raise_error(message)))
         columns = zip(fields, FEED_COLUMNS[entity], strict=True)
         return checked.select(*[F.col(name).cast(to.dataType).alias(to.name) for name, to in columns], DAY)

@@ -42,7 +42,7 @@ class FetchPolicy:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Sends ``GET <base_url>/<endpoint>?<params>``."""
+    """Sends ``GET <base_url>/<endpoint>?<params>``. A ``file:`` URL, which has no status, replays saved answers."""
 
     base_url: str
 
@@ -51,7 +51,7 @@ class HttpTransport:
         headers = {"Accept": "application/json", "User-Agent": "pricetrail"}
         try:
             with urlopen(Request(url, headers=headers), timeout=timeout) as response:
-                return response.status, response.read().decode()
+                return response.status or 200, response.read().decode()
         except HTTPError as error:
             error.close()
             return error.code, None

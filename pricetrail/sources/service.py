@@ -28,11 +28,14 @@ def games_query(ids: Column) -> Column:
 
 
 class PriceService(Protocol):
-    """Each method returns (snapshot_date, record) rows, a record being one line of JSON with all its fields."""
+    """Each feed comes as (snapshot_date, record) rows, a record being one line of JSON with all its fields."""
 
     def deals(self, days: Collection[date], pages: int) -> DataFrame:
         """The first pages of the deals on sale, best first."""
 
+    def can_look_up(self, game_id: Column) -> Column:
+        """Whether a lookup can name the id."""
+
     def games(self, days: Collection[date], batches: DataFrame) -> DataFrame:
         """The games named by (snapshot_date, ids) rows, each row being one lookup."""
 
@@ -52,9 +55,11 @@ class RestService:
         numbered = days_frame(self._spark, days).withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
         return self._records("deals", numbered.withColumn("params", F.format_string(DEALS_QUERY, "page")))
 
+    def can_look_up(self, game_id: Column) -> Column:
+        return requestable(game_id)
+
     def games(self, days: Collection[date], batches: DataFrame) -> DataFrame:
-        lookups = batches.withColumn("ids", F.filter("ids", requestable)).where(F.size("ids") > 0)
-        return self._records("games", lookups.withColumn("params", games_query(F.col("ids"))))
+        return self._records("games", batches.withColumn("params", games_query(F.col("ids"))))
 
     def stores(self, days: Collection[date]) -> DataFrame:
         return self._records("stores", days_frame(self._spark, days).withColumn("params", F.lit("")))
@@ -85,6 +90,9 @@ class ListingService:
         deals = clean_deals(on_days(self._listings.deals, days), [DAY, json_text.feed_record("deals").alias("raw")])
         return encode_feed(top_deals(deals, pages * PAGE_SIZE).select(DAY, "raw.*"), "deals")
 
+    def can_look_up(self, game_id: Column) -> Column:
+        return game_id.isNotNull()
+
     def games(self, days: Collection[date], batches: DataFrame) -> DataFrame:
         games = on_days(self._listings.games, days).withColumn("game_id", F.col("info.gameid"))
         asked_for = batches.select(DAY, F.explode("ids").alias("game_id"))

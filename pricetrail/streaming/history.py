@@ -29,7 +29,7 @@ def follow_deals(deals: DataFrame, games: DataFrame, stores: DataFrame, location
     return history.read()
 
 
-def follow_master(master: DataFrame, warehouse: Warehouse, violations: BatchTable, checkpoint: Location) -> None:
+def follow_master(master: DataFrame, warehouse: Warehouse, audit: Location, checkpoint: Location) -> None:
     """Load typed master rows into the warehouse as their files arrive.
 
     The warehouse itself remembers the keys, so none is forgotten and a replayed batch inserts nothing twice.
@@ -37,6 +37,6 @@ def follow_master(master: DataFrame, warehouse: Warehouse, violations: BatchTabl
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with temporary_workspace(batch.sparkSession) as scratch:
-            load_warehouse(batch, warehouse, violations, batch_id=batch_id, scratch=scratch)
+            load_warehouse(batch, warehouse, audit, batch_id=batch_id, scratch=scratch)
 
     run_available(master, load, checkpoint)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetrail.schemas import COLUMNS, EXTERNAL_COLUMNS, TABLES
 
-IDS = ["7", "007", "7 ", "10", "2", "a", "A", "", "é", "￮", "😀", "1,2", None]
+IDS = ["7", "007", "7 ", "10", "2", "a", "A", "", "é", "\uffee", "😀", "1,2", None]
 TEXTS = [
     "Alpha",
     "ALPHA!",
@@ -33,7 +33,7 @@ TEXTS = [
     "𐐀𐐁𐐂𐐃 saga of the long nights",
     None,
 ]
-FLAGS = ["1", "1", "1", "1", "true", " Yes\n", "T", "0", "no", "2", "on", "", "1 ", None]
+FLAGS = ["1", "1", "1", "1", "true", " Yes\n", "T", "0", "no", "2", "on", "", "1\u00a0", None]
 NUMBERS = ["4.99", "4.99", "9.99", "0", "-1.00", " 19.995 ", "8.45", "1e1", "+.5", "5.", "1.2345679E7", "1000.0"]
 NUMBERS += ["99999999999.99", "NaN", "4,99", "٤", "\x014", "1d", "", None]
 INTEGERS = ["85", "85.7", ".5", "-.5", " 85 ", "-1", "0", "1e2", "99999999999", ".", "N/A", "", None]
@@ -171,7 +171,7 @@ def _csv_files(rng: random.Random) -> list[dict]:
         "a.csv": sound_body(),
         "Z/deep/er.csv": "\n" + sound_body().rstrip("\n"),
         "short and long.csv": sound_body() + "1,2,3\n" + "," * 17 + "\n" + "," * 16 + "\n",
-        "stray_quotes.csv": header + '\n1,2,x,5" disk' + "," * 13 + '2024-03-01\n1,2,y,"a\\b"' + "," * 13 + "2024-03-01",
+        "stray_quotes.csv": "\n".join([header, *(f"1,2,x,{title}{',' * 13}" for title in ('5" disk', '"a\\b"'))]),
         "unclosed.csv": sound_body() + "," * 16 + '"never closed\\"\n' + "," * 16 + "\n",
         "header_only.csv": header + "\n",
         "empty.csv": "",
@@ -180,7 +180,8 @@ def _csv_files(rng: random.Random) -> list[dict]:
         "upper.CSV": sound_body(),
         "old.csv.bak": sound_body(),
     }
-    return [{"file_path": path, "modified_at": _moment(rng, RAW_DAYS[0]), "body": body} for path, body in bodies.items()]
+    modified_at = _moment(rng, RAW_DAYS[0])
+    return [{"file_path": path, "modified_at": modified_at, "body": body} for path, body in bodies.items()]
 
 
 def _json_body(rng: random.Random, entity: str) -> str:

@@ -1,16 +1,42 @@
-"""Helpers for comparing Spark results with DuckDB."""
+"""Helpers for building small inputs and for comparing results."""
 
 import math
 from collections import Counter
+from datetime import date, timedelta
+from decimal import Decimal
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetrail.schemas import TABLES
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def day(number: int) -> date:
+    """The given day of the year 2024, counted from 1."""
+    return date(2023, 12, 31) + timedelta(number)
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows in the shape of the named table; columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), TABLES[name])
+
+
+def price_row(deal_id: str, day_number: int, sale_price: str | None = "1.00", **more) -> dict:
+    """A warehouse row that is on sale unless ``more`` says otherwise."""
+    price = sale_price and Decimal(sale_price)
+    return {"deal_id": deal_id, "snapshot_date": day(day_number), "sale_price": price, "is_on_sale": True} | more
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The part files below a folder with their modification times, to show that a job left them alone."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def database(tables) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table in the folder."""
     connection = duckdb.connect()
@@ -21,8 +47,8 @@ def database(tables) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, by way of Arrow, which unlike ``collect`` handles any date."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    result = (frame.select(*columns) if columns else frame).toArrow()
+    return list(zip(*(column.to_pylist() for column in result.columns), strict=True))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
