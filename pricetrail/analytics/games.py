@@ -85,21 +85,16 @@ def current_catalog(prices: DataFrame) -> DataFrame:
     attributes = ["game_title", "metacritic_score", "rating", "release_date"]
 
     def latest(name: str) -> Column:
-        stamped = F.struct((-F.unix_date(DAY)).alias("age"), "deal_id", F.col(name).alias("value"))
-        return F.min(F.when(F.col(name).isNotNull(), stamped)).alias(name)
+        stamped = F.struct(-F.unix_date("last_seen"), "deal_id", name)
+        return F.min(F.when(F.col(name).isNotNull(), stamped))[name].alias(name)
 
-    listings = (
+    versions = (
         prices.where(F.col("game_id").isNotNull())
-        .groupBy("game_id", "deal_id", "store_id")
-        .agg(
-            *map(latest, attributes),
-            F.min(DAY).alias("first_seen"),
-            F.max(DAY).alias("last_seen"),
-            F.min(usable_price()).alias("lowest_price"),
-        )
+        .groupBy("game_id", "deal_id", "store_id", *attributes)
+        .agg(F.min(DAY).alias("first_seen"), F.max(DAY).alias("last_seen"), F.min(usable_price()).alias("lowest_price"))
     )
-    return listings.groupBy("game_id").agg(
-        *[F.min(name)["value"].alias(name) for name in attributes],
+    return versions.groupBy("game_id").agg(
+        *map(latest, attributes),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.count_distinct("deal_id").alias("deal_count"),

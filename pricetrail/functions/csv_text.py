@@ -2,15 +2,15 @@
 
 Spark's CSV reader maps cells by position with one header for all files, and repairs unclosed quotes
 silently. An archive needs each file's own header and a verdict on each record, so it is split by pattern.
-All repetitions are possessive, which keeps matching linear in the length of the text.
+No repetition backtracks, which keeps matching linear in the length of the text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPEN_QUOTE = r'"(?:[^"\\]++|\\.?)*+'
+_OPEN_QUOTE = r'"(?>[^"\\]*)(?:\\.?(?>[^"\\]*))*+'
 # A quote that never closes runs to the end of the text.
-_CELL = rf"(?:{_OPEN_QUOTE})?+[^,\n]*+"
+_CELL = rf"(?:{_OPEN_QUOTE})?+(?>[^,\n]*)"
 _RECORD = rf"(?s)(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
 

@@ -13,9 +13,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Text that no payload contains. It marks what this module adds to a payload and never reaches a result.
 _MARK = uuid4().hex
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 # Group 2 is the next number that has a fraction or an exponent; group 1 is all that comes before it.
-_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+_UP_TO_FRACTION = rf'\G((?:(?>[^"\d-]+)|"{_STRING_CONTENT}"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+# A quicker test that most payloads fail, and that none with such a number does.
+_MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
 
 
 def _followed_by(body: Column, element: str) -> Column:
@@ -53,7 +55,8 @@ def is_record_array(body: Column) -> Column:
 
 def _quote_fractions(body: Column, prefix: str = "") -> Column:
     """Turn non-integer numbers into strings, as the parser would otherwise respell 2.50 as 2.5."""
-    return F.regexp_replace(body, _UP_TO_FRACTION, f'$1"{prefix}$2"')
+    quoted = F.regexp_replace(body, _UP_TO_FRACTION, f'$1"{prefix}$2"')
+    return F.when(body.rlike(_MAYBE_FRACTION), quoted).otherwise(body)
 
 
 def split_records(body: Column) -> Column:
@@ -94,22 +97,33 @@ def record_id(record: Column, entity: str) -> Column:
     return record["dealid" if entity == "deals" else "storeid"]
 
 
-def field_types(body: Column) -> Column:
-    """For each record of a JSON array, its top-level fields as (field_name, json_type) structs."""
+def record_shapes(body: Column) -> Column:
+    """For each record of a JSON array, its top-level ``names`` and the first character of each value in ``marks``.
 
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
+    Millions of records have only a few shapes, so these can be counted before :func:`field_types` spells them out.
+    """
+
+    def shape(fields: Column) -> Column:
+        marks = F.transform(F.map_values(fields), lambda value: F.substring(value, 1, 1))
+        return F.struct(F.map_keys(fields).alias("names"), marks.alias("marks"))
+
+    # Decoding drops the quotes that tell "7" from 7, so every string gets a leading "s" beforehand.
+    tagged = F.regexp_replace(body, f'"({_STRING_CONTENT})"', '"s$1"')
+    return F.transform(F.from_json(tagged, "array<map<string,string>>"), shape)
+
+
+def field_types(shape: Column) -> Column:
+    """One of the :func:`record_shapes` as distinct (field_name, json_type) structs."""
+
+    def describe(name: Column, mark: Column) -> Column:
         json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
+            F.when(mark.isNull(), "null")
+            .when(mark == "s", "string")
+            .when(mark == "{", "object")
+            .when(mark == "[", "array")
+            .when(mark.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    # Decoding drops the quotes that tell "7" from 7, so every string gets a leading "s" beforehand.
-    tagged = F.regexp_replace(body, f'"({_STRING_CONTENT})"', '"s$1"')
-    records = F.from_json(tagged, "array<map<string,string>>")
-    return F.transform(records, lambda fields: F.array_distinct(F.transform(F.map_entries(fields), describe)))
+    return F.array_distinct(F.zip_with(shape["names"], shape["marks"], describe))

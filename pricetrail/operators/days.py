@@ -36,6 +36,11 @@ def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(f"{DAY} IN ({_date_literals(days)})" if days else "false")
 
 
+def except_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows that :func:`on_days` leaves out."""
+    return rows.where(f"{DAY} IS NULL OR {DAY} NOT IN ({_date_literals(days)})") if days else rows
+
+
 def on_days_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows of the days that ``other`` has."""
     return on_days(rows, distinct_days(other))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.ordering import least_row, newest_first
+from pricetrail.functions.ordering import newest_first
 from pricetrail.operators.facts import DEAL_FIELDS, clean_deals, game_dimension
 from pricetrail.operators.joins import lookup_join
-from pricetrail.operators.ranking import number_values, top_per_group
+from pricetrail.operators.keys import has_key
+from pricetrail.operators.ranking import least_per_key, number_values, top_per_group
 from pricetrail.schemas import DAY, KEY
 
 # The service's limits: deals per page and game ids per lookup.
@@ -22,11 +23,18 @@ def on_sale(deals: DataFrame) -> DataFrame:
 def top_deals(deals: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
     """Each day's best-scored typed deals on sale, numbered in ``place``.
 
-    Ties are settled by the deal id and then by every other column, so the input order never matters.
+    Ties are settled by the deal id and then by every other column, so the input order never matters. A
+    histogram of the scores first tells which deals can be on the page at all, and only those are sorted.
     """
+    deals = on_sale(deals)
+    as_good = F.sum("count").over(Window.partitionBy(DAY).orderBy(F.desc_nulls_last("deal_score")))
+    histogram = deals.groupBy(DAY, "deal_score").count().withColumn("as_good", as_good)
+    daily_bars = histogram.where(F.col("as_good") >= count).groupBy(DAY).agg(F.max("deal_score").alias("bar"))
+    contenders = deals.join(F.broadcast(daily_bars), DAY, "left").where("bar IS NULL OR deal_score >= bar")
+
     others = [name for name in deals.columns if name not in ("deal_score", "deal_id", "is_on_sale", DAY)]
     order = [F.desc_nulls_last("deal_score"), *map(F.asc_nulls_last, ["deal_id", *others])]
-    return top_per_group(on_sale(deals), [DAY], order, count)
+    return top_per_group(contenders.select(deals.columns), [DAY], order, count)
 
 
 def requestable(game_id: Column) -> Column:
@@ -48,12 +56,8 @@ def latest_deals(raw_deals: DataFrame) -> DataFrame:
     """One typed record per deal and day: the last one landed, with the key's number of ``copies``."""
     values = [name for name in DEAL_FIELDS if name != "deal_id"]
     deals = clean_deals(raw_deals, [DAY, newest_first("landed_at").alias("age")])
-    chosen = (
-        deals.where(F.col("deal_id").isNotNull())
-        .groupBy(*KEY)
-        .agg(least_row(["age", *values]).alias("row"), F.count("*").alias("copies"))
-    )
-    return chosen.select(*KEY, "row.*", "copies").select(*DEAL_FIELDS, DAY, "copies")
+    chosen = least_per_key(deals.where(has_key()), KEY, ["age", *values])
+    return chosen.select(*DEAL_FIELDS, DAY, "copies")
 
 
 def with_last_known_low(raw_deals: DataFrame, raw_games: DataFrame) -> DataFrame:

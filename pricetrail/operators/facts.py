@@ -1,6 +1,7 @@
 """From the three raw feeds to the 17-column price fact."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,15 +37,17 @@ class Feeds(NamedTuple):
     stores: DataFrame
 
 
+@cache
 def deal_value(column: str) -> Column:
     """One of the history's deal columns, converted from the current raw deal row."""
     raw = F.col(DEAL_FIELDS[column])
-    return epoch_to_date(raw) if column == "release_date" else from_text(raw, HISTORY[column].dataType)
+    typed = epoch_to_date(raw) if column == "release_date" else from_text(raw, HISTORY[column].dataType)
+    return typed.alias(column)
 
 
 def clean_deals(raw_deals: DataFrame, keep: Sequence[str | Column] = (DAY,)) -> DataFrame:
     """Deals renamed and typed, followed by the ``keep`` columns. Junk becomes null and no row is dropped."""
-    return raw_deals.select(*[deal_value(column).alias(column) for column in DEAL_FIELDS], *keep)
+    return raw_deals.select(*map(deal_value, DEAL_FIELDS), *keep)
 
 
 def game_dimension(raw_games: DataFrame, keep: Sequence[str] = (DAY,)) -> DataFrame:

@@ -6,8 +6,8 @@ Inputs are typed master rows with the ``file_path`` that they came from.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.ordering import least_row
 from pricetrail.operators.joins import lookup_join
+from pricetrail.operators.ranking import least_per_key
 from pricetrail.schemas import COLUMNS, DAY, KEY
 
 VALUE_COLUMNS = [name for name in COLUMNS if name not in KEY]
@@ -23,17 +23,19 @@ def conform_to_warehouse(rows: DataFrame) -> DataFrame:
     return rows.withColumn("deal_score", F.round("deal_score").cast("int"))
 
 
+def key_census(rows: DataFrame) -> DataFrame:
+    """Each key, null ones too, with the first ``file_path`` that has it and its number of ``copies``."""
+    return least_per_key(rows, KEY, ["file_path"])
+
+
 def first_file_rows(rows: DataFrame) -> DataFrame:
     """For each key, all its rows in the first file that has it. Later files are blocked."""
-    keyed = rows.where(has_key())
-    first_files = keyed.groupBy(*KEY).agg(F.min("file_path").alias("file_path"))
-    return lookup_join(keyed, first_files, [*KEY, "file_path"], "left_semi").select(rows.columns)
+    return lookup_join(rows, key_census(rows), [*KEY, "file_path"], "left_semi").select(rows.columns)
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """For each key, the least of its :func:`first_file_rows`, found in a single aggregation."""
-    chosen = rows.where(has_key()).groupBy(*KEY).agg(least_row(["file_path", *VALUE_COLUMNS]).alias("row"))
-    return chosen.select(*KEY, "row.*").select("file_path", *COLUMNS)
+    """For each key, the least of its :func:`first_file_rows`."""
+    return least_per_key(rows.where(has_key()), KEY, ["file_path", *VALUE_COLUMNS]).select("file_path", *COLUMNS)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,16 +43,16 @@ def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select(*KEY), KEY, "left_anti").select(rows.columns)
 
 
-def repeated_keys(rows: DataFrame) -> DataFrame:
-    """The keys that more than one row has."""
-    return rows.where(has_key()).groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY)
+def violating_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Every row whose key is null or among the ``repeated`` keys, with ``violation`` saying which."""
+    marked = lookup_join(rows, repeated.withColumn("violation", F.lit("repeated")), KEY)
+    violation = F.when(has_key(), F.col("violation")).otherwise("null_key")
+    return marked.select(*rows.columns, violation.alias("violation")).where(F.col("violation").isNotNull())
 
 
-def violating_rows(rows: DataFrame) -> DataFrame:
-    """Every row with a null or repeated key, with ``violation`` saying which."""
-    repeated = lookup_join(rows, repeated_keys(rows).withColumn("violation", F.lit("repeated")), KEY)
-    violation = F.when(has_key(), F.col("violation")).otherwise("null_key")
-    return repeated.select(*rows.columns, violation.alias("violation")).where(F.col("violation").isNotNull())
+def sound_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows that :func:`violating_rows` leaves out."""
+    return lookup_join(rows.where(has_key()), repeated, KEY, "left_anti").select(rows.columns)
 
 
 def compare_with_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Moving between the all-text master and the typed history."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.errors import ColumnMismatchError
@@ -11,9 +12,14 @@ from pricetrail.functions.conversions import from_text, to_date
 from pricetrail.schemas import COLUMNS, DAY, EXTERNAL_COLUMNS, HISTORY
 
 
+@cache
+def _typed_cell(column: str) -> Column:
+    return from_text(F.col(column), HISTORY[column].dataType).alias(column)
+
+
 def type_master(master: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """The ``keep`` columns, then the text cells as the history's types. A bad cell only nulls itself."""
-    return master.select(*keep, *[from_text(F.col(f.name), f.dataType).alias(f.name) for f in HISTORY])
+    return master.select(*keep, *map(_typed_cell, COLUMNS))
 
 
 def master_keys(master: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.functions.ordering import least_row
 from pricetrail.operators.joins import lookup_join
 
 # How many tasks can share the rows of one group.
@@ -28,6 +29,19 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     return best(rows, *group)
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has. Only the key columns are read."""
+    return rows.groupBy(*key).count().where("count > 1").drop("count")
+
+
+def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's least row by the ``order`` columns, nulls last, with the key's number of ``copies``."""
+    # Spark sorts for this aggregation, and is fastest when the first eight bytes of the key tell rows apart.
+    groups = rows.groupBy(F.xxhash64(*key), *key)
+    chosen = groups.agg(least_row(order).alias("row"), F.count("*").alias("copies"))
+    return chosen.selectExpr(*key, *[f"row.{name}" for name in order], "copies")
+
+
 def number_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values, with a ``position`` that counts from 0 without gaps.
 

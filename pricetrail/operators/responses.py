@@ -46,9 +46,10 @@ def deal_pages(responses: DataFrame) -> DataFrame:
     run = ["feed_id", "run_id"]
     pages = (
         responses.withColumn("page_number", query_parameter("pageNumber", r"\d{1,9}").try_cast("int"))
-        .where((F.col("endpoint") == "deals") & F.col("page_number").isNotNull() & is_good())
+        .where((F.col("endpoint") == "deals") & F.col("page_number").isNotNull())
+        .withColumn("answer_id", F.when(is_good(), F.col("response_id")))
         .groupBy(*run, "page_number")
-        .agg(F.max_by("body", "response_id").alias("body"))
+        .agg(F.max_by("body", "answer_id").alias("body"))
     )
     place = [*run, "page_number", "record_no"]
     records = F.posexplode(json_text.decode_records(F.col("body"), "deals")).alias("record_no", "record")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.master import split_master_files, type_master
 from pricetrail.plans.load import LoadReport, load_warehouse
-from pricetrail.schemas import HISTORY, INT, LONG, TEXT, leading, record
+from pricetrail.schemas import DAY, HISTORY, INT, LONG, TEXT, leading, record
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def loaded_files(audit: Location) -> BatchTable:
 
 def archive_history(location: Location) -> BatchTable:
     """Imported history rows, each with the file that it came from."""
-    return BatchTable(location, leading(HISTORY, file_path=TEXT), by_day=True)
+    return BatchTable(location, leading(HISTORY, file_path=TEXT), [DAY])
 
 
 def accept_master_files(files: DataFrame, audit: Location) -> DataFrame:
@@ -48,5 +48,5 @@ def import_archive(files: DataFrame, history: BatchTable, audit: Location) -> in
 def load_archive(files: DataFrame, warehouse: Warehouse, audit: Location, *, strict: bool = False) -> LoadReport:
     """Load the sound records of an archive into the warehouse, the first file winning each key."""
     report = load_warehouse(accept_master_files(files, audit), warehouse, audit, strict=strict)
-    loaded_files(audit).append(report.rows_per_file())
+    loaded_files(audit).append(report.rows_per_file)
     return report

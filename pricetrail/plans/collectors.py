@@ -27,7 +27,7 @@ class CollectorReport:
 
 def collector_history(location: Location) -> BatchTable:
     """The history of all collectors. A refresh is one batch, so a crash cannot move a mark past missing rows."""
-    return BatchTable(location, leading(HISTORY, feed_id=LONG), by_day=True)
+    return BatchTable(location, leading(HISTORY, feed_id=LONG), [DAY])
 
 
 def refresh_collectors(objects: DataFrame, history: BatchTable) -> CollectorReport:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from pricetrail.operators.days import distinct_days
+from pricetrail.operators.days import on_days_of
 from pricetrail.operators.keys import has_key, unseen_rows
 from pricetrail.plans.ingest import ingest_snapshots
 from pricetrail.plans.load import LoadReport, load_warehouse
@@ -40,10 +40,11 @@ def load_history(
     Only the two key columns of those days are compared. Whole rows are read just for days that lack a key.
     """
     finished = [day for day in history.finished_days() if days is None or day in days]
-    unseen = unseen_rows(history.read(finished).where(has_key()), warehouse.read(finished))
+    rows = history.read(finished)
+    unseen = unseen_rows(rows.where(has_key()), warehouse.read(finished))
     # How a day is split into part files is arbitrary, so the history counts as one file.
-    rows = history.read(distinct_days(unseen)).withColumn("file_path", F.lit(history.location.uri))
-    return load_warehouse(rows, warehouse, audit, strict=strict)
+    incomplete = on_days_of(rows, unseen).withColumn("file_path", F.lit(history.location.uri))
+    return load_warehouse(incomplete, warehouse, audit, strict=strict)
 
 
 def run_daily(

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from pricetrail.analytics.market import best_offers, daily_measures
 from pricetrail.analytics.stores import store_daily_scorecard
-from pricetrail.operators.days import days_frame, on_days
-from pricetrail.schemas import DAY
+from pricetrail.operators.days import except_days, on_days
 from pricetrail.sources.storage import Location, latest_edition, publish, temporary_folder
 
 # Each extract's rows for a day depend on that day alone, which is what lets a refresh keep the other days.
@@ -31,7 +30,6 @@ def refresh_dashboard(prices: DataFrame, dashboard: Location, days: Collection[d
             if previous is None:
                 rows = build(prices)
             else:
-                kept = read_extract(previous, name).join(days_frame(dashboard.spark, days), DAY, "left_anti")
-                rows = build(on_days(prices, days)).unionByName(kept)
+                rows = build(on_days(prices, days)).unionByName(except_days(read_extract(previous, name), days))
             rows.write.parquet((staging / "edition" / name).uri)
         publish(staging / "edition", dashboard)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricetrail.errors import KeyViolationError
 from pricetrail.operators import keys
 from pricetrail.operators.days import distinct_days
-from pricetrail.schemas import COLUMNS, DAY, TEXT, WAREHOUSE, leading, record
+from pricetrail.schemas import COLUMNS, DAY, KEY, TEXT, WAREHOUSE, leading, record
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
@@ -22,20 +22,19 @@ _CHANGE_KINDS = ("inserted", "updated", "unchanged")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """``existing_keys`` counts what the warehouse already held on the days of the incoming rows."""
+    """``existing_keys`` counts what the warehouse already held on the days of the incoming rows.
+
+    ``rows_per_file`` has a file_path and its rows_loaded for each file that gave any.
+    """
 
     existing_keys: int
     rows_loaded: int
     rows_set_aside: int
-    loaded: DataFrame
+    rows_per_file: DataFrame
 
     def counts(self) -> dict[str, int]:
         return {name: getattr(self, name) for name in ("existing_keys", "rows_loaded", "rows_set_aside")}
 
-    def rows_per_file(self) -> DataFrame:
-        """How many of the loaded rows each file gave."""
-        return self.loaded.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
-
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -72,19 +71,26 @@ def load_warehouse(
     load refuses them before it writes anything.
     """
     rows = keys.conform_to_warehouse(master)
-    violating = keys.violating_rows(rows)
-    if strict and (example := violating.first()):
-        raise KeyViolationError(f"{example.violation}: {example.deal_id!r} on {example[DAY]} in {example.file_path}")
+    census, incoming = materialize_measured(keys.key_census(rows), scratch, days=F.collect_set(DAY))
+    is_repeated = F.col("copies") > 1
+    if strict and (bad := census.where(is_repeated | ~keys.has_key()).first()):
+        raise KeyViolationError(f"{bad.copies} rows have the key ({bad.deal_id!r}, {bad[DAY]}), see {bad.file_path}")
 
     warehouse.create()
-    stored = warehouse.read(distinct_days(rows))
-    existing_keys = stored.count()
-    # The new rows depend on the table that they go into, so they are frozen before any of them is written.
-    new_rows = keys.unseen_rows(keys.one_row_per_key(rows), stored)
-    loaded, measured = materialize_measured(new_rows, scratch, days=F.collect_set(DAY))
-    report = LoadReport(existing_keys, measured.row_count, key_violations(audit).append(violating, batch_id), loaded)
+    stored = warehouse.read(incoming.days)
+    new_keys = keys.unseen_rows(census.where(keys.has_key()), stored)
+    per_file, new = materialize_measured(
+        new_keys.groupBy("file_path").agg(F.count("*").alias("rows_loaded")), scratch, total=F.sum("rows_loaded")
+    )
+    repeated, violations = census.where(is_repeated).select(*KEY), key_violations(audit)
+    batch_id = violations.next_batch_id() if batch_id is None else batch_id
+    rows_set_aside = violations.append(keys.violating_rows(rows, repeated), batch_id)
+    report = LoadReport(stored.count(), new.total or 0, rows_set_aside, per_file)
+
     if report.rows_loaded:
-        warehouse.insert(loaded.select(*COLUMNS), measured.days)
+        # Only the few rows that were just set aside have to be compared with each other.
+        chosen = keys.sound_rows(rows, repeated).unionByName(keys.one_row_per_key(violations.read_batch(batch_id)))
+        warehouse.insert(keys.unseen_rows(chosen, stored).select(*COLUMNS), incoming.days)
     log.info("loaded: %s", report.counts())
     return report
 

@@ -3,10 +3,10 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricetrail.operators.facts import DEAL_FIELDS, clean_deals
+from pricetrail.operators.facts import DEAL_FIELDS
 from pricetrail.quality.deals import flag_deals
 from pricetrail.schemas import DAY, FLAG, HISTORY, TABLES, TEXT, record
 from pricetrail.sources.batch_table import BatchTable
@@ -14,6 +14,9 @@ from pricetrail.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+_TYPED = record(**{name: HISTORY[name].dataType for name in [*DEAL_FIELDS, DAY]})
+_RAW_WITH_REASONS = record(TABLES["raw_deals"], null_key=FLAG, repeated_key=FLAG, failed_fields=TEXT)
+
 
 class QuarantineReport(NamedTuple):
     """The two counts add up to the number of input rows."""
@@ -22,23 +25,30 @@ class QuarantineReport(NamedTuple):
     quarantined: int
 
 
-def accepted_deals(location: Location) -> BatchTable:
-    """Typed deals with a sound key and no lost value."""
-    return BatchTable(location, record(**{name: HISTORY[name].dataType for name in [*DEAL_FIELDS, DAY]}), by_day=True)
-
-
-def quarantined_deals(location: Location) -> BatchTable:
-    """Raw deals as they came, with the reasons for holding them back."""
-    return BatchTable(location, record(TABLES["raw_deals"], null_key=FLAG, repeated_key=FLAG, failed_fields=TEXT))
-
-
-def quarantine_deals(raw_deals: DataFrame, accepted: BatchTable, quarantine: BatchTable) -> QuarantineReport:
-    """Write each raw deal to exactly one of the two tables."""
-    flagged = flag_deals(raw_deals)
-    suspect = F.col("null_key") | F.col("repeated_key") | (F.col("failed_fields") != "")
-    report = QuarantineReport(
-        accepted=accepted.append(clean_deals(flagged.where(~suspect))),
-        quarantined=quarantine.append(flagged.where(suspect)),
-    )
-    log.info("accepted %d deals, quarantined %d", *report)
-    return report
+class ScreenedDeals:
+    """Accepted and quarantined deals as two partitions of one table, so that one pass commits both or neither."""
+
+    def __init__(self, location: Location):
+        self._table = BatchTable(location, record(typed=_TYPED, raw=_RAW_WITH_REASONS, verdict=TEXT), ["verdict"])
+
+    def accepted(self) -> DataFrame:
+        """Typed deals with a sound key and no lost value."""
+        return self._table.read().where("verdict = 'accepted'").select("typed.*")
+
+    def quarantined(self) -> DataFrame:
+        """Raw deals as they came, with the reasons for holding them back."""
+        return self._table.read().where("verdict = 'quarantined'").select("raw.*")
+
+    def add(self, raw_deals: DataFrame) -> QuarantineReport:
+        """Put each raw deal on exactly one of the two sides."""
+        held = F.col("null_key") | F.col("repeated_key") | (F.col("failed_fields") != "")
+        tally = Observation()
+        rows = flag_deals(raw_deals).select(
+            F.when(~held, F.struct(*_TYPED.fieldNames())).alias("typed"),
+            F.when(held, F.struct(*_RAW_WITH_REASONS.fieldNames())).alias("raw"),
+            F.when(held, "quarantined").otherwise("accepted").alias("verdict"),
+        )
+        self._table.append(rows.observe(tally, F.count("typed").alias("accepted"), F.count("raw").alias("quarantined")))
+        report = QuarantineReport(**tally.get)
+        log.info("accepted %d deals, quarantined %d", *report)
+        return report

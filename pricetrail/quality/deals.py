@@ -3,27 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.facts import DEAL_FIELDS, Feeds, deal_value
+from pricetrail.operators.facts import DEAL_FIELDS, Feeds, clean_deals
 from pricetrail.operators.joins import lookup_join
+from pricetrail.operators.ranking import repeated_keys
 from pricetrail.schemas import DAY, HISTORY, TEXT
 
 # The raw fields that are converted, in alphabetical order, with the column that each becomes.
 CONVERTED_FIELDS = dict(sorted((raw, name) for name, raw in DEAL_FIELDS.items() if HISTORY[name].dataType != TEXT))
 
 
+def _with_typed_columns(raw_deals: DataFrame) -> DataFrame:
+    return clean_deals(raw_deals, raw_deals.columns)
+
+
 def _fails(raw_field: str) -> Column:
-    return F.col(raw_field).isNotNull() & deal_value(CONVERTED_FIELDS[raw_field]).isNull()
+    return F.expr(f"{raw_field} IS NOT NULL AND {CONVERTED_FIELDS[raw_field]} IS NULL")
 
 
 def flag_deals(raw_deals: DataFrame) -> DataFrame:
-    """Raw deals with ``null_key``, ``repeated_key`` and the comma-separated ``failed_fields``."""
+    """Deals, both raw and typed, with ``null_key``, ``repeated_key`` and the comma-separated ``failed_fields``."""
     key = ["dealid", DAY]
-    repeats = raw_deals.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return lookup_join(raw_deals, repeats, key).select(
-        *raw_deals.columns,
-        F.col("dealid").isNull().alias("null_key"),
-        F.col("copies").isNotNull().alias("repeated_key"),
-        F.concat_ws(",", *[F.when(_fails(field), field) for field in CONVERTED_FIELDS]).alias("failed_fields"),
+    marked = lookup_join(raw_deals, repeated_keys(raw_deals, key).withColumn("repeated_key", F.lit(True)), key)
+    return _with_typed_columns(marked).withColumns(
+        {
+            "null_key": F.isnull("dealid"),
+            "repeated_key": F.isnotnull("repeated_key"),
+            "failed_fields": F.concat_ws(",", *[F.when(_fails(field), field) for field in CONVERTED_FIELDS]),
+        }
     )
 
 
@@ -37,7 +43,7 @@ def conversion_failure_profile(raw_deals: DataFrame) -> DataFrame:
             F.when(_fails(field), F.col(field).cast("string")).alias("failure"),
         )
 
-    outcomes = raw_deals.select(DAY, F.inline(F.array(*map(outcome, CONVERTED_FIELDS))))
+    outcomes = _with_typed_columns(raw_deals).select(DAY, F.inline(F.array(*map(outcome, CONVERTED_FIELDS))))
     count, failed = F.col("count"), F.col("failure").isNotNull()
     return (
         outcomes.groupBy(*outcomes.columns)

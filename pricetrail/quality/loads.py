@@ -8,6 +8,7 @@ from pricetrail.operators import keys
 from pricetrail.operators.days import on_days_of
 from pricetrail.operators.joins import lookup_join
 from pricetrail.operators.master import master_keys, type_master
+from pricetrail.operators.ranking import repeated_keys
 from pricetrail.schemas import COLUMNS, DAY, KEY, PRICE_TOTAL
 
 
@@ -48,7 +49,7 @@ def primary_key_violations(master: DataFrame) -> DataFrame:
     """The master's null and repeated keys. A ``version_count`` of 1 means that the rows are harmless copies."""
     rows = master.select("file_path", "deal_id", to_date(F.col(DAY)).alias(DAY), F.struct(*COLUMNS).alias("cells"))
     return (
-        keys.violating_rows(rows)
+        keys.violating_rows(rows, repeated_keys(rows, KEY))
         .groupBy(*KEY, "violation")
         .agg(
             F.count("*").alias("row_count"),

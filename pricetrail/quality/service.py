@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import json_text
-from pricetrail.operators.joins import lookup_join
 from pricetrail.operators.ranking import exact_percentile
 from pricetrail.operators.responses import REQUEST, is_good, query_parameter
 from pricetrail.operators.snapshots import dated_objects
@@ -59,20 +58,25 @@ def schema_drift(objects: DataFrame) -> DataFrame:
 
     A field whose ``record_count`` is below ``entity_records`` is new, vanishing or changing its type.
     """
-    files = dated_objects(objects).where(F.col("entity").isNotNull() & json_text.is_record_array(F.col("body")))
-    records = files.select("feed_id", DAY, "entity", F.explode(json_text.field_types(F.col("body"))).alias("fields"))
-    # One nameless field per record counts the records in the same pass.
-    fields = records.select("feed_id", DAY, "entity", F.inline(F.array_append("fields", F.lit(None))))
+    files = dated_objects(objects).where(F.col("entity").isNotNull())
+    body = F.col("body")
+    shapes = materialize(
+        files.withColumn("shape", F.explode(F.when(json_text.is_record_array(body), json_text.record_shapes(body))))
+        .groupBy("entity", "feed_id", "shape")
+        .agg(F.count("*").alias("records"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"))
+    )
     field = ["entity", "field_name", "json_type"]
-    seen = fields.groupBy(*field).agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("feed_id").alias("feed_count"),
-        F.min(DAY).alias("first_date"),
-        F.max(DAY).alias("last_date"),
+    fields = (
+        shapes.select("*", F.inline(json_text.field_types(F.col("shape"))))
+        .groupBy(*field)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.count_distinct("feed_id").alias("feed_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
-    seen = materialize(seen)
-    nameless = F.col("field_name").isNull()
-    totals = seen.where(nameless).select("entity", F.col("record_count").alias("entity_records"))
-    return lookup_join(seen.where(~nameless), totals, ["entity"]).select(
+    per_entity = shapes.groupBy("entity").agg(F.sum("records").alias("entity_records"))
+    return fields.join(F.broadcast(per_entity), "entity").select(
         *field, "record_count", "entity_records", "feed_count", "first_date", "last_date"
     )

@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.plans import quarantine
+from pricetrail.plans.quarantine import ScreenedDeals
 from pricetrail.quality import deals, loads, prices, service
 from pricetrail.schemas import DAY
-from pricetrail.sources.tables import read_feeds, read_table
+from pricetrail.sources.tables import read_feeds, read_spread, read_table
 from pricetrail.sources.workspace import workspace
 
 
 def api_request_health(spark: SparkSession, tables: str) -> DataFrame:
     """Retries, failures and latency of the service's calls, per day and endpoint."""
-    return service.request_health(read_table(spark, tables, "api_responses"))
+    return service.request_health(read_spread(spark, tables, "api_responses"))
 
 
 def game_lookup_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The games that a run requested but never received."""
-    return service.game_lookup_gaps(read_table(spark, tables, "api_responses"))
+    return service.game_lookup_gaps(read_spread(spark, tables, "api_responses"))
 
 
 def feed_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """The fields and JSON types that occur in the raw files."""
-    return service.schema_drift(read_table(spark, tables, "raw_files"))
+    return service.schema_drift(read_spread(spark, tables, "raw_files"))
 
 
 def conversion_failure_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,10 +31,10 @@ def conversion_failure_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantine_bad_deals(spark: SparkSession, tables: str) -> DataFrame:
     """Split the raw deals into a clean table and a quarantine, and list the quarantined ones with their reasons."""
-    folder = workspace(spark)
-    accepted, held = quarantine.accepted_deals(folder / "accepted"), quarantine.quarantined_deals(folder / "held")
-    quarantine.quarantine_deals(read_table(spark, tables, "raw_deals"), accepted, held)
-    return held.read().select(DAY, "dealid", "gameid", "storeid", "null_key", "repeated_key", "failed_fields")
+    screened = ScreenedDeals(workspace(spark))
+    screened.add(read_spread(spark, tables, "raw_deals"))
+    reasons = ["null_key", "repeated_key", "failed_fields"]
+    return screened.quarantined().select(DAY, "dealid", "gameid", "storeid", *reasons)
 
 
 def join_coverage_by_day(spark: SparkSession, tables: str) -> DataFrame:

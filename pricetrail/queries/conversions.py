@@ -15,8 +15,7 @@ from pricetrail.sources.tables import read_table
 
 def _converted(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     raw = [DEAL_FIELDS[name] for name in columns]
-    typed = [deal_value(name).alias(name) for name in columns]
-    return read_table(spark, tables, "raw_deals").select("dealid", DAY, *raw, *typed)
+    return read_table(spark, tables, "raw_deals").select("dealid", DAY, *raw, *map(deal_value, columns))
 
 
 def cast_boolean(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pricetrail.schemas import DAY
 from pricetrail.sources import master_csv
 from pricetrail.sources.feeds import FeedTables
 from pricetrail.sources.history import History
-from pricetrail.sources.tables import read_feeds, read_table
+from pricetrail.sources.tables import read_feeds, read_spread, read_table
 from pricetrail.sources.workspace import workspace
 
 
@@ -99,7 +99,7 @@ def rebuild_relanded_days(spark: SparkSession, tables: str) -> DataFrame:
 def raw_files_to_history(spark: SparkSession, tables: str) -> DataFrame:
     """Transform the raw files of every collector that has no missing or broken file, and return the history."""
     history = collectors.collector_history(workspace(spark))
-    collectors.refresh_collectors(read_table(spark, tables, "raw_files"), history)
+    collectors.refresh_collectors(read_spread(spark, tables, "raw_files"), history)
     return history.read()
 
 
@@ -107,7 +107,7 @@ def import_master_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Import the archived master files, setting damage aside, and return the typed history."""
     folder = workspace(spark)
     history = archive.archive_history(folder / "history")
-    archive.import_archive(read_table(spark, tables, "csv_files"), history, folder / "audit")
+    archive.import_archive(read_spread(spark, tables, "csv_files"), history, folder / "audit")
     return history.read()
 
 

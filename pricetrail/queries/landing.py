@@ -13,7 +13,7 @@ from pricetrail.schemas import DAY
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.response_lake import ResponseLake
 from pricetrail.sources.service import ListingService
-from pricetrail.sources.tables import read_feeds, read_table
+from pricetrail.sources.tables import read_feeds, read_spread, read_table
 from pricetrail.sources.workspace import workspace
 
 
@@ -27,7 +27,7 @@ def ingest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 def land_api_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Land the last complete fetch of each collector, day and endpoint, and return the landed records."""
     lake = ResponseLake(workspace(spark) / "lake")
-    ingest.land_responses(read_table(spark, tables, "api_responses"), lake)
+    ingest.land_responses(read_spread(spark, tables, "api_responses"), lake)
     return lake.records()
 
 
@@ -49,7 +49,7 @@ def land_raw_json(spark: SparkSession, tables: str) -> DataFrame:
 
 def deal_page_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The typed deals on all logged pages, marking those that a run saw before."""
-    return deal_pages(read_table(spark, tables, "api_responses"))
+    return deal_pages(read_spread(spark, tables, "api_responses"))
 
 
 def snapshot_discovery(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +70,7 @@ def pending_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """The state of the three files of every landed day."""
-    return snapshots.validate_snapshots(read_table(spark, tables, "raw_files"))
+    return snapshots.validate_snapshots(read_spread(spark, tables, "raw_files"))
 
 
 def json_snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:

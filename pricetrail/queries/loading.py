@@ -10,9 +10,8 @@ from pricetrail.schemas import KEY
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.service import ListingService
-from pricetrail.sources.storage import Location
-from pricetrail.sources.tables import read_feeds, read_table
-from pricetrail.sources.warehouse import FolderWarehouse
+from pricetrail.sources.tables import read_feeds, read_spread, read_table
+from pricetrail.sources.warehouse import FolderWarehouse, WarehouseClone
 from pricetrail.sources.workspace import materialize, workspace
 
 
@@ -24,13 +23,6 @@ def _prices(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "warehouse_prices")
 
 
-def writable_warehouse(tables: str, location: Location) -> FolderWarehouse:
-    """A warehouse at ``location`` that takes over from the read-only warehouse table."""
-    warehouse = FolderWarehouse(location)
-    warehouse.append(_prices(location.spark, tables))
-    return warehouse
-
-
 def normalize_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Each master row's key in the warehouse's types."""
     return master_keys(read_table(spark, tables, "master_rows"))
@@ -72,7 +64,7 @@ def warehouse_append(spark: SparkSession, tables: str) -> DataFrame:
 def idempotent_load(spark: SparkSession, tables: str) -> DataFrame:
     """Insert the master's unseen keys, and return the whole warehouse."""
     folder = workspace(spark)
-    warehouse = writable_warehouse(tables, folder / "warehouse")
+    warehouse = WarehouseClone(_prices(spark, tables), folder / "warehouse")
     load.load_warehouse(_typed_master(spark, tables), warehouse, folder / "audit")
     return warehouse.read()
 
@@ -81,13 +73,13 @@ def csv_folder_first_load(spark: SparkSession, tables: str) -> DataFrame:
     """Create a warehouse from the archived master files, and return it."""
     folder = workspace(spark)
     warehouse = FolderWarehouse(folder / "warehouse")
-    archive.load_archive(read_table(spark, tables, "csv_files"), warehouse, folder / "audit")
+    archive.load_archive(read_spread(spark, tables, "csv_files"), warehouse, folder / "audit")
     return warehouse.read()
 
 
 def upsert_warehouse_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the master into the warehouse with updates, and return the inserted and updated rows."""
-    warehouse = writable_warehouse(tables, workspace(spark) / "warehouse")
+    warehouse = WarehouseClone(_prices(spark, tables), workspace(spark) / "warehouse")
     return load.merge_corrections(_typed_master(spark, tables), warehouse).changes
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.facts import Feeds
-from pricetrail.operators.keys import unseen_rows
 from pricetrail.operators.master import type_master
-from pricetrail.queries.loading import writable_warehouse
 from pricetrail.schemas import ENTITIES
 from pricetrail.sources.tables import read_table, stream_table
+from pricetrail.sources.warehouse import WarehouseClone
 from pricetrail.sources.workspace import workspace
 from pricetrail.streaming import alerts, arrivals, history, prices
 
@@ -25,10 +24,10 @@ def stream_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
 def stream_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     """The rows that loading master files as they land adds to the warehouse."""
     folder = workspace(spark)
-    warehouse = writable_warehouse(tables, folder / "warehouse")
+    warehouse = WarehouseClone(read_table(spark, tables, "warehouse_prices"), folder / "warehouse")
     master = type_master(stream_table(spark, tables, "master_rows"))
     history.follow_master(master, warehouse, folder / "audit", folder / "checkpoint")
-    return unseen_rows(warehouse.read(), read_table(spark, tables, "warehouse_prices"))
+    return warehouse.added_rows()
 
 
 def stream_snapshot_readiness(spark: SparkSession, tables: str) -> DataFrame:

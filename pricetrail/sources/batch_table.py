@@ -19,10 +19,10 @@ class BatchTable:
     this also holds on object stores. It expects one writer at a time.
     """
 
-    def __init__(self, location: Location, schema: StructType, *, by_day: bool = False):
+    def __init__(self, location: Location, schema: StructType, partitions: Sequence[str] = ()):
         self.location = location
         self.schema = schema
-        self._partitions = [DAY] if by_day else []
+        self._partitions = partitions
 
     def batches(self) -> dict[int, Location]:
         """The folders of the complete batches, by batch id."""
@@ -41,6 +41,13 @@ class BatchTable:
         reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.uri)
         return reader.parquet(*folders).select(*self.schema.fieldNames())
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read(batch_id, before=batch_id + 1)
+
+    def next_batch_id(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store the rows as the given batch, by default the next one, and return their number.
 
@@ -48,8 +55,8 @@ class BatchTable:
         Skipping the replay would not do, because a stateful stream must compute the rows to save its state.
         """
         if batch_id is None:
-            batch_id = max(self.batches(), default=-1) + 1
-        if self._partitions:
+            batch_id = self.next_batch_id()
+        if DAY in self._partitions:
             rows = rows.hint("rebalance", *self._partitions)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self._partitions)

@@ -42,9 +42,11 @@ def write_master(master: DataFrame, location: Location, *, single_file: bool = F
     that need that; one task then writes all of it, so it is meant for small masters.
     """
     rows = master.select(*COLUMNS).toDF(*EXTERNAL_COLUMNS)
+    # A part cannot be split when it is read, because cells may hold line breaks. So parts get an even size.
+    rows = rows.repartition(1) if single_file else rows.hint("rebalance", "deal_id")
     with temporary_folder(location.parent, "_staging") as staging:
         staged = staging / "master"
-        (rows.repartition(1) if single_file else rows).write.options(**_LAYOUT, **DOUBLED_QUOTES).csv(staged.uri)
+        rows.write.options(**_LAYOUT, **DOUBLED_QUOTES).csv(staged.uri)
         if single_file:
             staged /= next(name for name in staged.names() if name.startswith("part-"))
         publish(staged, location)

@@ -12,6 +12,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """:func:`read_table` for work that costs far more than reading, such as parsing whole files.
+
+    Minutes of such work can fit in one row group, so a table with fewer files than cores is spread over them.
+    """
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, rows.metadataColumn("_metadata")["row_index"])
+
+
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     """The three raw feed tables."""
     return Feeds(*(read_table(spark, folder, f"raw_{entity}") for entity in ENTITIES))

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from pricetrail.operators.days import except_days, on_days
 from pricetrail.operators.keys import unseen_rows
 from pricetrail.schemas import WAREHOUSE
 from pricetrail.sources.day_table import DayTable
@@ -13,7 +14,7 @@ from pricetrail.sources.storage import Location
 
 
 class Warehouse(Protocol):
-    """What the load jobs need from their target. ``days`` are always the days of the rows passed along."""
+    """What the load jobs need from their target. Where rows come with ``days``, those cover all the rows."""
 
     def create(self) -> None:
         """Create the table unless it exists."""
@@ -42,3 +43,39 @@ class FolderWarehouse(DayTable):
 
     def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
         self.replace_days(unseen_rows(self.read(days), rows).unionByName(rows))
+
+
+class WarehouseClone:
+    """A :class:`Warehouse` that starts as an existing table without copying it, and never writes to that table.
+
+    It stores only what changes: appended rows, and whole days once one of their rows is replaced. That lets a
+    load be tried out on a warehouse of any size.
+    """
+
+    def __init__(self, original: DataFrame, location: Location):
+        self._original = original
+        self._appended = FolderWarehouse(location / "appended")
+        self._rewritten = FolderWarehouse(location / "rewritten")
+
+    def create(self) -> None:
+        """The table exists from the start."""
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        original = self._original if days is None else on_days(self._original, days)
+        rows = original.unionByName(self._appended.read(days))
+        return except_days(rows, self._rewritten.days()).unionByName(self._rewritten.read(days))
+
+    def added_rows(self) -> DataFrame:
+        """The rows whose keys the original lacks."""
+        rewritten_days = self._rewritten.days()
+        in_rewritten_days = unseen_rows(self._rewritten.read(), on_days(self._original, rewritten_days))
+        return except_days(self._appended.read(), rewritten_days).unionByName(in_rewritten_days)
+
+    def insert(self, rows: DataFrame, days: Collection[date]) -> None:
+        if set(days).isdisjoint(self._rewritten.days()):
+            self._appended.insert(rows, days)
+        else:
+            self.upsert(rows, days)
+
+    def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
+        self._rewritten.replace_days(unseen_rows(self.read(days), rows).unionByName(rows))

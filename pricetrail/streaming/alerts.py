@@ -29,7 +29,7 @@ def low_price_alerts(raw_deals: DataFrame, raw_games: DataFrame, location: Locat
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         arrived.append(batch, batch_id)
-        days = distinct_days(arrived.read(batch_id))
+        days = distinct_days(arrived.read_batch(batch_id))
         known = on_days(arrived.read(), days)
         is_deal = F.col("deal_id").isNotNull()
         lows = known.where(~is_deal).select(DAY, "game_id", "cheapest_price_ever").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pricetrail.operators.days import distinct_days, on_days
 from pricetrail.operators.facts import Feeds, price_fact
 from pricetrail.plans.load import load_warehouse
-from pricetrail.schemas import HISTORY
+from pricetrail.schemas import DAY, HISTORY
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def follow_deals(deals: DataFrame, games: DataFrame, stores: DataFrame, location
     No high-water mark applies, so late records and late days are taken too. ``games`` and ``stores`` are
     tables, of which each batch reads only its own days.
     """
-    history = BatchTable(location, HISTORY, by_day=True)
+    history = BatchTable(location, HISTORY, [DAY])
 
     def append_facts(batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch)

@@ -52,7 +52,7 @@ def test_the_first_file_and_its_least_row_win(master, warehouse, folder):
     report = load_warehouse(rows, warehouse, folder / "audit")
 
     assert report.counts() == {"existing_keys": 0, "rows_loaded": 2, "rows_set_aside": 5}
-    assert sorted(rows_of(report.rows_per_file())) == [("a.csv", 1), ("b.csv", 1)]
+    assert sorted(rows_of(report.rows_per_file)) == [("a.csv", 1), ("b.csv", 1)]
     assert warehouse.read().dtypes == [(field.name, field.dataType.simpleString()) for field in WAREHOUSE]
     assert sorted(rows_of(warehouse.read(), "deal_id", DAY, "sale_price", "deal_score")) == [
         ("007", day(2), Decimal("4.00"), -1),

@@ -12,10 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pricetrail.operators.facts import Feeds
 from pricetrail.operators.master import type_master
 from pricetrail.plans.load import key_violations
-from pricetrail.queries.loading import writable_warehouse
 from pricetrail.queries.sql import statement
 from pricetrail.schemas import DAY, TABLES
-from pricetrail.sources.tables import read_feeds, stream_table
+from pricetrail.sources.tables import read_feeds, read_table, stream_table
+from pricetrail.sources.warehouse import FolderWarehouse
 from pricetrail.streaming import alerts, arrivals, history, prices
 from tests.odd_tables import odd_rows
 from tests.support import assert_matches_sql, database, day, rows_of
@@ -92,7 +92,8 @@ def test_master_files_load_once_across_batches_and_replays(odd_tables, tmp_path,
     for row in odd_rows()["master_rows"]:
         files[row["file_path"]].append(row)
     first, second, *others = (files[path] for path in sorted(files))
-    warehouse = writable_warehouse(odd_tables, folder / "warehouse")
+    warehouse = FolderWarehouse(folder / "warehouse")
+    warehouse.append(read_table(folder.spark, odd_tables, "warehouse_prices"))
 
     def land_and_run(rows):
         landing.drop("master_rows", rows)
