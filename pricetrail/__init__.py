@@ -1 +1,5 @@
 """Daily snapshots of a game price feed, turned into a history, a warehouse and reports on Spark."""
+
+import logging
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -70,12 +70,14 @@ def rating_price_correlation(prices: DataFrame) -> DataFrame:
     )
 
     def pair(a: str, b: str) -> Column:
-        # Unlike corr, this is null for a constant measure under ANSI mode too.
-        correlation = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+        x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
+        # Rounding can leave a constant with a tiny variance, and under ANSI mode corr fails on none at all.
+        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
         return F.struct(
             F.lit(a).alias("measure_a"),
             F.lit(b).alias("measure_b"),
-            F.regr_count(a, b).alias("game_count"),
+            F.count(x).alias("game_count"),
             correlation.alias("correlation"),
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.prices import discount, has_discount, has_price
 from pricetrail.operators.facts import store_dimension
 from pricetrail.operators.graphs import page_rank
-from pricetrail.operators.joins import lookup_join
+from pricetrail.operators.joins import lookup_join, with_group_totals
 from pricetrail.operators.ranking import exact_percentile
 from pricetrail.schemas import DAY, PRICE_TOTAL
 from pricetrail.sources.workspace import materialize, materialize_measured, workspace
@@ -110,11 +110,8 @@ def _refit_store_effects(cells: DataFrame, effects: DataFrame | None, few_stores
         cells = cells.join(F.broadcast(effects), "store_id", "left")
     else:
         cells = lookup_join(cells, effects, ["store_id"])
-    game_effect = F.avg(F.col("value") - F.col("effect"))
-    if few_stores:
-        cells = cells.withColumn("game_effect", game_effect.over(Window.partitionBy("game_id")))
-    else:
-        cells = lookup_join(cells, cells.groupBy("game_id").agg(game_effect.alias("game_effect")), ["game_id"])
+    game_effect = {"game_effect": F.avg(F.col("value") - F.col("effect"))}
+    cells = with_group_totals(cells, ["game_id"], game_effect, small_groups=few_stores)
     return cells.groupBy("store_id").agg(
         F.count("*").alias("game_count"), F.avg(F.col("value") - F.col("game_effect")).alias("effect")
     )

@@ -4,13 +4,13 @@ import json
 import logging
 import os
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from pricetrail.errors import PriceTrailError
+from pricetrail.errors import PriceTrailError, StorageError
 from pricetrail.operators.master import type_master
 from pricetrail.plans import archive, daily_run, dashboard, ingest, load, publish, refresh
 from pricetrail.queries.catalog import all_queries
@@ -23,15 +23,29 @@ from pricetrail.sources.lake import Lake
 from pricetrail.sources.master_csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, read_master
 from pricetrail.sources.rest import FetchPolicy, HttpTransport
 from pricetrail.sources.service import ListingService, PriceService, RestService
-from pricetrail.sources.storage import Location
+from pricetrail.sources.storage import Location, latest_edition
 from pricetrail.sources.tables import read_feeds
 from pricetrail.sources.warehouse import FolderWarehouse, Warehouse
 
+
+def _page_count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError("expected a whole number from 1")
+    return int(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return name, value
+
+
 _OPTIONS = {
     "--service-url": {"help": "base URL of the live price service"},
     "--listings": {"help": "folder of raw feed tables that stand in for the service"},
     "--requests-per-second": {"type": float, "default": FetchPolicy.requests_per_second, "help": "the rate limit"},
-    "--pages": {"type": int, "default": 1, "help": "pages of 60 deals to fetch (default: 1)"},
+    "--pages": {"type": _page_count, "default": 1, "help": "pages of 60 deals to fetch (default: 1)"},
     "--date": {"type": date.fromisoformat, "nargs": "+", "action": "extend", "dest": "days", "help": "yyyy-MM-dd"},
     "--lake": {"help": "the raw lake"},
     "--snapshot-folders": {"help": "raw feeds kept as <day>/<entity>.json"},
@@ -46,7 +60,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a null or repeated key, before any write"},
     "--tables": {"help": "folder of Parquet tables"},
     "--output": {"help": "write the result here as Parquet; by default its first rows are shown"},
-    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
+    "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 
 
@@ -165,8 +179,9 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, action: Callable, required: str, optional: str = "") -> ArgumentParser:
+        """The first of the ``required`` options names the command's input; a bar separates alternatives."""
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, inputs=required.split()[0].split("|"))
         for alternatives in required.split():
             group = command.add_mutually_exclusive_group(required=True)
             for option in alternatives.split("|"):
@@ -193,13 +208,23 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _require_input(spark: SparkSession, args: Namespace) -> None:
+    """A missing store counts as empty for the jobs, so a mistyped input would otherwise look like a quiet day."""
+    for option in args.inputs:
+        uri = getattr(args, option.removeprefix("--").replace("-", "_"))
+        is_location = uri and option != "--service-url" and not uri.startswith("jdbc:")
+        if is_location and not latest_edition(Location(spark, uri)):
+            raise StorageError(f"{option} {uri} does not exist")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status, which is not 0 if any stage fails."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pricetrail").setLevel(logging.INFO)
-    spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(dict(args.conf))
     try:
+        _require_input(spark, args)
         counts = args.action(spark, args)
     except PriceTrailError as error:
         print(f"pricetrail: {error}", file=sys.stderr)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import lookup_join
+from pricetrail.operators.joins import SMALL_GROUP, with_group_totals
 from pricetrail.sources.workspace import materialize_measured
 
 
@@ -24,12 +24,13 @@ def fit_effects(cells: DataFrame, effects: Sequence[Effect], cell_prior: float,
     last the cell itself, adds the shrunken mean of what is still unexplained. A cell without observations
     thus gets whatever is known about its groups.
     """
-    cells, overall = materialize_measured(cells, mean=F.try_divide(F.sum("total"), F.sum("observations")))
-    cells = cells.withColumn("estimate", F.lit(default if overall.mean is None else overall.mean))
     estimate, observations = F.col("estimate"), F.col("observations")
+    cells, overall = materialize_measured(cells, mean=F.try_divide(F.sum(F.zeroifnull("total")), F.sum(observations)))
+    cells = cells.withColumn("estimate", F.lit(default if overall.mean is None else overall.mean))
     unexplained = F.zeroifnull("total") - estimate * observations
     for columns, prior in effects:
-        groups = cells.groupBy(*columns).agg((F.sum(unexplained) / (F.sum(observations) + prior)).alias("effect"))
-        cells = lookup_join(cells, groups, columns, match_nulls=True)
-        cells = cells.withColumn("estimate", estimate + F.col("effect")).drop("effect")
+        sums = {"group_unexplained": F.sum(unexplained), "group_observations": F.sum(observations)}
+        cells = with_group_totals(cells, columns, sums, small_groups=overall.row_count <= SMALL_GROUP)
+        effect = F.col("group_unexplained") / (F.col("group_observations") + prior)
+        cells = cells.withColumn("estimate", estimate + effect).drop(*sums)
     return cells.withColumn("estimate", estimate + unexplained / (observations + cell_prior))

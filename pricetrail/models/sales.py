@@ -9,6 +9,7 @@ from pricetrail.models.linear import clamp
 from pricetrail.operators.days import in_last_days, with_calendar
 from pricetrail.operators.joins import lookup_join
 from pricetrail.schemas import DAY, KEY
+from pricetrail.sources.workspace import materialize
 
 # Sales older than this many days are too rare to tell apart by age.
 _OLD_SALE_DAYS = 60
@@ -33,11 +34,17 @@ def predict_sale_ends(prices: DataFrame, held_out_snapshots: int = 14) -> DataFr
 
     situation = ["store_id", "age", "weekday"]
     held_out = F.col("days_left") <= held_out_snapshots
-    outcome = F.when(~held_out, F.col("ended").cast("double"))
-    cells = examples.groupBy(*situation).agg(F.count(outcome).alias("observations"), F.sum(outcome).alias("total"))
+    # One pass over the history: held-out examples keep their key, and the others collapse into counts.
+    held_out_key = [F.when(held_out, F.col(name)).alias(name) for name in KEY]
+    examples = materialize(examples.groupBy(*situation, "ended", *held_out_key).count())
+
+    training_count = F.when(F.isnull("deal_id"), F.col("count")).otherwise(0)
+    cells = examples.groupBy(*situation).agg(
+        F.sum(training_count).alias("observations"), F.sum(F.when(F.col("ended"), training_count)).alias("total")
+    )
     effects = [Effect(["age"], 10), Effect(["store_id", "age"], 10), Effect(["store_id", "weekday"], 50)]
     chances = fit_effects(cells, effects, cell_prior=50, default=0.5)
-    return lookup_join(examples.where(held_out), chances, situation, match_nulls=True).select(
+    return lookup_join(examples.where(F.isnotnull("deal_id")), chances, situation, match_nulls=True).select(
         *KEY, "ended", clamp(F.col("estimate"), 0, 1).alias("end_probability")
     )
 

@@ -1,13 +1,25 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group of up to this many rows is no burden for one task.
+SMALL_GROUP = 200_000
+
 _JOIN_KEY = "_join_key"
 
 
+def broadcast_if_small(lookup: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Broadcast a lookup whose measured size is within the session's limit for that.
+
+    Left to itself, Spark only learns the size of a filtered table after it has shuffled the other side too.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(lookup) if (measured_bytes or 0) <= limit else lookup
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
@@ -27,3 +39,17 @@ def lookup_join(
         derived, on = F.xxhash64(*keys), [_JOIN_KEY, *keys]
         lookup = lookup.withColumn(_JOIN_KEY, derived)
     return rows.withColumn(_JOIN_KEY, derived).join(lookup, on, how).drop(_JOIN_KEY)
+
+
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column], *, small_groups: bool
+) -> DataFrame:
+    """Each row with aggregates over its group, a null key being a group too.
+
+    If the caller has checked that no group exceeds :data:`SMALL_GROUP`, a window does it in one shuffle.
+    Otherwise the aggregates are joined back, which never puts a whole group into one task.
+    """
+    if small_groups:
+        return rows.withColumns({name: value.over(Window.partitionBy(*group)) for name, value in aggregates.items()})
+    totals = rows.groupBy(*group).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return lookup_join(rows, totals, group, match_nulls=True)

@@ -23,14 +23,21 @@ def conform_to_warehouse(rows: DataFrame) -> DataFrame:
     return rows.withColumn("deal_score", F.round("deal_score").cast("int"))
 
 
-def key_census(rows: DataFrame) -> DataFrame:
-    """Each key, null ones too, with the first ``file_path`` that has it and its number of ``copies``."""
-    return least_per_key(rows, KEY, ["file_path"])
+def key_census(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key of the rows, null or not: its first ``file_path``, its ``copies``, and whether it is ``stored``."""
+    both = rows.select(*KEY, "file_path").unionByName(stored.select(*KEY), allowMissingColumns=True)
+    census = both.groupBy(*KEY).agg(
+        F.min("file_path").alias("file_path"),
+        F.count("file_path").alias("copies"),
+        F.bool_or(F.isnull("file_path")).alias("stored"),
+    )
+    return census.where("copies > 0")
 
 
 def first_file_rows(rows: DataFrame) -> DataFrame:
     """For each key, all its rows in the first file that has it. Later files are blocked."""
-    return lookup_join(rows, key_census(rows), [*KEY, "file_path"], "left_semi").select(rows.columns)
+    first_files = rows.groupBy(*KEY).agg(F.min("file_path").alias("file_path"))
+    return lookup_join(rows, first_files, [*KEY, "file_path"], "left_semi").select(rows.columns)
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
@@ -50,9 +57,9 @@ def violating_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, violation.alias("violation")).where(F.col("violation").isNotNull())
 
 
-def sound_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The rows that :func:`violating_rows` leaves out."""
-    return lookup_join(rows.where(has_key()), repeated, KEY, "left_anti").select(rows.columns)
+def rows_outside(rows: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The rows that have a key, and not one of the ``excluded`` keys."""
+    return lookup_join(rows.where(has_key()), excluded, KEY, "left_anti").select(rows.columns)
 
 
 def compare_with_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -36,9 +36,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by the ``order`` columns, nulls last, with the key's number of ``copies``."""
-    # Spark sorts for this aggregation, and is fastest when the first eight bytes of the key tell rows apart.
-    groups = rows.groupBy(F.xxhash64(*key), *key)
-    chosen = groups.agg(least_row(order).alias("row"), F.count("*").alias("copies"))
+    chosen = rows.groupBy(*key).agg(least_row(order).alias("row"), F.count("*").alias("copies"))
     return chosen.selectExpr(*key, *[f"row.{name}" for name in order], "copies")
 
 

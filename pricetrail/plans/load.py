@@ -2,13 +2,16 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.errors import KeyViolationError
 from pricetrail.operators import keys
-from pricetrail.operators.days import distinct_days
+from pricetrail.operators.days import distinct_days, on_days
+from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.schemas import COLUMNS, DAY, KEY, TEXT, WAREHOUSE, leading, record
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
@@ -18,6 +21,7 @@ from pricetrail.sources.workspace import materialize_measured
 log = logging.getLogger(__name__)
 
 _CHANGE_KINDS = ("inserted", "updated", "unchanged")
+_ROW_OVERHEAD_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,39 @@ class MergeReport:
         return {name: getattr(self, name) for name in _CHANGE_KINDS}
 
 
+class _LoadPlan(NamedTuple):
+    """Sets of incoming keys. They are frozen, so they stay true while the warehouse changes."""
+
+    new: DataFrame
+    new_count: int
+    new_days: list[date]
+    violating: DataFrame
+    repeated: DataFrame
+    repeated_and_new: DataFrame
+    repeated_or_stored: DataFrame
+
+
+def _plan_load(rows: DataFrame, stored: DataFrame, scratch: Location | None) -> _LoadPlan:
+    """Decide every key's fate from the key columns alone. If exceptions are few, whole rows need no join shuffle."""
+    repeated, new = F.col("copies") > 1, keys.has_key() & ~F.col("stored")
+    lookups = {"repeated": repeated, "repeated_and_new": repeated & new, "repeated_or_stored": repeated | ~new}
+    key_bytes = F.octet_length("deal_id") + _ROW_OVERHEAD_BYTES
+    census, measured = materialize_measured(
+        keys.key_census(rows, stored),
+        scratch,
+        new_count=F.count_if(new),
+        new_days=F.collect_set(F.when(new, F.col(DAY))),
+        **{name: F.sum(F.when(member, key_bytes)) for name, member in lookups.items()},
+    )
+    return _LoadPlan(
+        new=census.where(new),
+        new_count=measured.new_count,
+        new_days=measured.new_days,
+        violating=census.where(repeated | ~keys.has_key()),
+        **{name: broadcast_if_small(census.where(lookups[name]).select(KEY), measured[name]) for name in lookups},
+    )
+
+
 def key_violations(audit: Location) -> BatchTable:
     """Where loads put the rows with a null key, and all the rows of a repeated key."""
     return BatchTable(audit / "key_violations", leading(record(WAREHOUSE, violation=TEXT), file_path=TEXT))
@@ -71,26 +108,23 @@ def load_warehouse(
     load refuses them before it writes anything.
     """
     rows = keys.conform_to_warehouse(master)
-    census, incoming = materialize_measured(keys.key_census(rows), scratch, days=F.collect_set(DAY))
-    is_repeated = F.col("copies") > 1
-    if strict and (bad := census.where(is_repeated | ~keys.has_key()).first()):
+    stored = warehouse.read(distinct_days(rows))
+    plan = _plan_load(rows, stored, scratch)
+    if strict and (bad := plan.violating.first()):
         raise KeyViolationError(f"{bad.copies} rows have the key ({bad.deal_id!r}, {bad[DAY]}), see {bad.file_path}")
 
     warehouse.create()
-    stored = warehouse.read(incoming.days)
-    new_keys = keys.unseen_rows(census.where(keys.has_key()), stored)
-    per_file, new = materialize_measured(
-        new_keys.groupBy("file_path").agg(F.count("*").alias("rows_loaded")), scratch, total=F.sum("rows_loaded")
-    )
-    repeated, violations = census.where(is_repeated).select(*KEY), key_violations(audit)
+    violations = key_violations(audit)
     batch_id = violations.next_batch_id() if batch_id is None else batch_id
-    rows_set_aside = violations.append(keys.violating_rows(rows, repeated), batch_id)
-    report = LoadReport(stored.count(), new.total or 0, rows_set_aside, per_file)
+    rows_set_aside = violations.append(keys.violating_rows(rows, plan.repeated), batch_id)
+    rows_per_file = plan.new.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
+    report = LoadReport(stored.count(), plan.new_count, rows_set_aside, rows_per_file)
 
     if report.rows_loaded:
-        # Only the few rows that were just set aside have to be compared with each other.
-        chosen = keys.sound_rows(rows, repeated).unionByName(keys.one_row_per_key(violations.read_batch(batch_id)))
-        warehouse.insert(keys.unseen_rows(chosen, stored).select(*COLUMNS), incoming.days)
+        uncontested = keys.rows_outside(on_days(rows, plan.new_days), plan.repeated_or_stored)
+        # Only rows that were just set aside have to be compared with each other.
+        winners = keys.one_row_per_key(violations.read_batch(batch_id)).join(plan.repeated_and_new, KEY, "left_semi")
+        warehouse.insert(uncontested.unionByName(winners).select(*COLUMNS), plan.new_days)
     log.info("loaded: %s", report.counts())
     return report
 

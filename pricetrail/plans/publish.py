@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.errors import StorageError
 from pricetrail.functions.conversions import to_date
-from pricetrail.operators.days import high_water_mark
+from pricetrail.operators.days import except_days, high_water_mark
 from pricetrail.operators.facts import price_fact
 from pricetrail.operators.master import append_rows, stringify, type_master
 from pricetrail.schemas import DAY
@@ -33,5 +34,7 @@ def import_master(master: DataFrame, history: History) -> int:
 
 
 def export_history(history: History, target: Location, *, single_file: bool = False) -> None:
-    """Publish the history's finished days as the master."""
-    write_master(stringify(history.read(history.finished_days())), target, single_file=single_file)
+    """Publish the history as the master, without unfinished days. A history without days replaces no master."""
+    if not history.finished_days():
+        raise StorageError(f"{history.location.uri} has no day to publish")
+    write_master(stringify(except_days(history.read(), history.unfinished_days())), target, single_file=single_file)

@@ -44,8 +44,10 @@ def refresh_history(source: FeedSource, history: History) -> RefreshReport:
 
     A day that lands at or before the mark is skipped; :func:`backfill_history` picks those up.
     """
-    mark, unfinished = history.high_water_mark(), history.unfinished_days()
-    days = [day for day in source.days() if day > mark or day in unfinished]
+    mark, unfinished, landed = history.high_water_mark(), history.unfinished_days(), source.days()
+    days = [day for day in landed if day > mark or day in unfinished]
+    if late := sorted(set(landed).difference(days, history.days())):
+        log.warning("landed behind the mark %s and left for a backfill: %s", mark, ", ".join(map(str, late)))
     return RefreshReport(mark, days, _transform(source, history, days))
 
 

@@ -16,12 +16,7 @@ def load_counts(master: DataFrame, prices: DataFrame) -> DataFrame:
     """Preview a load: each file's rows without a key, already loaded, blocked by an earlier file, and new."""
     rows = master_keys(master)
     in_files = rows.groupBy(*KEY, "file_path").count()
-    verdicts = (
-        rows.where(keys.has_key())
-        .unionByName(on_days_of(prices, rows).select(*KEY), allowMissingColumns=True)
-        .groupBy(*KEY)
-        .agg(F.min("file_path").alias("first_file"), F.bool_or(F.col("file_path").isNull()).alias("stored"))
-    )
+    verdicts = keys.key_census(rows, on_days_of(prices, rows)).withColumnRenamed("file_path", "first_file")
     kind = (
         F.when(~keys.has_key(), "bad_key")
         .when(F.col("stored"), "loaded")

@@ -73,6 +73,11 @@ def validate_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return snapshots.validate_snapshots(read_spread(spark, tables, "raw_files"))
 
 
+def bad_raw_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The missing and broken files that hold their collectors back, as a list to repair."""
+    return snapshots.bad_files(read_spread(spark, tables, "raw_files"))
+
+
 def json_snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The raw records in all sound deal files, with their collector and day."""
     sound = read_table(spark, tables, "raw_files").where(is_record_array(F.col("body")))

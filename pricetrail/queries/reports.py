@@ -112,6 +112,11 @@ def rating_price_correlation(spark: SparkSession, tables: str) -> DataFrame:
     return market.rating_price_correlation(_prices(spark, tables))
 
 
+def daily_best_offers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's 20 deals with the largest savings, as the dashboard lists them."""
+    return market.best_offers(_prices(spark, tables))
+
+
 def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the dashboard's extracts, and return its daily measures."""
     target = workspace(spark) / "dashboard"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.facts import Feeds
-from pricetrail.operators.master import type_master
 from pricetrail.schemas import ENTITIES
 from pricetrail.sources.tables import read_table, stream_table
 from pricetrail.sources.warehouse import WarehouseClone
@@ -25,7 +24,7 @@ def stream_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     """The rows that loading master files as they land adds to the warehouse."""
     folder = workspace(spark)
     warehouse = WarehouseClone(read_table(spark, tables, "warehouse_prices"), folder / "warehouse")
-    master = type_master(stream_table(spark, tables, "master_rows"))
+    master = stream_table(spark, tables, "master_rows")
     history.follow_master(master, warehouse, folder / "audit", folder / "checkpoint")
     return warehouse.added_rows()
 

@@ -12,11 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the skew split.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streaming state grows with the number of deals, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.operators.keys import unseen_rows
 from pricetrail.schemas import COLUMNS, DAY, EXTERNAL_COLUMNS, EXTERNAL_DAY, KEY, TEXT, WAREHOUSE
 from pricetrail.sources.tables import empty_table
-from pricetrail.sources.workspace import materialize, temporary_workspace
+from pricetrail.sources.workspace import materialize
 
 # SQLSTATE for "no such table" in PostgreSQL, in Derby (table, schema), and in MySQL and H2.
 _NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
@@ -114,21 +114,19 @@ class JdbcWarehouse:
     def insert(self, rows: DataFrame, days: Collection[date]) -> None:
         """Insert in parallel, one transaction per task.
 
-        The rows are frozen first, as they usually depend on the very table that is about to change. An executor
-        that is lost just after its commit makes Spark repeat the task, which the primary key then refuses. So
-        after a failure the keys are read again and only the missing rows are sent.
+        An executor that is lost just after its commit makes Spark repeat the task, which the primary key then
+        refuses. So after a failure the keys are read again and only the missing rows are sent.
         """
         options = {**self.properties, "batchsize": str(self.batch_size), "numPartitions": str(self.write_connections)}
-        with temporary_workspace(self.spark) as scratch:
-            missing = frozen = materialize(rows.select(*COLUMNS), scratch)
-            for attempt in range(1, self.write_attempts + 1):
-                try:
-                    missing.toDF(*EXTERNAL_COLUMNS).write.jdbc(self.url, self.table, "append", options)
-                    return
-                except Py4JJavaError:
-                    if attempt == self.write_attempts:
-                        raise
-                    missing = materialize(unseen_rows(frozen, self.read(days)), scratch)
+        missing = rows.select(*COLUMNS)
+        for attempt in range(1, self.write_attempts + 1):
+            try:
+                missing.toDF(*EXTERNAL_COLUMNS).write.jdbc(self.url, self.table, "append", options)
+                return
+            except Py4JJavaError:
+                if attempt == self.write_attempts:
+                    raise
+                missing = materialize(unseen_rows(missing, self.read(days)))
 
     def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
         """Send the rows to a table of this run's own, then swap them in within one transaction."""

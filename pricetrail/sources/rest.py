@@ -85,8 +85,8 @@ class Connection:
         self._next_call = self._clock.monotonic() + self._policy.connections / self._policy.requests_per_second
         try:
             return self._transport(request, self._policy.timeout_seconds)
-        except OSError:
-            return None, None
+        except OSError as error:
+            return None, repr(error)
 
     def ask(self, request: Mapping) -> dict:
         """Call until the answer is an array of records, the request is refused, or the attempts are used up."""
@@ -104,7 +104,8 @@ class Connection:
 def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     """Each request row with ``attempts``, the last ``http_status`` and ``body``, and whether it ``succeeded``.
 
-    Every action on the result calls the service again, so store it before using it twice.
+    After a network fault the status is null and the body describes the fault. Every action on the result
+    calls the service again, so store it before using it twice.
     """
 
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

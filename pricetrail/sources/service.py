@@ -68,10 +68,10 @@ class RestService:
         """Fetch into a table and check it, so that no later failure or retry calls the service again."""
         requests = requests.select(DAY, F.lit(endpoint).alias("endpoint"), "params")
         responses = materialize(fetch(requests, self._transport, self._policy))
-        if failed := responses.where(~F.col("succeeded")).drop("body").first():
+        if failed := responses.where(~F.col("succeeded")).first():
             raise ServiceError(
                 f"{endpoint}?{failed.params} gave no records in {failed.attempts} attempts"
-                f" (last status: {failed.http_status})"
+                f" (last status {failed.http_status}: {failed.body!s:.200})"
             )
         return responses.select(DAY, F.explode(json_text.split_records(F.col("body"))).alias("record"))
 

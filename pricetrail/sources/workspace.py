@@ -10,10 +10,15 @@ from pricetrail.errors import StorageError
 from pricetrail.sources.storage import Location, session_folder, temporary_folder, unique_name
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run where the application does."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> Location:
     if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return Location(spark, configured)
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_machine(spark):
         return Location(spark, tempfile.gettempdir())
     raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pricetrail.operators.days import distinct_days, on_days
 from pricetrail.operators.facts import Feeds, price_fact
+from pricetrail.operators.master import type_master
 from pricetrail.plans.load import load_warehouse
 from pricetrail.schemas import DAY, HISTORY
 from pricetrail.sources.batch_table import BatchTable
@@ -30,13 +31,13 @@ def follow_deals(deals: DataFrame, games: DataFrame, stores: DataFrame, location
 
 
 def follow_master(master: DataFrame, warehouse: Warehouse, audit: Location, checkpoint: Location) -> None:
-    """Load typed master rows into the warehouse as their files arrive.
+    """Load text master rows into the warehouse as their files arrive.
 
     The warehouse itself remembers the keys, so none is forgotten and a replayed batch inserts nothing twice.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with temporary_workspace(batch.sparkSession) as scratch:
-            load_warehouse(batch, warehouse, audit, batch_id=batch_id, scratch=scratch)
+            load_warehouse(type_master(batch), warehouse, audit, batch_id=batch_id, scratch=scratch)
 
     run_available(master, load, checkpoint)

@@ -1,11 +1,37 @@
 """Running a stream over what has landed so far."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.sources.batch_table import KeyedTable
 from pricetrail.sources.storage import Location
+from pricetrail.sources.workspace import is_single_machine
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just long enough for a stream to copy them.
+
+    State grows with the number of deals, so it goes to disk and not on the heap. Its partitions are never
+    merged as those of a batch query are, so on a single machine there is one per core instead of 200.
+    """
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
 
 
 def run_available(
@@ -16,7 +42,9 @@ def run_available(
     After a crash Spark repeats the last batch under the same id, so ``write_batch`` must tolerate that.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.uri)
-    writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
+    with _state_defaults(stream.sparkSession):
+        query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def maintain_table(aggregate: DataFrame, key: Sequence[str], location: Location) -> DataFrame:

@@ -55,6 +55,26 @@ def test_a_failed_stage_stops_the_run_with_an_error_status(pricetrail, tmp_path)
     assert not (tmp_path / "warehouse").exists()
 
 
+@pytest.mark.parametrize(
+    ("command", "stores"),
+    [("refresh", "lake history"), ("load", "history warehouse audit"), ("publish", "history master")],
+)
+def test_a_mistyped_input_is_an_error_and_writes_nothing(pricetrail, folder, command, stores):
+    assert "does not exist" in pricetrail(command, stores, status=1)
+    assert folder.names() == []
+
+
+def test_a_history_without_days_is_not_published(pricetrail, tmp_path):
+    (tmp_path / "history").mkdir()
+    assert "no day to publish" in pricetrail("publish", "history master", status=1)
+
+
+@pytest.mark.parametrize("option", ["--pages=0", "--conf=no-value", "--date=2024-02-30"])
+def test_a_senseless_option_is_refused(pricetrail, option):
+    with pytest.raises(SystemExit, match="2"):
+        pricetrail("ingest", "listings lake", option)
+
+
 def test_each_stage_runs_alone_and_for_today_by_default(pricetrail, tmp_path, folder):
     today = datetime.now(UTC).date()
     assert pricetrail("ingest", "lake", f"--service-url={write_service(tmp_path, day(1))}")["deals"] == 2

@@ -12,7 +12,7 @@ from pricetrail.operators.master import type_master
 from pricetrail.plans.load import key_violations, load_warehouse, merge_corrections
 from pricetrail.schemas import DAY, WAREHOUSE
 from pricetrail.sources.jdbc import JdbcWarehouse
-from pricetrail.sources.warehouse import FolderWarehouse
+from pricetrail.sources.warehouse import FolderWarehouse, WarehouseClone
 from tests.support import assert_same_rows, data_files, day, price_row, rows_of, table
 
 
@@ -22,9 +22,13 @@ def sql_table(spark):
     return JdbcWarehouse(spark, url, "prices", text_type="CLOB", key_type="VARCHAR(200)", key_splits=["a'", "c"])
 
 
-@pytest.fixture(params=["table_folder", "sql_table"])
-def warehouse(request, folder, sql_table):
-    return sql_table if request.param == "sql_table" else FolderWarehouse(folder / "warehouse")
+@pytest.fixture(params=["table_folder", "clone", "sql_table"])
+def warehouse(request, spark, folder, sql_table):
+    return {
+        "table_folder": FolderWarehouse(folder / "warehouse"),
+        "clone": WarehouseClone(table(spark, "warehouse_prices", []), folder / "warehouse"),
+        "sql_table": sql_table,
+    }[request.param]
 
 
 @pytest.fixture
@@ -107,6 +111,19 @@ def test_a_merge_replaces_differing_rows_whole(master, warehouse, folder):
     assert merge_corrections(corrected, warehouse).counts() == {"inserted": 0, "updated": 0, "unchanged": 4}
 
 
+def test_a_clone_shows_its_changes_on_top_of_the_original(spark, master, folder):
+    original = table(spark, "warehouse_prices", [price_row("a", 1), price_row("b", 1), price_row("c", 2)])
+    clone = WarehouseClone(original, folder / "clone")
+    load_warehouse(master(("a.csv", "a", "2024-01-01"), ("a.csv", "d", "2024-01-01", "4.00")), clone, folder / "audit")
+    merge_corrections(master(("a.csv", "b", "2024-01-01", "2.00")), clone)
+    load_warehouse(master(("a.csv", "e", "2024-01-01", "5.00")), clone, folder / "audit")
+    load_warehouse(master(("a.csv", "f", "2024-01-02", "6.00")), clone, folder / "audit")
+
+    assert stored_prices(clone) == {"a": "1.00", "b": "2.00", "c": "1.00", "d": "4.00", "e": "5.00", "f": "6.00"}
+    assert clone.read().count() == 6
+    assert sorted(rows_of(clone.added_rows(), "deal_id")) == [("d",), ("e",), ("f",)]
+
+
 def test_an_unreachable_database_is_not_an_empty_one(sql_table):
     assert sql_table.read().count() == 0
     with pytest.raises(Py4JJavaError):

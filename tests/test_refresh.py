@@ -57,11 +57,12 @@ def test_strays_in_the_raw_folder_are_ignored(raw, source):
     assert source.days() == [day(1)]
 
 
-def test_a_late_day_is_skipped_by_refresh_and_found_by_backfill(raw, source, history):
+def test_a_late_day_is_skipped_by_refresh_and_found_by_backfill(raw, source, history, caplog):
     write_snapshot(raw, day(2))
     refresh_history(source, history)
     write_snapshot(raw, day(1))
     assert refresh_history(source, history).days == []
+    assert "left for a backfill: 2024-01-01" in caplog.text
     assert backfill_history(source, history).days == [day(1)]
     assert backfill_history(source, history).days == []
     assert_same_rows(rows_of(history.read()), HISTORY_ROWS)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetrail.operators.facts import Feeds
-from pricetrail.operators.master import type_master
 from pricetrail.plans.load import key_violations
 from pricetrail.queries.sql import statement
 from pricetrail.schemas import DAY, TABLES
@@ -97,7 +96,7 @@ def test_master_files_load_once_across_batches_and_replays(odd_tables, tmp_path,
 
     def land_and_run(rows):
         landing.drop("master_rows", rows)
-        history.follow_master(type_master(landing.stream("master_rows")), warehouse, folder / "audit", folder / "state")
+        history.follow_master(landing.stream("master_rows"), warehouse, folder / "audit", folder / "state")
 
     land_and_run(first + second)
     forget_last_commit(tmp_path / "state")
