@@ -42,12 +42,12 @@ def requestable(game_id: Column) -> Column:
     return (game_id != "") & ~game_id.contains(",")
 
 
-def batch_game_ids(game_ids: DataFrame, size: int = LOOKUP_SIZE) -> DataFrame:
-    """Each day's distinct game ids as arrays ``ids``, numbered from 0 in ``batch_no``.
+def batch_game_ids(game_ids: DataFrame, size: int = LOOKUP_SIZE, *, small_days: bool = False) -> DataFrame:
+    """Distinct (snapshot_date, game_id) rows as each day's arrays ``ids``, numbered from 0 in ``batch_no``.
 
     Only the last batch of a day is shorter than ``size``, so a day takes the fewest possible requests.
     """
-    numbered = number_values(game_ids, [DAY], "game_id")
+    numbered = number_values(game_ids, [DAY], "game_id", small_groups=small_days)
     batch_no = F.floor(F.col("position") / size).cast("int").alias("batch_no")
     return numbered.groupBy(DAY, batch_no).agg(F.sort_array(F.collect_list("game_id")).alias("ids"))
 

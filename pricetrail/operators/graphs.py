@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import lookup_join
+from pricetrail.operators.joins import SMALL_GROUP, lookup_join, with_group_totals
 from pricetrail.sources.storage import Location
 from pricetrail.sources.workspace import materialize, materialize_measured, workspace
 
@@ -13,41 +13,35 @@ from pricetrail.sources.workspace import materialize, materialize_measured, work
 SMALL_GRAPH = 100_000
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+    """Point each edge at the least neighbour of its lower end, if that is lower still."""
+    both_ways = edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "neighbour"))
+    least = {"least": F.min(F.least("centre", "neighbour"))}
+    stars = with_group_totals(both_ways, ["centre"], least, small_groups=small).where("neighbour > centre")
+    return stars.selectExpr("neighbour AS node", "least AS root", "least < centre AS moved")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge at the least neighbour of its lower end."""
-    lifted = lookup_join(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
-    return lifted.select("node", F.coalesce("least", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Link each node and its lower neighbours to the least of those neighbours."""
-    ends = lookup_join(edges, _least_neighbours(edges), ["node"])
-    node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return ends.select(node.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node is either a root, or has one edge and that to a root."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
-    return ends.groupBy("id").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+    stars = with_group_totals(edges, ["node"], {"least": F.min("root")}, small_groups=small)
+    edges = stars.selectExpr("IF(root = least, node, root) AS node", "least AS root", "moved OR least < root AS moved")
+    return edges.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for each linked node that is not itself the root, the least node of its component.
 
-    ``links`` has two columns of node ids. Large-star and small-star steps alternate (Kiveris et al., 2014).
-    They never add edges, and need a number of steps that is polylogarithmic in the size of a component.
+    ``links`` has two columns of node ids. Large-star and small-star steps alternate until no edge moves
+    (Kiveris et al., 2014). They never add edges, and their number is polylogarithmic in a component's size.
     """
     scratch = workspace(links.sparkSession)
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), scratch)
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), scratch)
-    return edges
+    edges, measured = materialize_measured(edges.where("node > root"), scratch, moved=F.count("*"))
+    while measured.moved:
+        small = measured.row_count <= SMALL_GROUP
+        step = _small_star(_large_star(edges, small), small)
+        edges, measured = materialize_measured(step, scratch, moved=F.count_if("moved"))
+    return edges.select("node", "root")
 
 
 def _rank_small_graph(graph: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -47,6 +47,16 @@ def load_history(
     return load_warehouse(incomplete, warehouse, audit, strict=strict)
 
 
+def load_new_writes(history: History, warehouse: Warehouse, audit: Location) -> LoadReport:
+    """:func:`load_history` for just the days written since it last succeeded, and for all days the first time."""
+    loaded = audit / "loaded_writes"
+    new_writes = set(history.finished_writes()).difference(loaded.names())
+    report = load_history(history, warehouse, audit, history.days_written_by(new_writes) if loaded.exists() else None)
+    for name in new_writes:
+        (loaded / name).write_text("")
+    return report
+
+
 def run_daily(
     service: PriceService,
     lake: Lake,
@@ -62,4 +72,4 @@ def run_daily(
     """
     landed = ingest_snapshots(service, lake, days, pages)
     refreshed = refresh_history(lake, history)
-    return RunReport(landed, refreshed, load_history(history, warehouse, audit))
+    return RunReport(landed, refreshed, load_new_writes(history, warehouse, audit))

@@ -12,6 +12,7 @@ from pricetrail.functions import json_text
 from pricetrail.operators.days import on_days
 from pricetrail.operators.deals import batch_game_ids
 from pricetrail.operators.facts import mentioned_games
+from pricetrail.operators.joins import SMALL_GROUP
 from pricetrail.operators.responses import latest_complete_answers
 from pricetrail.schemas import DAY, ENTITIES
 from pricetrail.sources.lake import Lake
@@ -29,7 +30,8 @@ def ingest_snapshots(service: PriceService, lake: Lake, days: Collection[date],
     """
     landed = {"deals": lake.land("deals", service.deals(days, pages), days)}
     game_ids = mentioned_games(lake.read_feed("deals", days)).where(service.can_look_up(F.col("game_id")))
-    landed["games"] = lake.land("games", service.games(days, batch_game_ids(game_ids)), days)
+    batches = batch_game_ids(game_ids, small_days=landed["deals"] <= SMALL_GROUP)
+    landed["games"] = lake.land("games", service.games(days, batches), days)
     landed["stores"] = lake.land("stores", service.stores(days), days)
     log.info("landed: %s", landed)
     return landed

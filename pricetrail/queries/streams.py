@@ -24,7 +24,8 @@ def stream_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     """The rows that loading master files as they land adds to the warehouse."""
     folder = workspace(spark)
     warehouse = WarehouseClone(read_table(spark, tables, "warehouse_prices"), folder / "warehouse")
-    master = stream_table(spark, tables, "master_rows")
+    # A master file's rows may lie in several parts of the table, and must not be split over batches.
+    master = stream_table(spark, tables, "master_rows", batch_bytes=None)
     history.follow_master(master, warehouse, folder / "audit", folder / "checkpoint")
     return warehouse.added_rows()
 

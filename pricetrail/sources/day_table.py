@@ -1,5 +1,6 @@
 """Tables with one folder per snapshot day, so that a job lists, reads and rewrites only its own days."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -54,7 +55,8 @@ def write_partitions(
     if replace:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root.uri)
     else:
-        writer.mode("append").save(root.uri)
+        # Appends all stage their files as attempt 0, so this one would also commit what a killed one left there.
+        writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(root.uri)
     return written.get["rows"]
 
 

@@ -11,6 +11,11 @@ from pricetrail.sources.day_table import DayTable, parse_day
 from pricetrail.sources.storage import Location, unique_name
 
 
+def _noted_days(folder: Location, notes: Collection[str]) -> set[date]:
+    lines = (line for name in notes for line in (folder / name).read_text().split())
+    return {day for day in map(parse_day, lines) if day}
+
+
 class History(DayTable):
     """The 17-column history, partitioned by day.
 
@@ -24,13 +29,17 @@ class History(DayTable):
         self._open = location / "_writes" / "open"
         self._done = location / "_writes" / "done"
 
-    def _open_writes(self) -> dict[str, set[date]]:
-        notes = {name: (self._open / name).read_text().split() for name in self._open.names()}
-        return {name: {day for day in map(parse_day, lines) if day} for name, lines in notes.items()}
-
     def unfinished_days(self) -> set[date]:
         """The days of writes that began and never ended."""
-        return set().union(*self._open_writes().values())
+        return _noted_days(self._open, self._open.names())
+
+    def finished_writes(self) -> list[str]:
+        """The names of the writes that got to their end. A consumer that remembers them can tell what is new."""
+        return self._done.names()
+
+    def days_written_by(self, writes: Collection[str]) -> set[date]:
+        """The days of the named finished writes."""
+        return _noted_days(self._done, writes)
 
     def finished_days(self) -> list[date]:
         """The days that are stored whole, in order."""
@@ -44,7 +53,7 @@ class History(DayTable):
         """Store the rows as the content of ``days``, noting start and end. Returns the number of rows."""
         (self._open / unique_name()).write_text("".join(f"{day}\n" for day in sorted(days)))
         written = self.replace_days(rows)
-        for name, noted_days in self._open_writes().items():
-            if noted_days.issubset(days):
+        for name in self._open.names():
+            if _noted_days(self._open, [name]).issubset(days):
                 (self._open / name).rename(self._done / name)
         return written

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
@@ -19,15 +18,23 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:12]}"
 
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder, named by a Hadoop URI."""
 
-    spark: SparkSession
-    uri: str
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = uri
+
+    def __repr__(self) -> str:
+        return f"Location({self.uri!r})"
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return self._on_same_file_system(f"{self.uri.rstrip('/')}/{name}")
+
+    def _on_same_file_system(self, uri: str) -> Location:
+        location = Location(self.spark, uri)
+        location._fs = self._fs
+        return location
 
     @cached_property
     def _path(self):
@@ -44,11 +51,11 @@ class Location:
     @property
     def absolute(self) -> Location:
         """The location with scheme and full path, as Spark reports it for the files that it reads."""
-        return Location(self.spark, self._fs.makeQualified(self._path).toString())
+        return self._on_same_file_system(self._fs.makeQualified(self._path).toString())
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.absolute._path.getParent().toString())
+        return self._on_same_file_system(self.absolute._path.getParent().toString())
 
     def exists(self) -> bool:
         """False only if the file system says so. One that cannot be reached raises."""

@@ -18,7 +18,7 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Minutes of such work can fit in one row group, so a table with fewer files than cores is spread over them.
     """
     rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    if len(rows._jdf.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, rows.metadataColumn("_metadata")["row_index"])
 
@@ -28,11 +28,11 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(*(read_table(spark, folder, f"raw_{entity}") for entity in ENTITIES))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that land in it, oldest first."""
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = 256 << 30) -> DataFrame:
+    """A table as a stream of the files that land in it, oldest first. A backlog comes in batches of limited size."""
     reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
     # By default it would also skip files that are a week older than the newest one.
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{name}.{{parquet}}")

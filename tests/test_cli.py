@@ -48,6 +48,16 @@ def test_daily_runs_load_each_row_once(pricetrail, tmp_path, folder):
     assert any("kept in the lake" in Path(file).read_text(encoding="utf-8") for file in data_files(tmp_path / "lake"))
 
 
+def test_a_run_loads_what_an_earlier_one_left_but_skips_days_that_are_done(pricetrail, tmp_path):
+    service = f"--service-url={write_service(tmp_path, day(1))}"
+    pricetrail("run", "lake history audit", f"--warehouse={tmp_path / 'elsewhere'}", service, f"--date={day(1)}")
+    pricetrail("ingest", "lake", service, f"--date={day(2)}")
+    pricetrail("refresh", "lake history")
+
+    assert pricetrail("run", ALL_STORES, service, f"--date={day(3)}")["load"]["rows_loaded"] == 4
+    assert pricetrail("load", "history warehouse audit")["rows_loaded"] == 2
+
+
 def test_a_failed_stage_stops_the_run_with_an_error_status(pricetrail, tmp_path):
     (tmp_path / "history").write_text("not a table")
     service = f"--service-url={write_service(tmp_path, day(1))}"

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricetrail.analytics import stores
+from pricetrail.operators import graphs
 from pricetrail.operators.graphs import connected_components, page_rank
 from pricetrail.operators.similarity import similar_sets
 from pricetrail.queries import reports
@@ -94,7 +95,9 @@ def test_page_rank_with_dead_ends_and_unlinked_nodes(spark, weights, small_graph
     assert_same_rows(rows_of(ranks), plain_page_rank(set("abcde"), Counter(weights), 3))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("small_group", [0, graphs.SMALL_GROUP])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch, small_group):
+    monkeypatch.setattr(graphs, "SMALL_GROUP", small_group)
     rng = random.Random(0)
     links = list(pairwise(rng.sample(range(300), 300))) + [(999, leaf) for leaf in range(300, 600)]
     links += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(200)] + [(5000, 5000)]

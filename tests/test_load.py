@@ -96,6 +96,14 @@ def test_a_load_that_died_halfway_is_completed(master, folder):
     assert sorted(rows_of(warehouse.read(), "deal_id")) == [("a",), ("b",), ("c",)]
 
 
+def test_files_that_a_killed_load_never_committed_stay_out(spark, master, folder):
+    finished_task = folder / "warehouse" / "_temporary" / "0" / "task_202401010000_0001_m_000000" / f"{DAY}={day(1)}"
+    table(spark, "warehouse_prices", [price_row("a", 1)]).drop(DAY).write.parquet(finished_task.uri)
+    warehouse = FolderWarehouse(folder / "warehouse")
+    load_warehouse(master(("a.csv", "a", "2024-01-01", "1.00")), warehouse, folder / "audit")
+    assert warehouse.read().count() == 1
+
+
 def test_a_merge_replaces_differing_rows_whole(master, warehouse, folder):
     original = [("a.csv", deal_id, "2024-01-01", "1.00") for deal_id in "abc"] + [("a.csv", "e", "2024-01-02", "1.00")]
     load_warehouse(master(*original), warehouse, folder / "audit")

@@ -33,7 +33,7 @@ class Landing:
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), file)
 
     def stream(self, name: str):
-        return stream_table(self._spark, str(self._root), name, files_per_batch=1)
+        return stream_table(self._spark, str(self._root), name, batch_bytes=1)
 
 
 @pytest.fixture
@@ -82,6 +82,7 @@ def test_batches_restarts_and_replays_do_not_change_the_result(odd_tables, tmp_p
         return job(*map(landing.stream, inputs), folder / "table", odd_tables)
 
     land_and_run(0, 1)
+    assert (tmp_path / "table" / "_checkpoint" / "commits" / "1").exists()
     forget_last_commit(tmp_path / "table" / "_checkpoint")
     assert_matches_sql(land_and_run(2), database(odd_tables), statement(name))
 
