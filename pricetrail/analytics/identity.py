@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.evaluation import computed_here
 from pricetrail.functions.titles import title_form, trigrams
 from pricetrail.operators.graphs import connected_components
 from pricetrail.operators.joins import lookup_join
@@ -38,6 +39,7 @@ def game_identity_clusters(prices: DataFrame) -> DataFrame:
 
 def similar_game_titles(prices: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of title forms whose trigrams overlap by ``threshold`` or more: misspellings and editions."""
-    forms = prices.select("game_title").distinct().select(title_form(F.col("game_title")).alias("name")).distinct()
+    titles = prices.select("game_title").distinct()
+    forms = titles.select(computed_here(title_form(F.col("game_title"))).alias("name")).distinct()
     sets = forms.withColumn("tokens", trigrams(F.col("name")))
     return similar_sets(sets, threshold).toDF("form_a", "form_b", "similarity")

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.evaluation import computed_here
 from pricetrail.operators.joins import lookup_join
 from pricetrail.sources.workspace import materialize
 
@@ -61,19 +62,24 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def enough(overlap: Column, size_a: Column, size_b: Column) -> Column:
         return overlap * threshold.denominator >= (size_a + size_b - overlap) * threshold.numerator
 
-    # A digest stands in for the name, which may be long, on the many rows per set.
-    sets = materialize(sets.select(F.unhex(F.md5("name")).alias("id"), "name", "tokens"))
+    # Digests stand in for the names and tokens on the many rows per set.
+    tokens = F.transform("tokens", lambda token: F.xxhash64(token)).alias("tokens")
+    sets = materialize(sets.select(F.unhex(F.md5("name")).alias("id"), "name", tokens))
     signatures = _signatures(sets, threshold)
+    # A pair is looked for from its smaller set, which needs more of its own tokens in common and so has fewer
+    # signatures that can matter. That keeps a large family of titles from meeting on the stem that they share.
+    as_smaller = signatures.where(enough(F.col("reach"), F.col("size"), F.col("size")))
     candidates = (
-        signatures.toDF("id_a", "size_a", "signature", "reach_a")
+        as_smaller.toDF("id_a", "size_a", "signature", "reach_a")
         .join(signatures.toDF("id_b", "size_b", "signature", "reach_b"), "signature")
-        .where(F.col("id_a") < F.col("id_b"))
+        .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
         .where(enough(F.least("reach_a", "reach_b"), F.col("size_a"), F.col("size_b")))
         .select("id_a", "id_b")
         .distinct()
     )
     pairs = candidates.join(sets.toDF("id_a", "name_a", "a"), "id_a").join(sets.toDF("id_b", "name_b", "b"), "id_b")
-    overlap, size_a, size_b = F.size(F.array_intersect("a", "b")), F.size("a"), F.size("b")
+    pairs = pairs.withColumn("overlap", computed_here(F.size(F.array_intersect("a", "b"))))
+    overlap, size_a, size_b = F.col("overlap"), F.size("a"), F.size("b")
     return pairs.where(enough(overlap, size_a, size_b)).select(
         F.least("name_a", "name_b").alias("name_a"),
         F.greatest("name_a", "name_b").alias("name_b"),
