@@ -12,11 +12,11 @@ from pyspark.sql import SparkSession
 
 from pricetrail.errors import PriceTrailError, StorageError
 from pricetrail.operators.master import type_master
-from pricetrail.plans import archive, daily_run, dashboard, ingest, load, publish, refresh
+from pricetrail.plans import archive, collectors, daily_run, dashboard, ingest, load, publish, refresh
 from pricetrail.queries.catalog import all_queries
 from pricetrail.session import build_session
 from pricetrail.sources.feeds import FeedSource
-from pricetrail.sources.files import SnapshotFolders, read_files
+from pricetrail.sources.files import SnapshotFolders, read_collector_folders, read_files
 from pricetrail.sources.history import History
 from pricetrail.sources.jdbc import JdbcWarehouse
 from pricetrail.sources.lake import Lake
@@ -26,6 +26,7 @@ from pricetrail.sources.service import ListingService, PriceService, RestService
 from pricetrail.sources.storage import Location, latest_edition
 from pricetrail.sources.tables import read_feeds
 from pricetrail.sources.warehouse import FolderWarehouse, Warehouse
+from pricetrail.streaming.followers import FOLLOWERS
 
 
 def _page_count(text: str) -> int:
@@ -49,6 +50,7 @@ _OPTIONS = {
     "--date": {"type": date.fromisoformat, "nargs": "+", "action": "extend", "dest": "days", "help": "yyyy-MM-dd"},
     "--lake": {"help": "the raw lake"},
     "--snapshot-folders": {"help": "raw feeds kept as <day>/<entity>.json"},
+    "--collectors": {"help": "raw feeds of many collectors, kept as <feed_id>/<day>/<entity>.json"},
     "--history": {"help": "the typed history"},
     "--master": {"help": "a master CSV file or folder"},
     "--backslash-escapes": {"action": "store_true", "help": "the master escapes quotes with a backslash"},
@@ -56,10 +58,10 @@ _OPTIONS = {
     "--archive": {"help": "a folder of master CSV files, some of which may be damaged"},
     "--warehouse": {"help": "a table folder, or a JDBC URL with PRICETRAIL_DB_USER and PRICETRAIL_DB_PASSWORD set"},
     "--table": {"default": "game_prices", "help": "the table in a JDBC warehouse (default: game_prices)"},
-    "--audit": {"help": "where loads put the rows that they set aside"},
+    "--audit": {"help": "where jobs put what they set aside"},
     "--strict": {"action": "store_true", "help": "fail on a null or repeated key, before any write"},
     "--tables": {"help": "folder of Parquet tables"},
-    "--output": {"help": "write the result here as Parquet; by default its first rows are shown"},
+    "--output": {"help": "where the result goes"},
     "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 
@@ -127,6 +129,13 @@ def _rebuild(spark: SparkSession, args: Namespace) -> dict:
     return {day.isoformat(): counts._asdict() for day, counts in rebuilt.items()}
 
 
+def _refresh_collectors(spark: SparkSession, args: Namespace) -> dict:
+    """Refresh the shared history of many collectors, listing the files that hold some of them back."""
+    objects = read_collector_folders(Location(spark, args.collectors))
+    history = collectors.collector_history(Location(spark, args.history))
+    return collectors.refresh_collectors(objects, history, Location(spark, args.audit))._asdict()
+
+
 def _load(spark: SparkSession, args: Namespace) -> dict:
     """Insert the history's unseen keys into the warehouse, looking at all days unless dates are given."""
     history, warehouse, audit = _history(spark, args), _warehouse(spark, args), Location(spark, args.audit)
@@ -163,8 +172,14 @@ def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     return {"published": args.output}
 
 
+def _follow(spark: SparkSession, args: Namespace) -> dict:
+    """Update the table at --output with the files that have landed in --tables since the last call."""
+    FOLLOWERS[args.name](args.tables, Location(spark, args.output))
+    return {"updated": args.output}
+
+
 def _query(spark: SparkSession, args: Namespace) -> dict:
-    """Run one of the named queries on a folder of tables."""
+    """Run one of the named queries on a folder of tables; without --output, show its first rows."""
     result = all_queries()[args.name](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
@@ -196,12 +211,14 @@ def build_parser() -> ArgumentParser:
     add("refresh", _refresh, "--lake|--snapshot-folders --history")
     add("backfill", _backfill, "--lake|--snapshot-folders --history")
     add("rebuild", _rebuild, "--lake|--snapshot-folders --history --date")
+    add("refresh-collectors", _refresh_collectors, "--collectors --history --audit")
     add("load", _load, "--history --warehouse --audit", "--date --table --strict")
     add("load-archive", _load_archive, "--archive --warehouse --audit", "--table --strict")
     add("merge", _merge, "--master --warehouse", "--table --backslash-escapes")
     add("import", _import, "--master --history", "--backslash-escapes")
     add("publish", _publish, "--history --master", "--single-file")
     add("dashboard", _dashboard, "--warehouse --output", "--date --table")
+    add("follow", _follow, "--tables --output").add_argument("name", choices=FOLLOWERS)
     names = sorted(all_queries())
     query = add("query", _query, "--tables", "--output")
     query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))

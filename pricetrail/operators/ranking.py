@@ -9,7 +9,7 @@ from pricetrail.functions.ordering import least_row
 from pricetrail.operators.joins import lookup_join
 
 # How many tasks can share the rows of one group.
-GROUP_BUCKETS = 4096
+GROUP_BUCKETS = 1024
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """One history for many collectors, each with its own raw folder and its own high-water mark."""
 
 import logging
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from pricetrail.operators.facts import price_fact
 from pricetrail.operators.joins import lookup_join
 from pricetrail.operators.snapshots import bad_files, dated_objects, decode_snapshots
-from pricetrail.schemas import DAY, HISTORY, LONG, leading
+from pricetrail.schemas import DAY, HISTORY, LONG, TEXT, leading, record
 from pricetrail.sources.batch_table import BatchTable
 from pricetrail.sources.storage import Location
-from pricetrail.sources.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CollectorReport:
-    """``bad_files`` has the feed_id, object_key and file_state of each file that made its collector fail."""
+class CollectorReport(NamedTuple):
+    """The files themselves are listed in :func:`bad_file_log`."""
 
     rows_written: int
-    bad_files: DataFrame
+    bad_files: int
+
+
+def bad_file_log(audit: Location) -> BatchTable:
+    """The files that made their collector fail, one batch per refresh."""
+    return BatchTable(audit / "bad_files", record(feed_id=LONG, object_key=TEXT, file_state=TEXT))
 
 
 def collector_history(location: Location) -> BatchTable:
@@ -30,7 +33,7 @@ def collector_history(location: Location) -> BatchTable:
     return BatchTable(location, leading(HISTORY, feed_id=LONG), [DAY])
 
 
-def refresh_collectors(objects: DataFrame, history: BatchTable) -> CollectorReport:
+def refresh_collectors(objects: DataFrame, history: BatchTable, audit: Location) -> CollectorReport:
     """Add each collector's snapshots after its mark, unless one of them has a missing or broken file.
 
     Skipping only the bad day would move the mark past it for good, so such a collector adds nothing until
@@ -39,8 +42,11 @@ def refresh_collectors(objects: DataFrame, history: BatchTable) -> CollectorRepo
     marks = history.read().groupBy("feed_id").agg(F.max(DAY).alias("mark"))
     marked = lookup_join(dated_objects(objects), marks, ["feed_id"])
     pending = marked.where(F.col("mark").isNull() | (F.col(DAY) > F.col("mark")))
-    failures, measured = materialize_measured(bad_files(pending))
-    sound = lookup_join(pending, failures.select("feed_id").distinct(), ["feed_id"], "left_anti")
-    written = history.append(price_fact(decode_snapshots(sound), ["feed_id"]))
-    log.info("wrote %d rows; %d bad files held their collectors back", written, measured.row_count)
-    return CollectorReport(written, failures)
+
+    failures = bad_file_log(audit)
+    batch_id = failures.next_batch_id()
+    bad_count = failures.append(bad_files(pending), batch_id)
+    sound = lookup_join(pending, failures.read_batch(batch_id).select("feed_id").distinct(), ["feed_id"], "left_anti")
+    report = CollectorReport(history.append(price_fact(decode_snapshots(sound), ["feed_id"])), bad_count)
+    log.info("wrote %d rows; %d bad files held their collectors back", *report)
+    return report

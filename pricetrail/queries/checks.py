@@ -57,6 +57,11 @@ def master_warehouse_reconciliation(spark: SparkSession, tables: str) -> DataFra
     return loads.reconcile(read_table(spark, tables, "master_rows"), read_table(spark, tables, "warehouse_prices"))
 
 
+def warehouse_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse's control totals per day, for comparing it before and after a job."""
+    return loads.daily_totals(read_table(spark, tables, "warehouse_prices"))
+
+
 def history_calendar_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Every calendar day traced through lake, master and warehouse."""
     stages = ["raw_deals", "master_rows", "warehouse_prices"]

@@ -98,8 +98,9 @@ def rebuild_relanded_days(spark: SparkSession, tables: str) -> DataFrame:
 
 def raw_files_to_history(spark: SparkSession, tables: str) -> DataFrame:
     """Transform the raw files of every collector that has no missing or broken file, and return the history."""
-    history = collectors.collector_history(workspace(spark))
-    collectors.refresh_collectors(read_spread(spark, tables, "raw_files"), history)
+    folder = workspace(spark)
+    history = collectors.collector_history(folder / "history")
+    collectors.refresh_collectors(read_spread(spark, tables, "raw_files"), history, folder / "audit")
     return history.read()
 
 

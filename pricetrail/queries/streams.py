@@ -1,23 +1,16 @@
-"""The streaming jobs, reading the tables as file streams until they have caught up."""
+"""The streaming jobs from a fresh checkpoint, reading the tables as file streams until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators.facts import Feeds
-from pricetrail.schemas import ENTITIES
 from pricetrail.sources.tables import read_table, stream_table
 from pricetrail.sources.warehouse import WarehouseClone
 from pricetrail.sources.workspace import workspace
-from pricetrail.streaming import alerts, arrivals, history, prices
-
-
-def _deals(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_table(spark, tables, "raw_deals")
+from pricetrail.streaming import followers, history
 
 
 def stream_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The history that results from appending deals as they land."""
-    games, stores = read_table(spark, tables, "raw_games"), read_table(spark, tables, "raw_stores")
-    return history.follow_deals(_deals(spark, tables), games, stores, workspace(spark))
+    return followers.price_history(tables, workspace(spark))
 
 
 def stream_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,37 +19,35 @@ def stream_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     warehouse = WarehouseClone(read_table(spark, tables, "warehouse_prices"), folder / "warehouse")
     # A master file's rows may lie in several parts of the table, and must not be split over batches.
     master = stream_table(spark, tables, "master_rows", batch_bytes=None)
-    history.follow_master(master, warehouse, folder / "audit", folder / "checkpoint")
+    history.follow_master(master, warehouse, folder / "audit")
     return warehouse.added_rows()
 
 
 def stream_snapshot_readiness(spark: SparkSession, tables: str) -> DataFrame:
     """Which snapshots have all three of their files."""
-    return arrivals.snapshot_readiness(stream_table(spark, tables, "raw_files"), workspace(spark))
+    return followers.snapshot_readiness(tables, workspace(spark))
 
 
 def stream_landing_delays(spark: SparkSession, tables: str) -> DataFrame:
     """How many records came late, per feed and day of arrival."""
-    feeds = Feeds(*(stream_table(spark, tables, f"raw_{entity}") for entity in ENTITIES))
-    return arrivals.landing_delays(feeds, workspace(spark))
+    return followers.landing_delays(tables, workspace(spark))
 
 
 def stream_current_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Every deal's latest and lowest price."""
-    return prices.current_prices(_deals(spark, tables), workspace(spark))
+    return followers.current_prices(tables, workspace(spark))
 
 
 def stream_store_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Sliding seven-day sale statistics per store."""
-    return prices.store_windows(_deals(spark, tables), workspace(spark))
+    return followers.store_windows(tables, workspace(spark))
 
 
 def stream_sale_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each game's promotions at each store."""
-    return prices.sale_sessions(_deals(spark, tables), workspace(spark))
+    return followers.sale_sessions(tables, workspace(spark))
 
 
 def stream_low_price_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert for each deal at or below its game's lowest price ever."""
-    games = stream_table(spark, tables, "raw_games")
-    return alerts.low_price_alerts(_deals(spark, tables), games, workspace(spark))
+    return followers.low_price_alerts(tables, workspace(spark))

@@ -30,14 +30,15 @@ def follow_deals(deals: DataFrame, games: DataFrame, stores: DataFrame, location
     return history.read()
 
 
-def follow_master(master: DataFrame, warehouse: Warehouse, audit: Location, checkpoint: Location) -> None:
+def follow_master(master: DataFrame, warehouse: Warehouse, audit: Location) -> None:
     """Load text master rows into the warehouse as their files arrive.
 
     The warehouse itself remembers the keys, so none is forgotten and a replayed batch inserts nothing twice.
+    ``audit`` holds the checkpoint and numbers its contents by batch, so it must be this stream's own.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with temporary_workspace(batch.sparkSession) as scratch:
             load_warehouse(type_master(batch), warehouse, audit, batch_id=batch_id, scratch=scratch)
 
-    run_available(master, load, checkpoint)
+    run_available(master, load, checkpoint_of(audit))

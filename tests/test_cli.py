@@ -12,7 +12,7 @@ from pricetrail.schemas import DAY
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.warehouse import FolderWarehouse
-from tests.example import HISTORY_ROWS, write_service
+from tests.example import HISTORY_ROWS, write_service, write_snapshot
 from tests.support import assert_same_rows, data_files, day, rows_of
 
 ALL_STORES = "lake history warehouse audit"
@@ -116,6 +116,19 @@ def test_refreshing_some_days_of_the_dashboard_equals_refreshing_all(pricetrail,
         assert_same_rows(rows_of(read_extract(folder / "output", name)), rows_of(read_extract(folder / "whole", name)))
 
 
+def test_collectors_are_refreshed_from_their_folders(pricetrail, tmp_path):
+    write_snapshot(tmp_path / "collectors" / "7", day(1))
+    assert pricetrail("refresh-collectors", "collectors history audit") == {"rows_written": 2, "bad_files": 0}
+
+
+def test_following_again_without_new_files_writes_nothing(pricetrail, tmp_path, odd_tables):
+    pricetrail("follow", "output", "current_prices", f"--tables={odd_tables}")
+    written = data_files(tmp_path / "output")
+    pricetrail("follow", "output", "current_prices", f"--tables={odd_tables}")
+    assert written
+    assert data_files(tmp_path / "output") == written
+
+
 def test_a_query_is_written_as_parquet(pricetrail, spark, tmp_path, odd_tables):
     pricetrail("query", "output", "high_water_mark", f"--tables={odd_tables}")
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(day(66),)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import BrokenSnapshotError, ColumnMismatchError, StorageError
 from pricetrail.operators.master import append_rows
-from pricetrail.plans.collectors import collector_history, refresh_collectors
+from pricetrail.plans.collectors import bad_file_log, collector_history, refresh_collectors
 from pricetrail.plans.refresh import backfill_history, rebuild_days, refresh_history
 from pricetrail.schemas import DAY
 from pricetrail.sources.files import SnapshotFolders, read_collector_folders
@@ -148,13 +148,13 @@ def test_collectors_fail_and_advance_on_their_own(raw, folder):
     history = collector_history(folder / "history")
 
     def refresh():
-        return refresh_collectors(read_collector_folders(folder / "raw"), history)
+        return refresh_collectors(read_collector_folders(folder / "raw"), history, folder / "audit")
 
     write_snapshot(raw / "1", day(1))
     write_snapshot(raw / "2", day(1))
     (write_snapshot(raw / "2", day(2)) / "stores.json").write_text("<html>")
-    report = refresh()
-    assert rows_of(report.bad_files) == [(2, "2024-01-02/stores.json", "corrupt")]
+    assert refresh() == (2, 1)
+    assert rows_of(bad_file_log(folder / "audit").read()) == [(2, "2024-01-02/stores.json", "corrupt")]
     assert rows_of(history.read(), "feed_id") == [(1,), (1,)]
 
     write_snapshot(raw / "1", day(2))

@@ -97,10 +97,10 @@ def test_master_files_load_once_across_batches_and_replays(odd_tables, tmp_path,
 
     def land_and_run(rows):
         landing.drop("master_rows", rows)
-        history.follow_master(landing.stream("master_rows"), warehouse, folder / "audit", folder / "state")
+        history.follow_master(landing.stream("master_rows"), warehouse, folder / "audit")
 
     land_and_run(first + second)
-    forget_last_commit(tmp_path / "state")
+    forget_last_commit(tmp_path / "audit" / "_checkpoint")
     land_and_run([row for file in others for row in file])
 
     assert_matches_sql(warehouse.read(), database(odd_tables), statement("idempotent_load"))
