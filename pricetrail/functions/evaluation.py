@@ -1,9 +1,19 @@
-"""Control over where in a plan an expensive expression is evaluated."""
+"""Keeping expensive expressions from being built or evaluated more often than needed."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember a large expression per Spark context, as building it takes hundreds of calls to the JVM."""
+    remembered = lru_cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def computed_here(value: Column) -> Column:
     """The value, computed once per row at this point of the plan. Use it as a top-level column of a select.
 

@@ -1,13 +1,13 @@
 """From the three raw feeds to the 17-column price fact."""
 
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.conversions import epoch_to_date, from_text, to_decimal
+from pricetrail.functions.evaluation import built_once
 from pricetrail.operators.joins import lookup_join
 from pricetrail.schemas import COLUMNS, DAY, HISTORY
 
@@ -37,7 +37,7 @@ class Feeds(NamedTuple):
     stores: DataFrame
 
 
-@cache
+@built_once
 def deal_value(column: str) -> Column:
     """One of the history's deal columns, converted from the current raw deal row."""
     raw = F.col(DEAL_FIELDS[column])

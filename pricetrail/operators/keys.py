@@ -24,14 +24,13 @@ def conform_to_warehouse(rows: DataFrame) -> DataFrame:
 
 
 def key_census(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each key of the rows, null or not: its first ``file_path``, its ``copies``, and whether it is ``stored``."""
+    """Each key on either side: its first ``file_path``, its ``copies`` among the rows, and if it is ``stored``."""
     both = rows.select(*KEY, "file_path").unionByName(stored.select(*KEY), allowMissingColumns=True)
-    census = both.groupBy(*KEY).agg(
+    return both.groupBy(*KEY).agg(
         F.min("file_path").alias("file_path"),
         F.count("file_path").alias("copies"),
         F.bool_or(F.isnull("file_path")).alias("stored"),
     )
-    return census.where("copies > 0")
 
 
 def first_file_rows(rows: DataFrame) -> DataFrame:

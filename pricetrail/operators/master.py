@@ -1,7 +1,6 @@
 """Moving between the all-text master and the typed history."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from pricetrail.errors import ColumnMismatchError
 from pricetrail.functions import csv_text
 from pricetrail.functions.conversions import from_text, to_date
+from pricetrail.functions.evaluation import built_once
 from pricetrail.schemas import COLUMNS, DAY, EXTERNAL_COLUMNS, HISTORY
 
 
-@cache
+@built_once
 def _typed_cell(column: str) -> Column:
     return from_text(F.col(column), HISTORY[column].dataType).alias(column)
 

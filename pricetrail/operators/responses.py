@@ -32,6 +32,7 @@ def latest_complete_answers(responses: DataFrame) -> DataFrame:
     requests = responses.groupBy(*REQUEST).agg(F.max(F.when(is_good(), F.col("response_id"))).alias("response_id"))
     fetches = requests.groupBy(*FETCH).agg(F.every(F.col("response_id").isNotNull()).alias("complete"))
     latest = fetches.where("complete").groupBy(*LANDING).agg(F.max("run_id").alias("latest_run"))
+    # Run ids stay out of the join keys, so both sides can share the one shuffle that follows the parsing.
     answers = lookup_join(requests, latest, LANDING, "inner").select(
         F.when(F.col("run_id") == F.col("latest_run"), F.col("response_id")).alias("response_id")
     )
@@ -56,8 +57,14 @@ def deal_pages(responses: DataFrame) -> DataFrame:
     deals = clean_deals(pages.select(*run, "page_number", records).select(*place, "record.*"), place)
 
     position = F.shiftleft(F.col("page_number").cast("long"), 32) + F.col("record_no")
-    firsts = deals.groupBy(*run, "deal_id").agg(F.min(position).alias("first_position"), F.count("*").alias("n"))
+    repeats = (
+        deals.where(F.isnotnull("deal_id"))
+        .groupBy(*run, "deal_id")
+        .agg(F.min(position).alias("first_position"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
     seen_before = F.coalesce(position > F.col("first_position"), F.lit(False))
-    return lookup_join(deals, firsts.where(F.col("n") > 1), [*run, "deal_id"]).select(
+    # Matching nulls adds no null filters to one side, so both sides share the shuffle of the checked pages.
+    return lookup_join(deals, repeats, [*run, "deal_id"], match_nulls=True).select(
         *place, "deal_id", "game_id", "store_id", "sale_price", "deal_score", seen_before.alias("seen_before")
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.errors import KeyViolationError
@@ -56,6 +56,7 @@ class MergeReport:
 class _LoadPlan(NamedTuple):
     """Sets of incoming keys. They are frozen, so they stay true while the warehouse changes."""
 
+    stored_count: int
     new: DataFrame
     new_count: int
     new_days: list[date]
@@ -70,14 +71,16 @@ def _plan_load(rows: DataFrame, stored: DataFrame, scratch: Location | None) ->
     repeated, new = F.col("copies") > 1, keys.has_key() & ~F.col("stored")
     lookups = {"repeated": repeated, "repeated_and_new": repeated & new, "repeated_or_stored": repeated | ~new}
     key_bytes = F.octet_length("deal_id") + _ROW_OVERHEAD_BYTES
+    existing = Observation()
     census, measured = materialize_measured(
-        keys.key_census(rows, stored),
+        keys.key_census(rows, stored).observe(existing, F.count_if("stored").alias("keys")).where("copies > 0"),
         scratch,
         new_count=F.count_if(new),
         new_days=F.collect_set(F.when(new, F.col(DAY))),
         **{name: F.sum(F.when(member, key_bytes)) for name, member in lookups.items()},
     )
     return _LoadPlan(
+        stored_count=existing.get["keys"],
         new=census.where(new),
         new_count=measured.new_count,
         new_days=measured.new_days,
@@ -118,7 +121,7 @@ def load_warehouse(
     batch_id = violations.next_batch_id() if batch_id is None else batch_id
     rows_set_aside = violations.append(keys.violating_rows(rows, plan.repeated), batch_id)
     rows_per_file = plan.new.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
-    report = LoadReport(stored.count(), plan.new_count, rows_set_aside, rows_per_file)
+    report = LoadReport(plan.stored_count, plan.new_count, rows_set_aside, rows_per_file)
 
     if report.rows_loaded:
         uncontested = keys.rows_outside(on_days(rows, plan.new_days), plan.repeated_or_stored)

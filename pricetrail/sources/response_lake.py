@@ -42,7 +42,7 @@ class ResponseLake:
         """
         elements = F.posexplode_outer(json_text.split_records(F.col("body"))).alias("record_no", "record")
         envelope = F.to_json(F.struct(*_ENVELOPE.fieldNames()))
-        line = F.format_string('%s,"record":%s}', F.rtrim(envelope, F.lit("}")), "record")
+        line = F.format_string('%s,"record":%s}', F.regexp_replace(envelope, r"\}\z", ""), "record")
         lines = answers.select("*", elements).select(*LANDING, "run_id", line.alias("value"))
         if self.location.exists():
             lines = self._merged_with_stored(lines, distinct_days(answers))

@@ -1,6 +1,7 @@
 """A folder of Parquet tables, one ``<name>.parquet`` file or directory each, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetrail.operators.facts import Feeds
@@ -40,4 +41,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int |
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that it takes part in."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
