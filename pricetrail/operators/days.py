@@ -1,7 +1,7 @@
 """Sets of snapshot days. The calendar bounds their size, so they are safe to collect and to broadcast."""
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +21,19 @@ def distinct_days(rows: DataFrame) -> list[date]:
     return sorted(rows.agg(F.collect_set(DAY)).first()[0])
 
 
+def day_numbers(condition: Column) -> Column:
+    """Aggregate: the days of the rows that meet the condition, for :func:`as_days`.
+
+    An observation hands dates over in Java's old calendar, which changes some of them. Numbers come through intact.
+    """
+    return F.collect_set(F.when(condition, F.unix_date(DAY)))
+
+
+def as_days(numbers: Collection[int]) -> list[date]:
+    """The result of :func:`day_numbers` as dates, in order."""
+    return [date(1970, 1, 1) + timedelta(number) for number in sorted(numbers)]
+
+
 def rows_per_day(rows: DataFrame) -> dict[date, int]:
     """The number of rows of each day."""
     return dict(rows.groupBy(DAY).count().collect())

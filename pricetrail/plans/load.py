@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import KeyViolationError
 from pricetrail.operators import keys
-from pricetrail.operators.days import distinct_days, on_days
+from pricetrail.operators.days import as_days, day_numbers, distinct_days, on_days
 from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.schemas import COLUMNS, DAY, KEY, TEXT, WAREHOUSE, leading, record
 from pricetrail.sources.batch_table import BatchTable
@@ -76,14 +76,14 @@ def _plan_load(rows: DataFrame, stored: DataFrame, scratch: Location | None) ->
         keys.key_census(rows, stored).observe(existing, F.count_if("stored").alias("keys")).where("copies > 0"),
         scratch,
         new_count=F.count_if(new),
-        new_days=F.collect_set(F.when(new, F.col(DAY))),
+        new_days=day_numbers(new),
         **{name: F.sum(F.when(member, key_bytes)) for name, member in lookups.items()},
     )
     return _LoadPlan(
         stored_count=existing.get["keys"],
         new=census.where(new),
         new_count=measured.new_count,
-        new_days=measured.new_days,
+        new_days=as_days(measured.new_days),
         violating=census.where(repeated | ~keys.has_key()),
         **{name: broadcast_if_small(census.where(lookups[name]).select(KEY), measured[name]) for name in lookups},
     )
@@ -143,12 +143,12 @@ def merge_corrections(master: DataFrame, warehouse: Warehouse) -> MergeReport:
     changed = kind != "unchanged"
     compared, measured = materialize_measured(
         keys.compare_with_stored(chosen, warehouse.read(distinct_days(master))),
-        days=F.collect_set(F.when(changed, F.col(DAY))),
+        days=day_numbers(changed),
         **{name: F.count_if(kind == name) for name in _CHANGE_KINDS},
     )
     changes = compared.where(changed)
     if measured.days:
-        warehouse.upsert(changes.select(*COLUMNS), measured.days)
+        warehouse.upsert(changes.select(*COLUMNS), as_days(measured.days))
     report = MergeReport(measured.inserted, measured.updated, measured.unchanged, changes)
     log.info("merged: %s", report.counts())
     return report

@@ -74,6 +74,13 @@ def test_a_loaded_key_is_never_inserted_again_or_updated(master, warehouse, fold
     assert stored_prices(warehouse) == {"a": "1.00", "d": "3.00"}
 
 
+def test_a_day_that_older_calendars_lack_is_loaded_and_merged(master, folder):
+    warehouse = FolderWarehouse(folder / "warehouse")
+    load_warehouse(master(("a.csv", "a", "1582-10-10", "1.00")), warehouse, folder / "audit")
+    merge_corrections(master(("a.csv", "b", "1582-10-10", "2.00")), warehouse)
+    assert stored_prices(warehouse) == {"a": "1.00", "b": "2.00"}
+
+
 @pytest.mark.parametrize("second_id", ["a", None])
 def test_a_strict_load_fails_before_any_write(master, folder, second_id):
     rows = master(("a.csv", "a", "2024-01-01"), ("a.csv", second_id, "2024-01-01"))
