@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +46,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _rank_small_graph(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
-    edges = graph.toArrow().to_pandas()
-    nodes = edges.groupby("target")["weight"].sum()
-    edges = edges[edges["weight"] > 0]
-    source, target = (nodes.index.get_indexer(edges[end]) for end in ("source", "target"))
+    edges = graph.toArrow()
+    nodes = edges["target"].unique()
+    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
     weight, count = edges["weight"].to_numpy(), len(nodes)
-    outgoing = np.bincount(source, weight, count)
+    outgoing, incoming = np.bincount(source, weight), np.bincount(target, weight).astype("int64")
+    share = weight / np.maximum(outgoing[source], 1)
     scores = np.full(count, 1 / count)
     for _ in range(iterations):
-        received = np.bincount(target, scores[source] * weight / outgoing[source], count)
-        scores = (1 - damping) / count + damping * (received + scores[outgoing == 0].sum() / count)
-    ranks = pa.table({"node": nodes.index.to_numpy(), "incoming": nodes.to_numpy(), "score": scores})
+        received = np.bincount(target, scores[source] * share) + scores[outgoing == 0].sum() / count
+        scores = (1 - damping) / count + damping * received
+    ranks = pa.table({"node": nodes, "incoming": incoming, "score": scores})
     return graph.sparkSession.createDataFrame(ranks)
 
 
@@ -81,7 +82,10 @@ def _rank_large_graph(graph: DataFrame, count: int, iterations: int, damping: fl
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85, small_graph: int = SMALL_GRAPH
 ) -> DataFrame:
-    """Each ``node`` with its ``incoming`` weight and its ``score``, given (source, target, weight) edges."""
+    """Each ``node`` with its ``incoming`` weight and its ``score``, given (source, target, weight) edges.
+
+    Weights are positive whole numbers.
+    """
     scratch = workspace(nodes.sparkSession)
     # A weightless edge to itself keeps each node in every step, linked or not.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))

@@ -30,13 +30,13 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size, shared, first, second = F.col("size"), F.col("shared"), F.col("first"), F.col("second")
     needed = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
     # A token that only one set has cannot be common to two.
-    candidates = _rarest_first(sets).select(
+    ordered = _rarest_first(sets).select(
         "id",
         F.size("ranked").alias("size"),
         F.filter("ranked", lambda entry: entry["count"] > 1)["token"].alias("shared"),
     )
     slack = F.size(shared) - needed
-    starts = candidates.withColumn("first", F.explode(F.when(slack >= 0, F.sequence(F.lit(0), slack))))
+    starts = ordered.withColumn("first", F.explode(F.when(slack >= 0, F.sequence(F.lit(0), slack))))
 
     # A set signs both ways if a partner could lie on the other side of the size limit.
     singly = (needed == 1) | (size * threshold.denominator > _PAIR_SIGNATURE_SIZE * threshold.numerator)

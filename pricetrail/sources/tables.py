@@ -19,6 +19,7 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Minutes of such work can fit in one row group, so a table with fewer files than cores is spread over them.
     """
     rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    # Counting the files in the JVM spares fetching their names one by one.
     if len(rows._jdf.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, rows.metadataColumn("_metadata")["row_index"])
