@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, and with a clock change in the tested weeks: no result may depend on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # The same plans run on several sets of small tables, so compiling and listing are most of the time.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }
     )
