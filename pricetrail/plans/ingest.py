@@ -28,6 +28,8 @@ def ingest_snapshots(service: PriceService, lake: Lake, days: Collection[date],
     The game ids are read from the landed deals, so both feeds describe the same answer of the service.
     Stores come last: a day that has them is complete.
     """
+    if pages < 1:
+        raise ValueError("at least one page of deals is needed")
     landed = {"deals": lake.land("deals", service.deals(days, pages), days)}
     game_ids = mentioned_games(lake.read_feed("deals", days)).where(service.can_look_up(F.col("game_id")))
     batches = batch_game_ids(game_ids, small_days=landed["deals"] <= SMALL_GROUP)

@@ -92,6 +92,12 @@ def test_ingest_pages_through_deals_and_looks_games_up_in_batches(spark, folder)
     assert sorted(batch_sizes.values()) == ["10"] * 10 + ["25"] * 50
 
 
+def test_asking_for_no_page_cannot_blank_a_landed_day(spark, folder):
+    with pytest.raises(ValueError, match="at least one page"):
+        ingest_snapshots(RestService(spark, lambda request, timeout: (200, "[]")), Lake(folder), [day(1)], pages=0)
+    assert folder.names() == []
+
+
 def test_a_feed_with_a_failed_request_is_not_landed(spark, folder):
     def service(request, timeout):
         return (500, None) if request["params"].endswith("pageNumber=1") else (200, "[{}]")
