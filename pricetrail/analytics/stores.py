@@ -110,8 +110,11 @@ def _refit_store_effects(cells: DataFrame, effects: DataFrame | None, few_stores
         cells = cells.join(F.broadcast(effects), "store_id", "left")
     else:
         cells = lookup_join(cells, effects, ["store_id"])
-    game_effect = {"game_effect": F.avg(F.col("value") - F.col("effect"))}
-    cells = with_group_totals(cells, ["game_id"], game_effect, small_groups=few_stores)
+    game_effect = F.avg(F.col("value") - F.col("effect"))
+    if few_stores:
+        cells = cells.withColumn("game_effect", game_effect.over(Window.partitionBy("game_id")))
+    else:
+        cells = with_group_totals(cells, ["game_id"], {"game_effect": game_effect})
     return cells.groupBy("store_id").agg(
         F.count("*").alias("game_count"), F.avg(F.col("value") - F.col("game_effect")).alias("effect")
     )

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import SMALL_GROUP, with_group_totals
+from pricetrail.operators.joins import with_group_totals
 from pricetrail.sources.workspace import materialize_measured
 
 
@@ -30,7 +30,7 @@ def fit_effects(cells: DataFrame, effects: Sequence[Effect], cell_prior: float,
     unexplained = F.zeroifnull("total") - estimate * observations
     for columns, prior in effects:
         sums = {"group_unexplained": F.sum(unexplained), "group_observations": F.sum(observations)}
-        cells = with_group_totals(cells, columns, sums, small_groups=overall.row_count <= SMALL_GROUP)
+        cells = with_group_totals(cells, columns, sums)
         effect = F.col("group_unexplained") / (F.col("group_observations") + prior)
         cells = cells.withColumn("estimate", estimate + effect).drop(*sums)
     return cells.withColumn("estimate", estimate + unexplained / (observations + cell_prior))

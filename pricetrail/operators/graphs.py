@@ -1,30 +1,23 @@
 """Iterative graph algorithms. Each step is written to shared storage, so a lost executor costs one step at most."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import SMALL_GROUP, lookup_join, with_group_totals
-from pricetrail.sources.storage import Location
+from pricetrail.operators.joins import lookup_join, with_group_totals
 from pricetrail.sources.workspace import materialize, materialize_measured, workspace
 
-# Up to this many nodes and edges, a PageRank step is a few array operations and not worth a Spark job.
-SMALL_GRAPH = 100_000
 
-
-def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least neighbour of its lower end, if that is lower still."""
     both_ways = edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "neighbour"))
     least = {"least": F.min(F.least("centre", "neighbour"))}
-    stars = with_group_totals(both_ways, ["centre"], least, small_groups=small).where("neighbour > centre")
+    stars = with_group_totals(both_ways, ["centre"], least).where("neighbour > centre")
     return stars.selectExpr("neighbour AS node", "least AS root", "least < centre AS moved")
 
 
-def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of those neighbours."""
-    stars = with_group_totals(edges, ["node"], {"least": F.min("root")}, small_groups=small)
+    stars = with_group_totals(edges, ["node"], {"least": F.min("root")})
     edges = stars.selectExpr("IF(root = least, node, root) AS node", "least AS root", "moved OR least < root AS moved")
     return edges.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
 
@@ -39,33 +32,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges, measured = materialize_measured(edges.where("node > root"), scratch, moved=F.count("*"))
     while measured.moved:
-        small = measured.row_count <= SMALL_GROUP
-        step = _small_star(_large_star(edges, small), small)
-        edges, measured = materialize_measured(step, scratch, moved=F.count_if("moved"))
+        edges, measured = materialize_measured(_small_star(_large_star(edges)), scratch, moved=F.count_if("moved"))
     return edges.select("node", "root")
 
 
-def _rank_small_graph(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
-    edges = graph.toArrow()
-    nodes = edges["target"].unique()
-    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
-    weight, count = edges["weight"].to_numpy(), len(nodes)
-    outgoing, incoming = np.bincount(source, weight), np.bincount(target, weight).astype("int64")
-    share = weight / np.maximum(outgoing[source], 1)
-    scores = np.full(count, 1 / count)
-    for _ in range(iterations):
-        received = np.bincount(target, scores[source] * share) + scores[outgoing == 0].sum() / count
-        scores = (1 - damping) / count + damping * received
-    ranks = pa.table({"node": nodes, "incoming": incoming, "score": scores})
-    return graph.sparkSession.createDataFrame(ranks)
-
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Each ``node`` with its ``incoming`` weight and its ``score``, given (source, target, weight) edges.
 
-def _rank_large_graph(graph: DataFrame, count: int, iterations: int, damping: float, scratch: Location) -> DataFrame:
+    Weights are positive whole numbers.
+    """
+    scratch = workspace(nodes.sparkSession)
+    # A weightless edge to itself keeps each node in every step, linked or not.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
+    graph, size = materialize_measured(edges.unionByName(loops), scratch, nodes=F.count_if(F.col("weight") == 0))
     outgoing = graph.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     graph = materialize(lookup_join(graph, outgoing, ["source"]), scratch)
-    scores = outgoing.select(F.col("source").alias("node"), F.lit(0).alias("incoming"), F.lit(1 / count).alias("score"))
+    scores = outgoing.selectExpr("source AS node", "0L AS incoming", f"try_divide(1D, {size.nodes}) AS score")
     passed_on = F.zeroifnull(F.try_divide(F.col("score") * F.col("weight"), "outgoing"))
-    for _ in range(iterations):
+    for _ in range(iterations if size.nodes else 0):
         received, measured = materialize_measured(
             lookup_join(graph, scores.select(F.col("node").alias("source"), "score"), ["source"])
             .groupBy(F.col("target").alias("node"))
@@ -74,24 +58,6 @@ def _rank_large_graph(graph: DataFrame, count: int, iterations: int, damping: fl
             total=F.sum("received"),
         )
         # Whatever was not passed along an edge, by damping or for lack of edges, is shared equally.
-        score = damping * F.col("received") + (1 - damping * measured.total) / count
+        score = damping * F.col("received") + (1 - damping * measured.total) / size.nodes
         scores = received.select("node", "incoming", score.alias("score"))
     return scores
-
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85, small_graph: int = SMALL_GRAPH
-) -> DataFrame:
-    """Each ``node`` with its ``incoming`` weight and its ``score``, given (source, target, weight) edges.
-
-    Weights are positive whole numbers.
-    """
-    scratch = workspace(nodes.sparkSession)
-    # A weightless edge to itself keeps each node in every step, linked or not.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    graph, size = materialize_measured(edges.unionByName(loops), scratch, nodes=F.count_if(F.col("weight") == 0))
-    if not size.nodes:
-        return nodes.select("node", F.lit(0).cast("long").alias("incoming"), F.lit(0.0).alias("score"))
-    if size.row_count <= small_graph:
-        return _rank_small_graph(graph, iterations, damping)
-    return _rank_large_graph(graph, size.nodes, iterations, damping, scratch)

@@ -2,12 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group of up to this many rows is no burden for one task.
-SMALL_GROUP = 200_000
-
 _JOIN_KEY = "_join_key"
 
 
@@ -41,15 +38,10 @@ def lookup_join(
     return rows.withColumn(_JOIN_KEY, derived).join(lookup, on, how).drop(_JOIN_KEY)
 
 
-def with_group_totals(
-    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column], *, small_groups: bool
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Each row with aggregates over its group, a null key being a group too.
 
-    If the caller has checked that no group exceeds :data:`SMALL_GROUP`, a window does it in one shuffle.
-    Otherwise the aggregates are joined back, which never puts a whole group into one task.
+    Unlike a window, joining the aggregates back never puts a whole group into one task.
     """
-    if small_groups:
-        return rows.withColumns({name: value.over(Window.partitionBy(*group)) for name, value in aggregates.items()})
     totals = rows.groupBy(*group).agg(*[value.alias(name) for name, value in aggregates.items()])
     return lookup_join(rows, totals, group, match_nulls=True)

@@ -40,14 +40,12 @@ def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return chosen.selectExpr(*key, *[f"row.{name}" for name in order], "copies")
 
 
-def number_values(values: DataFrame, group: Sequence[str], value: str, *, small_groups: bool = False) -> DataFrame:
+def number_values(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add a ``position`` that counts each group's values, which are distinct, from 0 without gaps.
 
-    Unless the caller has checked that groups are small, values are numbered within hash buckets, each bucket
-    starting where the ones before it end. The order is then arbitrary, but the same for the same values.
+    Values are numbered within hash buckets, each bucket starting where the ones before it end. The order is
+    arbitrary, but the same for the same values.
     """
-    if small_groups:
-        return values.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(value)) - 1)
     bucket = [*group, "_bucket"]
     values = values.withColumn("_bucket", F.pmod(F.xxhash64(value), F.lit(GROUP_BUCKETS)))
     so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_bucket"))

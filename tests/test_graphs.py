@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricetrail.analytics import stores
-from pricetrail.operators import graphs
 from pricetrail.operators.graphs import connected_components, page_rank
 from pricetrail.operators.similarity import similar_sets
 from pricetrail.queries import reports
@@ -84,20 +83,17 @@ def test_store_sale_leadership(spark, tables):
     assert_same_rows(rows_of(reports.store_sale_leadership(spark, tables)), expected)
 
 
-@pytest.mark.parametrize("small_graph", [0, 100])
 @pytest.mark.parametrize("weights", [{("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("d", "c"): 5}, {}])
-def test_page_rank_with_dead_ends_and_unlinked_nodes(spark, weights, small_graph):
+def test_page_rank_with_dead_ends_and_unlinked_nodes(spark, weights):
     nodes = spark.createDataFrame(pa.table({"node": list("abcde")}))
     edges = [(*ends, weight) for ends, weight in weights.items()]
     edges = spark.createDataFrame(edges, "source string, target string, weight long")
-    ranks = page_rank(nodes, edges, 3, small_graph=small_graph)
+    ranks = page_rank(nodes, edges, 3)
     assert ranks.dtypes == [("node", "string"), ("incoming", "bigint"), ("score", "double")]
     assert_same_rows(rows_of(ranks), plain_page_rank(set("abcde"), Counter(weights), 3))
 
 
-@pytest.mark.parametrize("small_group", [0, graphs.SMALL_GROUP])
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch, small_group):
-    monkeypatch.setattr(graphs, "SMALL_GROUP", small_group)
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     rng = random.Random(0)
     links = list(pairwise(rng.sample(range(300), 300))) + [(999, leaf) for leaf in range(300, 600)]
     links += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(200)] + [(5000, 5000)]

@@ -89,10 +89,8 @@ def test_only_a_lookup_within_the_sessions_limit_is_broadcast(spark, cramped):
 
 def test_group_totals_are_the_same_by_window_and_by_join(spark):
     rows = spark.range(20).selectExpr("id", "nullif(id % 3, 0) AS key")
-    by_window, by_join = (
-        rows_of(with_group_totals(rows, ["key"], {"total": F.sum("id")}, small_groups=small)) for small in (True, False)
-    )
-    assert_same_rows(by_join, by_window)
+    by_window = rows.selectExpr("*", "sum(id) OVER (PARTITION BY key)")
+    assert_same_rows(rows_of(with_group_totals(rows, ["key"], {"total": F.sum("id")})), rows_of(by_window))
 
 
 def test_a_long_ranking_is_cut_in_buckets_without_changing_it(spark):
