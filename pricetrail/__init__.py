@@ -1,5 +1,10 @@
 """Daily snapshots of a game price feed, turned into a history, a warehouse and reports on Spark."""
 
 import logging
+import sys
+
+from pyspark import cloudpickle
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())
+# Tasks carry along the code that they need, which spares installing the package on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,6 @@
 """Calling the price service from Spark tasks, with timeouts, bounded retries and an overall rate limit."""
 
 import json
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -10,14 +9,10 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-# This is the only module that runs on executors. Sending it along spares installing the package there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Takes a request row and a timeout in seconds. Returns status and body, or raises OSError.
 Transport = Callable[[Mapping, float], tuple[int, str | None]]
 
