@@ -15,14 +15,14 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the tables are learned. Small steps over many rounds keep the order of the features from mattering."""
+    """How the tables are learned. Small steps over many cycles keep the order of the features from mattering."""
 
     bins: int = 128
-    rounds: int = 60
+    cycles: int = 60
     leaves: int = 3
     pairs: int = 8
     pair_bins: int = 16
-    pair_rounds: int = 40
+    pair_cycles: int = 40
     learning_rate: float = 0.1
     # Added to the curvature of each leaf, which shrinks the leaves with little evidence.
     damping: float = 1.0
@@ -135,8 +135,8 @@ def _pair_tree(histogram: np.ndarray, settings: Boosting) -> np.ndarray:
 def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, settings: Boosting) -> None:
     """Cycle over terms of one kind, updating their tables and ``log_odds`` in place."""
     paired = any(term.table.ndim == 2 for term in terms)
-    grow, rounds = (_pair_tree, settings.pair_rounds) if paired else (_line_tree, settings.rounds)
-    for term, cells in [(term, term.cells(rows)) for term in terms] * rounds:
+    grow, cycles = (_pair_tree, settings.pair_cycles) if paired else (_line_tree, settings.cycles)
+    for term, cells in [(term, term.cells(rows)) for term in terms] * cycles:
         step = settings.learning_rate * grow(_histogram(term, cells, labels, _sigmoid(log_odds)), settings)
         term.table[:] += step
         log_odds += step.take(cells)

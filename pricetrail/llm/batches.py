@@ -41,6 +41,7 @@ def map_texts(text: Column, function: Callable[[list[str]], Sequence], result_ty
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([pa.array(function(part), arrow_type) for part in text_slices(texts)]).combine_chunks()
+        results = [pa.array(function(part), arrow_type) for part in text_slices(texts)]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, spark_type)(utf8(text))

@@ -6,8 +6,10 @@ Each row carries the digest of the payload so far, so that a record's last row d
 
 import gzip
 import hashlib
+import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -42,6 +44,7 @@ _CHUNKS = pa.schema(
     }
 )
 _MEMBERS = pa.schema({"member": pa.binary()})
+_GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 # The characters that a URI may hold unescaped besides letters and digits.
@@ -56,9 +59,10 @@ def _record_id(page: dict, digest: str, date: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, repr((page['id'], page['url'], digest, date))).urn}>"
 
 
-def _record(page: dict, original: dict | None, payload: bytes, date: str) -> bytes:
+def _record(page: dict, original: dict | None, payload: memoryview, date: str) -> Iterator[bytes | memoryview]:
+    """The record in chunks, which point into the Arrow batch instead of copying the payload."""
     digest = b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
-    block = _HTTP_HEADERS.format(len(payload)).encode() + (b"" if original else payload)
+    http, body = _HTTP_HEADERS.format(len(payload)), payload[:0] if original else payload
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, digest, date),
@@ -71,18 +75,21 @@ def _record(page: dict, original: dict | None, payload: bytes, date: str) -> byt
         "WARC-Refers-To-Date": original and date,
         "Page-ID": page["id"],
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
+        "Content-Length": len(http) + len(body),
     }
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"".join([f"WARC/1.1\r\n{header}\r\n".encode(), block, b"\r\n\r\n"])
+    yield f"WARC/1.1\r\n{header}\r\n{http}".encode()
+    yield from (body[start : start + CHUNK_BYTES] for start in range(0, len(body), CHUNK_BYTES))
+    yield b"\r\n\r\n"
 
 
-def _member(record: bytes, level: int) -> bytes:
+def _member(record: Iterable[bytes | memoryview], level: int) -> bytes:
     """The record as a gzip member of its own, less a final zero byte, which the text writer adds as its line end.
 
     That byte is the highest of the member's length. From 16 MiB on it is not zero, and an empty member follows.
     """
-    member = gzip.compress(record, level, mtime=0)
+    compressor = zlib.compressobj(level, wbits=_GZIP_WINDOW_BITS)
+    member = b"".join([*map(compressor.compress, record), compressor.flush()])
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
@@ -114,15 +121,15 @@ def write_warc(
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        records = (_record(*(value.as_py() for value in row), date) for row in rows)
+        records = (_record(own.as_py(), first.as_py(), memoryview(html.as_buffer()), date) for own, first, html in rows)
         return bounded_batches(((_member(each, compression_level),) for each in records), _MEMBERS, lambda r: len(r[0]))
 
     original = F.when(F.col("first") != F.col("page"), F.col("first")).alias("original")
     records = pages.select("page", original, "payload").mapInArrow(members, from_arrow_schema(_MEMBERS))
     records.select(F.col("member").cast("string")).write.text(folder.uri, compression="none", lineSep="\0")
-    for name in folder.names():
-        if name.endswith(".txt"):
-            (folder / name).rename(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    stems = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda stem: (folder / f"{stem}.txt").rename(folder / f"{stem}.warc.gz"), stems))
 
 
 def read_warc(folder: Location, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

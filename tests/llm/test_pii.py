@@ -90,7 +90,8 @@ def test_lookalikes_are_left_alone():
 
 def test_text_made_of_anchors_takes_linear_time():
     started = time.process_time()
-    pii_spans([unit * 50_000 for unit in ("a@", "@a", "1", "1.", "1 ", "+1", "a:", " St", "a%40", "x://", "fax ", "a.")])
+    units = ["a@", "@a", "1", "1.", "1 ", "+1", "a:", " St", "a%40", "x://", "fax ", "a."]
+    pii_spans([unit * 50_000 for unit in units])
     assert time.process_time() - started < 10
 
 
