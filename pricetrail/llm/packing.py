@@ -28,7 +28,7 @@ from pricetrail.sources.workspace import materialize_measured
 TOKENS_PER_MERGE = 1 << 24
 
 _ID_BYTES = 4
-_ENCODED_BYTES = 1 << 21
+_ENCODED_BYTES = 3 << 20
 _TOKENS_PER_BATCH = 1 << 19
 
 
@@ -96,9 +96,9 @@ def best_fit(pieces: Iterable[Piece], policy: PackingPolicy) -> Iterator[Window]
     yield from (window._replace(leftover=window.room > policy.max_padding) for window in windows)
 
 
-def _document_pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, length: int) -> Iterator[Piece]:
+def _pieces(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, length: int) -> Iterator[Piece]:
     """Each document's ids with the end marker, cut only where they exceed a whole sequence."""
-    encoder, end = TextEncoder(tokenizer), end_id.to_bytes(_ID_BYTES, "little")
+    end = end_id.to_bytes(_ID_BYTES, "little")
     for batch in batches:
         encoded = (ids.values for texts in text_slices(batch["text"], _ENCODED_BYTES) for ids in encoder.encode(texts))
         for doc_id, ids in zip(batch["id"].to_pylist(), encoded, strict=True):
@@ -142,14 +142,19 @@ def pack_documents(
     The packing depends on the order in which rows arrive, so it is stored before anything builds on it. A lost
     executor can then never mix sequences of two attempts.
     """
-    policy, tokenizer = policy or PackingPolicy(), Path(tokenizer_file).read_text(encoding="utf-8")
+    policy, context = policy or PackingPolicy(), documents.sparkSession.sparkContext
+    vocabulary = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     texts = documents.select(documents[id_column].alias("id"), utf8(documents[text_column]).alias("text"))
     types = {"id": to_arrow_type(texts.schema["id"].dataType), "token_ids": pa.binary(), "leftover": pa.bool_()}
     names = [*Piece._fields, "length", "sequence_id", "offset", "leftover"]
     schema = pa.schema([(name, types.get(name, pa.int64())) for name in names])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _document_pieces(batches, tokenizer, end_id, policy.sequence_length)
+        # A Python worker keeps its copy of a broadcast from task to task, and so the words that it has encoded.
+        held = vocabulary.value
+        if "encoder" not in held:
+            held["encoder"] = TextEncoder(held["definition"])
+        pieces = _pieces(batches, held["encoder"], end_id, policy.sequence_length)
         return _piece_rows(best_fit(pieces, policy), 0, schema)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

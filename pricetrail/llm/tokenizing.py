@@ -5,17 +5,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# How many words a task remembers. The first ones that it meets are mostly the frequent ones.
-REMEMBERED_WORDS = 1_000_000
+# How much an encoder remembers. The first words that it meets are mostly the frequent ones.
+REMEMBERED_BYTES = 48 << 20
 
-_IDS = pa.large_list(pa.uint32())
-_WORDS_PER_CALL = 500
+_IDS = pa.list_(pa.uint32())
+_WORDS_PER_CALL = 1000
 _MARKER = "\x01"
 _PROBE = " The cat's  2nd toy,\nwasn't\tit? (Ça va.) \r\n\nYes "
 
 
 class TextEncoder:
-    """Encodes texts without special tokens around them. It holds a cache, so make one per task.
+    """Encodes texts without special tokens around them. It gets faster the longer it is used.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. For such a one, each distinct
     word is encoded once and texts are put together by Arrow, which is several times faster and gives the same ids.
@@ -27,7 +27,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = self._whole([_PROBE]).flatten() == self._whole(_PROBE.split()).flatten()
         self._marker_ids = self._whole([_MARKER]).flatten().to_pylist()
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _IDS)
 
     def _whole(self, texts: list[str]) -> pa.Array:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
@@ -40,18 +40,28 @@ class TextEncoder:
         if len(self._marker_ids) != 1 or markers.sum() != len(words):
             return self._whole(words)
         ends = np.flatnonzero(markers) - np.arange(len(words))
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~markers])
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~markers])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct words. New words are encoded, and remembered while there is room."""
+        # Hashing the few words at hand and probing with the many known ones keeps the hash table small.
+        places = pc.index_in(self._words, words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new = words.filter(is_new)
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        encoded = [self._separately(spelled[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        ids = pa.chunked_array([*self._ids.filter(places.is_valid()).chunks, *encoded], _IDS)
+        if encoded and self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, pa.concat_arrays(encoded)])
+        return ids.combine_chunks().take(np.argsort(np.append(known, np.flatnonzero(is_new))))
 
     def encode(self, texts: list[str]) -> pa.Array:
         """A list of unsigned 32-bit ids per text."""
         if not self._by_word:
             return self._whole(texts)
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        known = min(len(self._words), REMEMBERED_WORDS)
-        # Values are numbered in order of appearance, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words[:known], split.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids[:known], *(self._separately(words.to_pylist()) for words in new)])
-        by_word = self._ids.take(numbered.indices[known:])
-        return pa.LargeListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        by_word = self._look_up(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)

@@ -69,8 +69,8 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_one_makes_way():
     assert emitted == [("bc", False), ("de", False), ("a", True)]
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 20)
+def test_words_have_the_same_ids_whether_remembered_or_not(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 5000)
     encoder = tokenizing.TextEncoder(Tokenizer.from_file(queries.tokenizer_file()).to_str())
     for seed in range(4):
         texts = [prose(seed, 200), "", "it's ΟΔΟΣ \u0301a\x1cb\x85c 12 a\x01"]
