@@ -1,4 +1,4 @@
-"""Running Python over a text column in slices of bounded size, whatever the size of Spark's Arrow batches."""
+"""Running Python over a text column in slices of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,16 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 2.5 MB at a time, unless the session sets a limit of its own. No result depends on it.
+
+    A task holds several copies of a batch outside the heap, which at Spark's 64 MB is more than the work itself needs.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "2560k")
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -37,6 +47,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]
 
 def map_texts(text: Column, function: Callable[[list[str]], Sequence], result_type: str) -> Column:
     """A column of ``result_type`` from a function that returns one value per text. Null is passed as empty text."""
+    limit_arrow_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from pricetrail.llm.batches import limit_arrow_batches
 from pricetrail.llm.role_repair import FINAL, ROLES, START, STATES, RepairCosts, cheapest_paths, ending
 from pricetrail.operators.joins import lookup_join
 from pricetrail.sources.workspace import materialize
@@ -167,6 +168,7 @@ def format_chats(
     """
     if part_turns < 1:
         raise ValueError("a part needs at least one turn")
+    limit_arrow_batches(turns.sparkSession)
     costs, template, turns = costs or RepairCosts(), template or ChatTemplate(), _clean_turns(turns)
     # Once stored, their size is known, so Spark splits the turns without a shuffle if they are few enough to broadcast.
     long = materialize(turns.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.llm.batches import map_texts, text_slices, utf8
+from pricetrail.llm.batches import limit_arrow_batches, map_texts, text_slices, utf8
 from pricetrail.llm.characters import Block, blocks
 from pricetrail.sources.workspace import materialize, temporary_workspace
 
@@ -132,6 +132,7 @@ def train_language_filters(
 
     Rows with a null language or without letters teach nothing. A repeated row counts again.
     """
+    limit_arrow_batches(documents.sparkSession)
     language, text = documents[language_column].cast("string"), utf8(documents[text_column])
     texts = documents.where(language.isNotNull()).select(language.alias("lang"), text.alias("text"))
     tallies = texts.mapInArrow(_count_ngrams, "lang string, ngram int, count long")

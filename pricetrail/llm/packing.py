@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from pricetrail.llm.batches import text_slices, utf8
+from pricetrail.llm.batches import limit_arrow_batches, text_slices, utf8
 from pricetrail.llm.tokenizing import TextEncoder
 from pricetrail.sources.workspace import materialize_measured
 
@@ -142,6 +142,7 @@ def pack_documents(
     The packing depends on the order in which rows arrive, so it is stored before anything builds on it. A lost
     executor can then never mix sequences of two attempts.
     """
+    limit_arrow_batches(documents.sparkSession)
     policy, context = policy or PackingPolicy(), documents.sparkSession.sparkContext
     vocabulary = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     texts = documents.select(documents[id_column].alias("id"), utf8(documents[text_column]).alias("text"))
@@ -155,7 +156,8 @@ def pack_documents(
         if "encoder" not in held:
             held["encoder"] = TextEncoder(held["definition"])
         pieces = _pieces(batches, held["encoder"], end_id, policy.sequence_length)
-        return _piece_rows(best_fit(pieces, policy), 0, schema)
+        yield from _piece_rows(best_fit(pieces, policy), 0, schema)
+        pa.default_memory_pool().release_unused()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (Piece(**row) for batch in batches for row in batch.select(Piece._fields).to_pylist())

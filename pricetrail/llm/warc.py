@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricetrail.llm.batches import utf8
+from pricetrail.llm.batches import limit_arrow_batches, utf8
 from pricetrail.llm.warc_format import read_chunks
 from pricetrail.operators.joins import lookup_join
 from pricetrail.sources.file_streams import bounded_batches, list_files, open_file, spread_files
@@ -110,6 +110,7 @@ def write_warc(
 
     The files go through Spark's own writer, so any Hadoop file system works and failed attempts leave nothing behind.
     """
+    limit_arrow_batches(pages.sparkSession)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     page = F.struct(F.col("page_id").isNull().alias("nameless"), F.col("page_id").cast("long").alias("id"), "url")
     pages = pages.select(page.alias("page"), utf8(F.col("html")).alias("payload"))
