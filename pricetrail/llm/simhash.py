@@ -152,4 +152,6 @@ def drop_near_duplicates(
     keyed = documents.select(key.alias("key"), text.alias("text"), F.struct("*").alias("row"))
     groups = simhash_groups(keyed, shingle_words, max_distance, id_column="key")
     firsts = groups.where("key = component_id").select("key").distinct()
-    return keyed.select("key", "row").dropDuplicates(["key"]).join(firsts, "key").select("row.*")
+    # Stored keys come back nullable. With that very type on both sides, the join reuses the shuffle before it.
+    rows = keyed.select(F.col("key").cast(firsts.schema["key"].dataType), "row").dropDuplicates(["key"])
+    return rows.join(firsts, "key").select("row.*")
