@@ -44,9 +44,14 @@ def days_frame(spark: SparkSession, days: Collection[date]) -> DataFrame:
     return spark.sql(f"SELECT explode(CAST(array({_date_literals(days)}) AS array<date>)) AS {DAY}")
 
 
+def is_one_of(days: Collection[date]) -> Column:
+    """Whether the row lies on one of the days. As a filter, this reaches the scan."""
+    return F.expr(f"{DAY} IN ({_date_literals(days)})" if days else "false")
+
+
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows of the given days, by a filter that reaches the scan."""
-    return rows.where(f"{DAY} IN ({_date_literals(days)})" if days else "false")
+    """The rows of the given days."""
+    return rows.where(is_one_of(days))
 
 
 def except_days(rows: DataFrame, days: Collection[date]) -> DataFrame:

@@ -6,8 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from pricetrail.operators.days import on_days_of
-from pricetrail.operators.keys import has_key, unseen_rows
+from pricetrail.operators.days import except_days
 from pricetrail.plans.ingest import ingest_snapshots
 from pricetrail.plans.load import LoadReport, load_warehouse
 from pricetrail.plans.refresh import RefreshReport, refresh_history
@@ -17,6 +16,8 @@ from pricetrail.sources.service import PriceService
 from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
 
+_LOADED_WRITES = "loaded_writes"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -37,21 +38,24 @@ def load_history(
 ) -> LoadReport:
     """Load the history's unseen keys, from all its finished days unless ``days`` narrows the search.
 
-    Only the two key columns of those days are compared. Whole rows are read just for days that lack a key.
+    The keys of all those days are checked. Whole rows are read only for days with a new or a faulty key.
     """
     finished = [day for day in history.finished_days() if days is None or day in days]
-    rows = history.read(finished)
-    unseen = unseen_rows(rows.where(has_key()), warehouse.read(finished))
+    rows = except_days(history.read(), history.unfinished_days()) if days is None else history.read(finished)
     # How a day is split into part files is arbitrary, so the history counts as one file.
-    incomplete = on_days_of(rows, unseen).withColumn("file_path", F.lit(history.location.uri))
-    return load_warehouse(incomplete, warehouse, audit, strict=strict)
+    rows = rows.withColumn("file_path", F.lit(history.location.uri))
+    return load_warehouse(rows, warehouse, audit, days=finished, strict=strict)
+
+
+def _new_writes(history: History, audit: Location) -> set[str]:
+    return set(history.notes.finished_writes()).difference((audit / _LOADED_WRITES).names())
 
 
 def load_new_writes(history: History, warehouse: Warehouse, audit: Location) -> LoadReport:
     """:func:`load_history` for just the days written since it last succeeded, and for all days the first time."""
-    loaded = audit / "loaded_writes"
-    new_writes = set(history.finished_writes()).difference(loaded.names())
-    report = load_history(history, warehouse, audit, history.days_written_by(new_writes) if loaded.exists() else None)
+    loaded, new_writes = audit / _LOADED_WRITES, _new_writes(history, audit)
+    days = history.notes.days_written_by(new_writes) if loaded.exists() else None
+    report = load_history(history, warehouse, audit, days)
     for name in new_writes:
         (loaded / name).write_text("")
     return report

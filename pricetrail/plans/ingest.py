@@ -25,14 +25,17 @@ def ingest_snapshots(service: PriceService, lake: Lake, days: Collection[date],
     """Land each day's best deals, the games that they mention and all stores. Returns the records per feed.
 
     The game ids are read from the landed deals, so both feeds describe the same answer of the service.
-    Stores come last: a day that has them is complete.
+    Until all three feeds are in place the lake refuses the days, which may then mix two landings.
     """
     if pages < 1:
         raise ValueError("at least one page of deals is needed")
-    landed = {"deals": lake.land("deals", service.deals(days, pages), days)}
-    game_ids = mentioned_games(lake.read_feed("deals", days)).where(service.can_look_up(F.col("game_id")))
-    landed["games"] = lake.land("games", service.games(days, batch_game_ids(game_ids)), days)
-    landed["stores"] = lake.land("stores", service.stores(days), days)
+    # A live service is asked here. If it is down, an earlier landing has not been touched and stays usable.
+    deals = service.deals(days, pages)
+    with lake.notes.writing(days):
+        landed = {"deals": lake.land("deals", deals, days)}
+        game_ids = mentioned_games(lake.read_feed("deals", days)).where(service.can_look_up(F.col("game_id")))
+        landed["games"] = lake.land("games", service.games(days, batch_game_ids(game_ids)), days)
+        landed["stores"] = lake.land("stores", service.stores(days), days)
     log.info("landed: %s", landed)
     return landed
 

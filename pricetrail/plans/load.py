@@ -1,6 +1,7 @@
 """Loading typed master rows into the warehouse, which has one row per deal and day."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import KeyViolationError
 from pricetrail.operators import keys
-from pricetrail.operators.days import as_days, day_numbers, distinct_days, on_days
+from pricetrail.operators.days import as_days, day_numbers, distinct_days, is_one_of, on_days
 from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.schemas import COLUMNS, DAY, KEY, TEXT, WAREHOUSE, leading, record
 from pricetrail.sources.batch_table import BatchTable
@@ -61,6 +62,8 @@ class _LoadPlan(NamedTuple):
     new_count: int
     new_days: list[date]
     violating: DataFrame
+    violating_count: int
+    violating_days: list[date]
     repeated: DataFrame
     repeated_and_new: DataFrame
     repeated_or_stored: DataFrame
@@ -69,6 +72,7 @@ class _LoadPlan(NamedTuple):
 def _plan_load(rows: DataFrame, stored: DataFrame, scratch: Location | None) -> _LoadPlan:
     """Decide every key's fate from the key columns alone. If exceptions are few, whole rows need no join shuffle."""
     repeated, new = F.col("copies") > 1, keys.has_key() & ~F.col("stored")
+    violating = repeated | ~keys.has_key()
     lookups = {"repeated": repeated, "repeated_and_new": repeated & new, "repeated_or_stored": repeated | ~new}
     key_bytes = F.octet_length("deal_id") + _ROW_OVERHEAD_BYTES
     existing = Observation()
@@ -77,6 +81,8 @@ def _plan_load(rows: DataFrame, stored: DataFrame, scratch: Location | None) ->
         scratch,
         new_count=F.count_if(new),
         new_days=day_numbers(new),
+        violating_count=F.count_if(violating),
+        violating_days=day_numbers(violating),
         **{name: F.sum(F.when(member, key_bytes)) for name, member in lookups.items()},
     )
     return _LoadPlan(
@@ -84,7 +90,9 @@ def _plan_load(rows: DataFrame, stored: DataFrame, scratch: Location | None) ->
         new=census.where(new),
         new_count=measured.new_count,
         new_days=as_days(measured.new_days),
-        violating=census.where(repeated | ~keys.has_key()),
+        violating=census.where(violating),
+        violating_count=measured.violating_count,
+        violating_days=as_days(measured.violating_days),
         **{name: broadcast_if_small(census.where(lookups[name]).select(KEY), measured[name]) for name in lookups},
     )
 
@@ -99,6 +107,7 @@ def load_warehouse(
     warehouse: Warehouse,
     audit: Location,
     *,
+    days: Collection[date] | None = None,
     strict: bool = False,
     batch_id: int | None = None,
     scratch: Location | None = None,
@@ -108,10 +117,10 @@ def load_warehouse(
     The first file by path wins a key, and within it the least row. As that choice is deterministic and the
     stored keys are read afresh, running the load again both adds nothing twice and completes a load that
     stopped halfway. Rows with null or repeated keys go to :func:`key_violations`, except that a ``strict``
-    load refuses them before it writes anything.
+    load refuses them before it writes anything. A caller that knows the rows' ``days`` spares a scan.
     """
     rows = keys.conform_to_warehouse(master)
-    stored = warehouse.read(distinct_days(rows))
+    stored = warehouse.read(distinct_days(rows) if days is None else days)
     plan = _plan_load(rows, stored, scratch)
     if strict and (bad := plan.violating.first()):
         raise KeyViolationError(f"{bad.copies} rows have the key ({bad.deal_id!r}, {bad[DAY]}), see {bad.file_path}")
@@ -119,7 +128,8 @@ def load_warehouse(
     warehouse.create()
     violations = key_violations(audit)
     batch_id = violations.next_batch_id() if batch_id is None else batch_id
-    rows_set_aside = violations.append(keys.violating_rows(rows, plan.repeated), batch_id)
+    faulty = keys.violating_rows(rows.where(F.col(DAY).isNull() | is_one_of(plan.violating_days)), plan.repeated)
+    rows_set_aside = violations.append(faulty, batch_id) if plan.violating_count else 0
     rows_per_file = plan.new.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
     report = LoadReport(plan.stored_count, plan.new_count, rows_set_aside, rows_per_file)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import StorageError
 from pricetrail.functions.conversions import to_date
-from pricetrail.operators.days import except_days, high_water_mark
+from pricetrail.operators.days import distinct_days, except_days, high_water_mark
 from pricetrail.operators.facts import price_fact
 from pricetrail.operators.master import append_rows, stringify, type_master
 from pricetrail.schemas import DAY
@@ -30,7 +30,8 @@ def extend_master(master: DataFrame, source: FeedSource) -> DataFrame:
 
 def import_master(master: DataFrame, history: History) -> int:
     """Make the master's rows, typed, the history of their days. Returns their number."""
-    return history.replace_days(type_master(master, keep=()))
+    rows = type_master(master, keep=())
+    return history.write_days(rows, distinct_days(rows))
 
 
 def export_history(history: History, target: Location, *, single_file: bool = False) -> None:

@@ -7,39 +7,25 @@ from pyspark.sql import DataFrame
 
 from pricetrail.operators.days import NO_MARK
 from pricetrail.schemas import HISTORY
-from pricetrail.sources.day_table import DayTable, parse_day
-from pricetrail.sources.storage import Location, unique_name
-
-
-def _noted_days(folder: Location, notes: Collection[str]) -> set[date]:
-    lines = (line for name in notes for line in (folder / name).read_text().split())
-    return {day for day in map(parse_day, lines) if day}
+from pricetrail.sources.day_table import DayTable
+from pricetrail.sources.storage import Location
+from pricetrail.sources.write_notes import WriteNotes
 
 
 class History(DayTable):
     """The 17-column history, partitioned by day.
 
     Spark commits a write partition by partition, so a crash can leave a later day in place and an earlier
-    one missing or half there. Each write therefore names its days in ``_writes/open`` beforehand and moves
-    that note to ``_writes/done`` afterwards. Days in an open note do not count as stored.
+    one missing or half there. Days whose write never ended therefore do not count as stored.
     """
 
     def __init__(self, location: Location):
         super().__init__(location, HISTORY)
-        self._open = location / "_writes" / "open"
-        self._done = location / "_writes" / "done"
+        self.notes = WriteNotes(location / "_writes")
 
     def unfinished_days(self) -> set[date]:
-        """The days of writes that began and never ended."""
-        return _noted_days(self._open, self._open.names())
-
-    def finished_writes(self) -> list[str]:
-        """The names of the writes that got to their end. A consumer that remembers them can tell what is new."""
-        return self._done.names()
-
-    def days_written_by(self, writes: Collection[str]) -> set[date]:
-        """The days of the named finished writes."""
-        return _noted_days(self._done, writes)
+        """The days that have to be written again."""
+        return self.notes.unfinished_days()
 
     def finished_days(self) -> list[date]:
         """The days that are stored whole, in order."""
@@ -51,9 +37,5 @@ class History(DayTable):
 
     def write_days(self, rows: DataFrame, days: Collection[date]) -> int:
         """Store the rows as the content of ``days``, noting start and end. Returns the number of rows."""
-        (self._open / unique_name()).write_text("".join(f"{day}\n" for day in sorted(days)))
-        written = self.replace_days(rows)
-        for name in self._open.names():
-            if _noted_days(self._open, [name]).issubset(days):
-                (self._open / name).rename(self._done / name)
-        return written
+        with self.notes.writing(days):
+            return self.replace_days(rows)

@@ -13,6 +13,7 @@ from pricetrail.operators.facts import Feeds
 from pricetrail.schemas import DATE, DAY, ENTITIES, FEED_COLUMNS, FEED_JSON, TEXT, record
 from pricetrail.sources.day_table import read_days, stored_days, write_partitions
 from pricetrail.sources.storage import Location
+from pricetrail.sources.write_notes import WriteNotes
 
 
 class Lake:
@@ -20,6 +21,7 @@ class Lake:
 
     def __init__(self, location: Location):
         self.location = location
+        self.notes = WriteNotes(location / "_landings")
 
     def land(self, entity: str, records: DataFrame, days: Collection[date]) -> int:
         """Make the (snapshot_date, record) rows the feed's content on ``days``. Returns their number.
@@ -54,6 +56,8 @@ class Lake:
         return checked.select(*[F.col(name).cast(to.dataType).alias(to.name) for name, to in columns], DAY)
 
     def read(self, days: Collection[date]) -> Feeds:
+        if halfway := sorted(self.notes.unfinished_days().intersection(days)):
+            raise BrokenSnapshotError(f"the landing of {', '.join(map(str, halfway))} stopped halfway; ingest it again")
         for entity in ENTITIES:
             if missing := sorted(set(days).difference(stored_days(self.location / entity))):
                 raise BrokenSnapshotError(f"no {entity} were landed for {', '.join(map(str, missing))}")

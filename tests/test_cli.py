@@ -7,13 +7,18 @@ from pathlib import Path
 import pytest
 
 from pricetrail.cli import main
+from pricetrail.errors import ServiceError
 from pricetrail.plans.dashboard import EXTRACTS, read_extract
+from pricetrail.plans.ingest import ingest_snapshots
 from pricetrail.schemas import DAY
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.master_csv import write_master
+from pricetrail.sources.rest import HttpTransport
+from pricetrail.sources.service import RestService
 from pricetrail.sources.warehouse import FolderWarehouse
 from tests.example import HISTORY_ROWS, write_service, write_snapshot
-from tests.support import assert_same_rows, data_files, day, rows_of
+from tests.support import assert_same_rows, data_files, day, rows_of, table
 
 ALL_STORES = "lake history warehouse audit"
 
@@ -58,6 +63,43 @@ def test_a_run_loads_what_an_earlier_one_left_but_skips_days_that_are_done(price
     assert pricetrail("load", "history warehouse audit")["rows_loaded"] == 2
 
 
+def test_a_day_whose_second_landing_failed_is_refused_until_it_lands_again(pricetrail, tmp_path, folder):
+    first, second = (f"--service-url={write_service(tmp_path, day(number))}" for number in (1, 2))
+    both_days = [f"--date={day(1)}", f"--date={day(2)}"]
+    pricetrail("ingest", "lake", first, *both_days)
+
+    class ServiceWithoutGames(RestService):
+        def games(self, days, batches):
+            raise ServiceError("no answer")
+
+    failing = ServiceWithoutGames(folder.spark, HttpTransport(second.partition("=")[2]))
+    with pytest.raises(ServiceError):
+        ingest_snapshots(failing, Lake(folder / "lake"), [day(1), day(2)])
+    assert "2024-01-01, 2024-01-02 stopped halfway" in pricetrail("refresh", "lake history", status=1)
+    pricetrail("ingest", "lake", first, both_days[0])
+    assert "of 2024-01-02 stopped halfway" in pricetrail("refresh", "lake history", status=1)
+    pricetrail("ingest", "lake", second, both_days[1])
+    pricetrail("refresh", "lake history")
+    assert_same_rows(rows_of(History(folder / "history").read()), HISTORY_ROWS)
+
+
+@pytest.mark.parametrize("keyless", [{DAY: "2024-01-01"}, {"deal_id": "b", DAY: "never"}])
+def test_a_null_key_is_noticed_on_a_day_without_new_keys(pricetrail, spark, folder, keyless):
+    write_master(table(spark, "master_rows", [keyless, {"deal_id": "a", DAY: "2024-01-02"}]), folder / "master")
+    pricetrail("import", "master history")
+    assert "have the key" in pricetrail("load", "history warehouse audit", "--strict", status=1)
+    assert pricetrail("load", "history warehouse audit") == {"existing_keys": 0, "rows_loaded": 1, "rows_set_aside": 1}
+
+
+def test_a_run_loads_days_that_were_imported_since_the_last_one(pricetrail, spark, tmp_path, folder):
+    run = ["run", ALL_STORES, f"--service-url={write_service(tmp_path, day(2))}", f"--date={day(2)}"]
+    pricetrail(*run)
+    write_master(table(spark, "master_rows", [{"deal_id": "old", DAY: "2023-06-01"}]), folder / "master")
+    pricetrail("import", "master history")
+    pricetrail(*run)
+    assert sorted(rows_of(FolderWarehouse(folder / "warehouse").read(), "deal_id")) == [("d1",), ("old",)]
+
+
 def test_a_failed_stage_stops_the_run_with_an_error_status(pricetrail, tmp_path):
     (tmp_path / "history").write_text("not a table")
     service = f"--service-url={write_service(tmp_path, day(1))}"

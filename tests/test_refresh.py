@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pricetrail.errors import BrokenSnapshotError, ColumnMismatchError, StorageError
 from pricetrail.operators.master import append_rows
 from pricetrail.plans.collectors import bad_file_log, collector_history, refresh_collectors
+from pricetrail.plans.publish import import_master
 from pricetrail.plans.refresh import backfill_history, rebuild_days, refresh_history
 from pricetrail.schemas import DAY
 from pricetrail.sources.files import SnapshotFolders, read_collector_folders
 from pricetrail.sources.history import History
 from pricetrail.sources.storage import Location
 from tests.example import HISTORY_ROWS, write_snapshot
-from tests.support import assert_same_rows, data_files, day, rows_of
+from tests.support import assert_same_rows, data_files, day, rows_of, table
 
 
 @pytest.fixture
@@ -107,6 +108,20 @@ def test_a_refresh_that_died_while_committing_is_finished(raw, source, history,
     assert refresh_history(source, history).days == []
 
 
+def test_an_import_that_died_leaves_its_days_unfinished(spark, history):
+    class DyingHistory(History):
+        def replace_days(self, rows):
+            super().replace_days(rows.where("deal_id = 'd2'"))
+            raise KeyboardInterrupt
+
+    master = table(spark, "master_rows", [{"deal_id": f"d{number}", DAY: str(day(number))} for number in (1, 2)])
+    with pytest.raises(KeyboardInterrupt):
+        import_master(master, DyingHistory(history.location))
+    assert history.unfinished_days() == {day(1), day(2)}
+    import_master(master, history)
+    assert history.finished_days() == [day(1), day(2)]
+
+
 def test_rebuild_replaces_only_the_relanded_day(raw, source, history):
     write_snapshot(raw, day(1))
     write_snapshot(raw, day(2))
