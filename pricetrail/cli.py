@@ -11,16 +11,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from pricetrail.errors import PriceTrailError, StorageError
+from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
 from pricetrail.operators.master import type_master
 from pricetrail.plans import archive, collectors, daily_run, dashboard, ingest, load, publish, refresh
 from pricetrail.queries.catalog import all_queries
 from pricetrail.session import build_session
+from pricetrail.sources.csv_files import read_csv_files
 from pricetrail.sources.feeds import FeedSource
-from pricetrail.sources.files import SnapshotFolders, read_collector_folders, read_files
+from pricetrail.sources.files import SnapshotFolders, read_collector_folders
 from pricetrail.sources.history import History
 from pricetrail.sources.jdbc import JdbcWarehouse
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.master_csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, read_master
+from pricetrail.sources.master_csv import read_master
 from pricetrail.sources.rest import FetchPolicy, HttpTransport
 from pricetrail.sources.service import ListingService, PriceService, RestService
 from pricetrail.sources.storage import Location, latest_edition
@@ -53,11 +55,12 @@ _OPTIONS = {
     "--collectors": {"help": "raw feeds of many collectors, kept as <feed_id>/<day>/<entity>.json"},
     "--history": {"help": "the typed history"},
     "--master": {"help": "a master CSV file or folder"},
-    "--backslash-escapes": {"action": "store_true", "help": "the master escapes quotes with a backslash"},
+    "--backslash-escapes": {"action": "store_true", "help": "quotes are escaped with a backslash, not doubled"},
     "--single-file": {"action": "store_true", "help": "publish one plain file and not a folder of parts"},
     "--archive": {"help": "a folder of master CSV files, some of which may be damaged"},
     "--warehouse": {"help": "a table folder, or a JDBC URL with PRICETRAIL_DB_USER and PRICETRAIL_DB_PASSWORD set"},
     "--table": {"default": "game_prices", "help": "the table in a JDBC warehouse (default: game_prices)"},
+    "--key-splits": {"nargs": "+", "default": (), "help": "ascending deal ids at which JDBC reads split each day"},
     "--audit": {"help": "where jobs put what they set aside"},
     "--strict": {"action": "store_true", "help": "fail on a null or repeated key, before any write"},
     "--tables": {"help": "folder of Parquet tables"},
@@ -89,7 +92,7 @@ def _history(spark: SparkSession, args: Namespace) -> History:
     return History(Location(spark, args.history))
 
 
-def _dialect(args: Namespace) -> dict[str, str]:
+def _dialect(args: Namespace) -> Dialect:
     return BACKSLASH_ESCAPES if args.backslash_escapes else DOUBLED_QUOTES
 
 
@@ -98,13 +101,17 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
         return FolderWarehouse(Location(spark, args.warehouse))
     variables = {"user": "PRICETRAIL_DB_USER", "password": "PRICETRAIL_DB_PASSWORD"}
     login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-    return JdbcWarehouse(spark, args.warehouse, args.table, login)
+    return JdbcWarehouse(spark, args.warehouse, args.table, login, key_splits=args.key_splits)
 
 
 def _run(spark: SparkSession, args: Namespace) -> dict:
-    """Ingest, refresh and load, for today (UTC) unless dates are given."""
-    stores = _lake(spark, args), _history(spark, args), _warehouse(spark, args), Location(spark, args.audit)
-    report = daily_run.run_daily(_service(spark, args), *stores, _days(args), args.pages)
+    """Ingest, refresh the history or the master or both, and load; for today (UTC) unless dates are given."""
+    inputs, master = (_service(spark, args), _lake(spark, args)), args.master and Location(spark, args.master)
+    rest = _warehouse(spark, args), Location(spark, args.audit), _days(args), args.pages
+    if args.history:
+        report = daily_run.run_daily(*inputs, _history(spark, args), *rest, master, single_file=args.single_file)
+    else:
+        report = daily_run.run_through_master(*inputs, master, *rest)
     return {"ingest": report.ingest, "refresh": report.refresh.counts(), "load": report.load.counts()}
 
 
@@ -114,8 +121,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> dict:
-    """Add the landed days after the high-water mark to the history."""
-    return refresh.refresh_history(_feeds(spark, args), _history(spark, args)).counts()
+    """Add the landed days after the high-water mark to the history, or the master, or both."""
+    if not args.history:
+        return publish.refresh_master(_feeds(spark, args), Location(spark, args.master)).counts()
+    report = refresh.refresh_history(_feeds(spark, args), _history(spark, args))
+    return report.counts() | (_publish(spark, args) if args.master else {})
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
@@ -137,15 +147,17 @@ def _refresh_collectors(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _load(spark: SparkSession, args: Namespace) -> dict:
-    """Insert the history's unseen keys into the warehouse, looking at all days unless dates are given."""
-    history, warehouse, audit = _history(spark, args), _warehouse(spark, args), Location(spark, args.audit)
-    return daily_run.load_history(history, warehouse, audit, args.days, strict=args.strict).counts()
+    """Insert the unseen keys of a published master, or of the history on all days or the given ones."""
+    target = _warehouse(spark, args), Location(spark, args.audit)
+    if args.master:
+        return archive.load_master(Location(spark, args.master), *target, _dialect(args), strict=args.strict).counts()
+    return daily_run.load_history(_history(spark, args), *target, args.days, strict=args.strict).counts()
 
 
 def _load_archive(spark: SparkSession, args: Namespace) -> dict:
     """Insert the unseen keys of a folder of master CSV files into the warehouse."""
-    files, audit = read_files(Location(spark, args.archive), pattern="*.csv"), Location(spark, args.audit)
-    return archive.load_archive(files, _warehouse(spark, args), audit, strict=args.strict).counts()
+    records, audit = read_csv_files(Location(spark, args.archive), _dialect(args)), Location(spark, args.audit)
+    return archive.load_archive(records, _warehouse(spark, args), audit, strict=args.strict).counts()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> dict:
@@ -206,18 +218,19 @@ def build_parser() -> ArgumentParser:
         return command
 
     service, fetching = "--service-url|--listings", "--date --pages --requests-per-second"
-    add("run", _run, f"{service} --lake --history --warehouse --audit", f"{fetching} --table")
+    keeping, database = "--history --master --single-file", "--table --key-splits"
+    add("run", _run, f"{service} --lake --warehouse --audit", f"{keeping} {fetching} {database}")
     add("ingest", _ingest, f"{service} --lake", fetching)
-    add("refresh", _refresh, "--lake|--snapshot-folders --history")
+    add("refresh", _refresh, "--lake|--snapshot-folders", keeping)
     add("backfill", _backfill, "--lake|--snapshot-folders --history")
     add("rebuild", _rebuild, "--lake|--snapshot-folders --history --date")
     add("refresh-collectors", _refresh_collectors, "--collectors --history --audit")
-    add("load", _load, "--history --warehouse --audit", "--date --table --strict")
-    add("load-archive", _load_archive, "--archive --warehouse --audit", "--table --strict")
-    add("merge", _merge, "--master --warehouse", "--table --backslash-escapes")
+    add("load", _load, "--history|--master --warehouse --audit", f"--date {database} --strict --backslash-escapes")
+    add("load-archive", _load_archive, "--archive --warehouse --audit", f"{database} --strict --backslash-escapes")
+    add("merge", _merge, "--master --warehouse", f"{database} --backslash-escapes")
     add("import", _import, "--master --history", "--backslash-escapes")
     add("publish", _publish, "--history --master", "--single-file")
-    add("dashboard", _dashboard, "--warehouse --output", "--date --table")
+    add("dashboard", _dashboard, "--warehouse --output", f"--date {database}")
     add("follow", _follow, "--tables --output").add_argument("name", choices=FOLLOWERS)
     names = sorted(all_queries())
     query = add("query", _query, "--tables", "--output")
@@ -236,7 +249,12 @@ def _require_input(spark: SparkSession, args: Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status, which is not 0 if any stage fails."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.action in (_run, _refresh) and not (args.history or args.master):
+        parser.error("--history or --master is required")
+    if args.action is _load and args.master and args.days:
+        parser.error("a master is always loaded whole, so --date goes only with --history")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pricetrail").setLevel(logging.INFO)
     spark = build_session(dict(args.conf))

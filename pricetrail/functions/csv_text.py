@@ -1,41 +1,78 @@
-"""Splitting archived master CSV text, in which a backslash escapes quotes and backslashes inside quotes.
+"""Splitting master CSV text into records and cells.
 
 Spark's CSV reader maps cells by position with one header for all files, and repairs unclosed quotes
 silently. An archive needs each file's own header and a verdict on each record, so it is split by pattern.
 No repetition backtracks, which keeps matching linear in the length of the text.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPEN_QUOTE = r'"(?>[^"\\]*)(?:\\.?(?>[^"\\]*))*+'
-# A quote that never closes runs to the end of the text.
-_CELL = rf"(?:{_OPEN_QUOTE})?+(?>[^,\n]*)"
-_RECORD = rf"(?s)(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a file writes quotes inside quoted cells."""
+
+    # The options that make Spark's own reader and writer use the dialect.
+    options: dict[str, str]
+    # Patterns: a quoted cell up to its closing quote, and an escape whose group 1 is the character meant.
+    open_quote: str
+    escape: str
+    # Whether "" is empty text rather than null, and anything after a closing quote is damage rather than data.
+    exact: bool
+
+    @property
+    def cell(self) -> str:
+        """The pattern of a cell. A quote that never closes runs to the end of the text."""
+        return rf"(?:{self.open_quote})?+(?>[^,\n]*)"
+
+    @property
+    def record(self) -> str:
+        """The pattern of a record, for Java and Python alike."""
+        return rf"(?s)(?=[^\n]){self.cell}(?:,{self.cell})*+"
+
+
+# Quotes are doubled, as in RFC 4180. An empty cell is null and "" is empty text, as in PostgreSQL's COPY.
+DOUBLED_QUOTES = Dialect(
+    {"escape": '"', "charToEscapeQuoteEscaping": '"'}, '"(?>[^"]*)(?:""(?>[^"]*))*+', '"(")', exact=True
+)
+# Spark's default, which older masters are written in.
+BACKSLASH_ESCAPES = Dialect({"escape": "\\"}, r'"(?>[^"\\]*)(?:\\.?(?>[^"\\]*))*+', r'\\(["\\])', exact=False)
 
-def first_record(body: Column) -> Column:
+
+def first_record(body: Column, dialect: Dialect) -> Column:
     """The text of the header; empty text if the file has no record."""
-    return F.regexp_extract(body, _RECORD, 0)
+    return F.regexp_extract(body, dialect.record, 0)
 
 
-def split_records(body: Column) -> Column:
+def split_records(body: Column, dialect: Dialect) -> Column:
     """The text of each record, the header included and empty lines skipped."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(body, F.lit(dialect.record), 0)
 
 
-def split_cells(record: Column) -> Column:
+def split_cells(record: Column, dialect: Dialect) -> Column:
     """A record's cells as written, with their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f"(?s),({_CELL})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f"(?s),({dialect.cell})"), 1)
 
 
-def has_unclosed_quote(cells: Column) -> Column:
+def has_unclosed_quote(cells: Column, dialect: Dialect) -> Column:
     """Whether the last of a record's cells opens a quote without closing it."""
-    return F.element_at(cells, -1).rlike(rf"(?s)^{_OPEN_QUOTE}\z")
+    return F.element_at(cells, -1).rlike(rf"(?s)^{dialect.open_quote}\z")
+
+
+def _is_enclosed(cell: Column, dialect: Dialect) -> Column:
+    return cell.startswith('"') & cell.rlike(rf'(?s)^{dialect.open_quote}"\z')
+
+
+def has_stray_quote(cells: Column, dialect: Dialect) -> Column:
+    """Whether a cell goes on after its closing quote where that is damage, as it does in a file of another dialect."""
+    return F.lit(dialect.exact) & F.exists(cells, lambda cell: cell.startswith('"') & ~_is_enclosed(cell, dialect))
 
 
-def cell_value(cell: Column) -> Column:
-    """A cell without its enclosing quotes and escapes; null if nothing is left."""
-    inside = F.regexp_replace(F.substr(cell, F.lit(2), F.length(cell) - 2), r'\\(["\\])', "$1")
-    enclosed = cell.startswith('"') & cell.rlike(rf'(?s)^{_OPEN_QUOTE}"\z')
-    return F.when(cell.isin("", '""'), None).when(enclosed, inside).otherwise(cell)
+def cell_value(cell: Column, dialect: Dialect) -> Column:
+    """A cell without its enclosing quotes and escapes; null if it is empty."""
+    inside = F.regexp_replace(F.substr(cell, F.lit(2), F.length(cell) - 2), dialect.escape, "$1")
+    is_null = cell.isin("") if dialect.exact else cell.isin("", '""')
+    return F.when(is_null, None).when(_is_enclosed(cell, dialect), inside).otherwise(cell)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.errors import ColumnMismatchError
 from pricetrail.functions import csv_text
 from pricetrail.functions.conversions import from_text, to_date
+from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, Dialect
 from pricetrail.functions.evaluation import built_once
 from pricetrail.schemas import COLUMNS, DAY, EXTERNAL_COLUMNS, HISTORY
 
@@ -44,31 +45,37 @@ def append_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
-def split_master_files(files: DataFrame) -> DataFrame:
-    """The records of the ``.csv`` files among (file_path, body) rows, each with a verdict.
+def judge_records(parts: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records of CSV files, each with a verdict.
 
+    ``parts`` are runs of a file's records, with its ``file_path``, its ``header`` and the number of ``records_before``.
     A sound record has its 17 text cells, matched to its own file's header, and a null ``reason``. A damaged
     one has a ``reason`` and its text in ``record``. A file with a wrong header gives one row, for that header.
     """
-    names = F.transform(csv_text.split_cells(csv_text.first_record(F.col("body"))), csv_text.cell_value)
+
+    def values(cells: Column) -> Column:
+        return F.transform(cells, lambda cell: csv_text.cell_value(cell, dialect))
+
     expected = F.split(F.lit(",".join(EXTERNAL_COLUMNS)), ",")
-    headed = files.where(F.col("file_path").endswith(".csv")).select("file_path", "body", names.alias("names"))
+    headed = parts.withColumn("names", values(csv_text.split_cells(F.col("header"), dialect)))
     positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
     headed = headed.withColumn("positions", F.when(F.sort_array("names") == F.sort_array(expected), positions))
 
-    records = headed.select(
-        "file_path", "positions", F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
-    )
-    bad_header = F.col("positions").isNull()
+    # For a plain explode, the optimizer would add a filter that splits each body a second time.
+    numbered = F.posexplode_outer("records").alias("place", "record")
+    records = headed.select("file_path", "positions", "records_before", numbered)
+    bad_header, cells = F.col("positions").isNull(), F.col("cells")
+    records = records.withColumn("record_no", F.col("records_before") + F.col("place"))
     records = records.where((F.col("record_no") == 0) == bad_header)
-    records = records.withColumn("cells", csv_text.split_cells(F.col("record")))
+    records = records.withColumn("cells", csv_text.split_cells(F.col("record"), dialect))
 
     reason = (
         F.when(bad_header, "wrong_header")
-        .when(csv_text.has_unclosed_quote(F.col("cells")), "unclosed_quote")
-        .when(F.size("cells") != len(COLUMNS), "wrong_cell_count")
+        .when(csv_text.has_unclosed_quote(cells, dialect), "unclosed_quote")
+        .when(F.size(cells) != len(COLUMNS), "wrong_cell_count")
+        .when(csv_text.has_stray_quote(cells, dialect), "stray_quote")
     )
-    judged = records.withColumns({"reason": reason, "cells": F.transform("cells", csv_text.cell_value)})
+    judged = records.withColumns({"reason": reason, "cells": values(cells)})
     return judged.selectExpr(
         "file_path",
         "record_no",
@@ -76,3 +83,14 @@ def split_master_files(files: DataFrame) -> DataFrame:
         "IF(reason IS NOT NULL, record, NULL) AS record",
         *[f"IF(reason IS NULL, get(cells, positions[{index}]), NULL) AS {name}" for index, name in enumerate(COLUMNS)],
     )
+
+
+def split_master_files(files: DataFrame, dialect: Dialect = BACKSLASH_ESCAPES) -> DataFrame:
+    """:func:`judge_records` for the ``.csv`` files in a table of (file_path, body) rows."""
+    parts = files.where(F.col("file_path").endswith(".csv")).select(
+        "file_path",
+        csv_text.first_record(F.col("body"), dialect).alias("header"),
+        F.lit(0).cast("long").alias("records_before"),
+        csv_text.split_records(F.col("body"), dialect).alias("records"),
+    )
+    return judge_records(parts, dialect)

@@ -35,12 +35,8 @@ def pending_snapshots(objects: DataFrame, mark: DataFrame) -> DataFrame:
     )
 
 
-def validate_snapshots(objects: DataFrame) -> DataFrame:
-    """The state of each snapshot's three files, and whether all of them can be transformed.
-
-    ``file_state`` is ok, empty, not_records (JSON, but not an array of objects), corrupt or missing. Bodies
-    are judged where they are read; only the verdicts are shuffled.
-    """
+def judge_files(objects: DataFrame) -> DataFrame:
+    """:func:`dated_objects` with a ``verdict`` of ``state`` and ``record_count``, which is null for a broken file."""
     body, count = F.col("body"), F.col("record_count")
     counted = dated_objects(objects).withColumn(
         "record_count", F.when(F.col("entity").isNotNull(), json_text.record_count(body))
@@ -51,8 +47,16 @@ def validate_snapshots(objects: DataFrame) -> DataFrame:
         .when(json_text.is_json(body), "not_records")
         .otherwise("corrupt")
     )
-    files = counted.select(*SNAPSHOT, "entity", F.struct(state.alias("state"), count).alias("verdict"))
-    snapshots = files.groupBy(*SNAPSHOT).agg(
+    return counted.withColumn("verdict", F.struct(state.alias("state"), count)).drop("record_count")
+
+
+def validate_snapshots(judged: DataFrame) -> DataFrame:
+    """From judged files, the state of each snapshot's three files, and whether all of them can be transformed.
+
+    ``file_state`` is ok, empty, not_records (JSON, but not an array of objects), corrupt or missing. Only the
+    verdicts are shuffled.
+    """
+    snapshots = judged.groupBy(*SNAPSHOT).agg(
         *[F.max(F.when(F.col("entity") == entity, F.col("verdict"))).alias(entity) for entity in ENTITIES]
     )
 
@@ -68,21 +72,32 @@ def validate_snapshots(objects: DataFrame) -> DataFrame:
     return listed.select(*SNAPSHOT, F.inline("files"), usable.alias("snapshot_usable"))
 
 
-def bad_files(objects: DataFrame) -> DataFrame:
-    """The missing and broken files: ``feed_id``, ``object_key`` and ``file_state``."""
+def bad_files(judged: DataFrame) -> DataFrame:
+    """From judged files, the missing and broken ones: ``feed_id``, ``object_key`` and ``file_state``."""
     return (
-        validate_snapshots(objects)
+        validate_snapshots(judged)
         .where(F.col("record_count").isNull())
         .select("feed_id", snapshot_path(F.col(DAY), F.col("entity")).alias("object_key"), "file_state")
     )
 
 
-def decode_snapshots(objects: DataFrame) -> Feeds:
-    """The records of validated snapshots, each with its ``feed_id`` and ``snapshot_date``."""
-    files = dated_objects(objects)
+def _records(entity: str) -> Column:
+    sound = (F.col("entity") == entity) & F.col("verdict.record_count").isNotNull()
+    return F.when(sound, json_text.decode_records(F.col("body"), entity))
+
+
+def sound_records(objects: DataFrame, entity: str) -> DataFrame:
+    """The records in one feed's sound files, each with its ``feed_id`` and ``snapshot_date``."""
+    files = judge_files(objects.where(F.col("object_key").endswith(f"/{entity}.json")))
+    return files.select(*SNAPSHOT, F.inline(_records(entity)))
+
+
+def parse_files(objects: DataFrame) -> DataFrame:
+    """Judged files with their records, in one column per feed. Once this is stored, no body is needed again."""
+    records = [_records(entity).alias(entity) for entity in ENTITIES]
+    return judge_files(objects).select(*SNAPSHOT, "entity", "verdict", *records)
 
-    def records(entity: str) -> DataFrame:
-        decoded = json_text.decode_records(F.col("body"), entity)
-        return files.where(F.col("entity") == entity).select(*SNAPSHOT, F.inline(decoded))
 
-    return Feeds(*map(records, ENTITIES))
+def parsed_feeds(parsed: DataFrame) -> Feeds:
+    """The records of :func:`parse_files`, each with its ``feed_id`` and ``snapshot_date``."""
+    return Feeds(*(parsed.select(*SNAPSHOT, F.inline(entity)) for entity in ENTITIES))

@@ -1,17 +1,24 @@
-"""Taking over an archive of master CSV files, some of them damaged."""
+"""Taking rows from master CSV files, some of which may be damaged.
+
+``records`` are the rows of :func:`pricetrail.operators.master.judge_records`.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.master import split_master_files, type_master
+from pricetrail.functions.csv_text import DOUBLED_QUOTES, Dialect
+from pricetrail.operators.master import type_master
 from pricetrail.plans.load import LoadReport, load_warehouse
-from pricetrail.schemas import DAY, HISTORY, INT, LONG, TEXT, leading, record
+from pricetrail.schemas import DAY, HISTORY, LONG, TEXT, leading, record
 from pricetrail.sources.batch_table import BatchTable
-from pricetrail.sources.storage import Location
+from pricetrail.sources.csv_files import read_csv_files
+from pricetrail.sources.storage import Location, latest_edition
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.sources.workspace import materialize
 
-DAMAGED_RECORD = record(file_path=TEXT, record_no=INT, reason=TEXT, record=TEXT)
+DAMAGED_RECORD = record(file_path=TEXT, record_no=LONG, reason=TEXT, record=TEXT)
 
 
 def damaged_records(audit: Location) -> BatchTable:
@@ -29,24 +36,35 @@ def archive_history(location: Location) -> BatchTable:
     return BatchTable(location, leading(HISTORY, file_path=TEXT), [DAY])
 
 
-def accept_master_files(files: DataFrame, audit: Location) -> DataFrame:
-    """Write the damaged records of (file_path, body) rows aside and return the others, typed.
+def accept_records(records: DataFrame, audit: Location) -> tuple[DataFrame, int]:
+    """Write the damaged records aside. Returns the others, typed, and the number of damaged ones.
 
     The files are parsed once, into a scratch table that both results come from.
     """
     verdict = DAMAGED_RECORD.fieldNames()
-    records = materialize(type_master(split_master_files(files), verdict))
-    damaged_records(audit).append(records.where(F.col("reason").isNotNull()).select(*verdict))
-    return records.where(F.col("reason").isNull()).select("file_path", *HISTORY.fieldNames())
+    records = materialize(type_master(records, verdict))
+    damaged = damaged_records(audit).append(records.where(F.col("reason").isNotNull()).select(*verdict))
+    return records.where(F.col("reason").isNull()).select("file_path", *HISTORY.fieldNames()), damaged
 
 
-def import_archive(files: DataFrame, history: BatchTable, audit: Location) -> int:
+def import_archive(records: DataFrame, history: BatchTable, audit: Location) -> int:
     """Add the sound records of an archive to a typed history, repeats included. Returns their number."""
-    return history.append(accept_master_files(files, audit))
+    return history.append(accept_records(records, audit)[0])
 
 
-def load_archive(files: DataFrame, warehouse: Warehouse, audit: Location, *, strict: bool = False) -> LoadReport:
+def load_archive(records: DataFrame, warehouse: Warehouse, audit: Location, *, strict: bool = False) -> LoadReport:
     """Load the sound records of an archive into the warehouse, the first file winning each key."""
-    report = load_warehouse(accept_master_files(files, audit), warehouse, audit, strict=strict)
+    rows, damaged = accept_records(records, audit)
+    report = load_warehouse(rows, warehouse, audit, strict=strict)
     loaded_files(audit).append(report.rows_per_file)
-    return report
+    return replace(report, damaged_records=damaged)
+
+
+def load_master(
+    master: Location, warehouse: Warehouse, audit: Location, dialect: Dialect = DOUBLED_QUOTES, *, strict: bool = False
+) -> LoadReport:
+    """Insert the unseen keys of a published master. One that is a folder of parts still counts as one file."""
+    records = read_csv_files(latest_edition(master) or master, dialect)
+    rows, damaged = accept_records(records, audit)
+    report = load_warehouse(rows.withColumn("file_path", F.lit(master.uri)), warehouse, audit, strict=strict)
+    return replace(report, damaged_records=damaged)

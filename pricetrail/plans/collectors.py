@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.facts import price_fact
 from pricetrail.operators.joins import lookup_join
-from pricetrail.operators.snapshots import bad_files, dated_objects, decode_snapshots
-from pricetrail.schemas import DAY, HISTORY, LONG, TEXT, leading, record
+from pricetrail.operators.snapshots import SNAPSHOT, bad_files, dated_objects, parse_files, parsed_feeds
+from pricetrail.schemas import DATE, DAY, HISTORY, LONG, TEXT, leading, record
 from pricetrail.sources.batch_table import BatchTable
+from pricetrail.sources.files import with_bodies
 from pricetrail.sources.storage import Location
+from pricetrail.sources.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -33,20 +35,45 @@ def collector_history(location: Location) -> BatchTable:
     return BatchTable(location, leading(HISTORY, feed_id=LONG), [DAY])
 
 
+def _stored_marks(history: BatchTable) -> BatchTable:
+    """Batch n holds every collector's mark as of the history's batch n."""
+    return BatchTable(history.location / "_marks", record(feed_id=LONG, mark=DATE))
+
+
+def collector_marks(history: BatchTable) -> DataFrame:
+    """Each collector's latest day. Only the batches written since the marks were last stored are scanned for it."""
+    marks = _stored_marks(history)
+    covered, written = marks.next_batch_id(), history.next_batch_id()
+    if covered < written:
+        known = marks.read_batch(covered - 1).union(history.read(covered).select(*SNAPSHOT))
+        marks.append(known.groupBy("feed_id").agg(F.max("mark").alias("mark")), written - 1)
+    return marks.read_batch(written - 1)
+
+
 def refresh_collectors(objects: DataFrame, history: BatchTable, audit: Location) -> CollectorReport:
     """Add each collector's snapshots after its mark, unless one of them has a missing or broken file.
 
     Skipping only the bad day would move the mark past it for good, so such a collector adds nothing until
     its files are repaired. The other collectors go on.
+
+    ``objects`` is a table of files or a listing of them. What is pending is decided from the paths alone, and
+    only those bodies are read, once.
     """
-    marks = history.read().groupBy("feed_id").agg(F.max(DAY).alias("mark"))
-    marked = lookup_join(dated_objects(objects), marks, ["feed_id"])
-    pending = marked.where(F.col("mark").isNull() | (F.col(DAY) > F.col("mark")))
+    files = dated_objects(objects)
+    marked = lookup_join(files.select(*SNAPSHOT), collector_marks(history), ["feed_id"])
+    pending, measured = materialize_measured(
+        marked.where(F.col("mark").isNull() | (F.col(DAY) > F.col("mark"))), first_day=F.min(DAY).cast("string")
+    )
+    if not measured.row_count:
+        return CollectorReport(0, 0)
+    # A key starts with its day, so this filter lets a table's scan skip the older files.
+    recent = files.where(F.col("object_key") >= measured.first_day)
+    parsed = materialize(parse_files(with_bodies(recent.join(pending, SNAPSHOT, "left_semi"))))
 
     failures = bad_file_log(audit)
     batch_id = failures.next_batch_id()
-    bad_count = failures.append(bad_files(pending), batch_id)
-    sound = lookup_join(pending, failures.read_batch(batch_id).select("feed_id").distinct(), ["feed_id"], "left_anti")
-    report = CollectorReport(history.append(price_fact(decode_snapshots(sound), ["feed_id"])), bad_count)
+    bad_count = failures.append(bad_files(parsed), batch_id)
+    sound = lookup_join(parsed, failures.read_batch(batch_id).select("feed_id"), ["feed_id"], "left_anti")
+    report = CollectorReport(history.append(price_fact(parsed_feeds(sound), ["feed_id"])), bad_count)
     log.info("wrote %d rows; %d bad files held their collectors back", *report)
     return report

@@ -1,4 +1,4 @@
-"""The daily run: service to lake, lake to history, history to warehouse."""
+"""The daily run: service to lake, lake to history or master, and from there to the warehouse."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from pricetrail.operators.days import except_days
+from pricetrail.plans.archive import load_master
 from pricetrail.plans.ingest import ingest_snapshots
 from pricetrail.plans.load import LoadReport, load_warehouse
+from pricetrail.plans.publish import export_history, refresh_master
 from pricetrail.plans.refresh import RefreshReport, refresh_history
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
@@ -69,11 +71,35 @@ def run_daily(
     audit: Location,
     days: Collection[date],
     pages: int = 1,
+    master: Location | None = None,
+    *,
+    single_file: bool = False,
 ) -> RunReport:
-    """Run the three stages for the given days, stopping at the first that fails.
+    """Run the stages for the given days, stopping at the first that fails.
 
-    The stages share nothing but storage, so a run also finishes whatever an earlier one left undone.
+    With a ``master``, the history is also published there whenever it has changed. The stages share nothing
+    but storage, so a run also finishes whatever an earlier one left undone.
     """
     landed = ingest_snapshots(service, lake, days, pages)
     refreshed = refresh_history(lake, history)
+    if master and history.finished_days() and (_new_writes(history, audit) or not master.exists()):
+        export_history(history, master, single_file=single_file)
     return RunReport(landed, refreshed, load_new_writes(history, warehouse, audit))
+
+
+def run_through_master(
+    service: PriceService,
+    lake: Lake,
+    master: Location,
+    warehouse: Warehouse,
+    audit: Location,
+    days: Collection[date],
+    pages: int = 1,
+) -> RunReport:
+    """:func:`run_daily` for a team whose only history is the published master.
+
+    The warehouse is loaded from the whole published file, so a run costs as much as the master is large.
+    """
+    landed = ingest_snapshots(service, lake, days, pages)
+    refreshed = refresh_master(lake, master)
+    return RunReport(landed, refreshed, load_master(master, warehouse, audit))

@@ -29,16 +29,18 @@ _ROW_OVERHEAD_BYTES = 24
 class LoadReport:
     """``existing_keys`` counts what the warehouse already held on the days of the incoming rows.
 
-    ``rows_per_file`` has a file_path and its rows_loaded for each file that gave any.
+    ``rows_per_file`` has a file_path and its rows_loaded for each file that gave any. ``damaged_records``
+    counts what could not be read at all, where the rows came from CSV files.
     """
 
     existing_keys: int
     rows_loaded: int
     rows_set_aside: int
     rows_per_file: DataFrame
+    damaged_records: int | None = None
 
     def counts(self) -> dict[str, int]:
-        return {name: getattr(self, name) for name in ("existing_keys", "rows_loaded", "rows_set_aside")}
+        return {name: value for name, value in vars(self).items() if isinstance(value, int)}
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,13 @@ from pricetrail.functions.conversions import to_date
 from pricetrail.operators.days import distinct_days, except_days, high_water_mark
 from pricetrail.operators.facts import price_fact
 from pricetrail.operators.master import append_rows, stringify, type_master
+from pricetrail.plans.refresh import RefreshReport
 from pricetrail.schemas import DAY
 from pricetrail.sources.feeds import FeedSource
 from pricetrail.sources.history import History
-from pricetrail.sources.master_csv import write_master
-from pricetrail.sources.storage import Location
+from pricetrail.sources.master_csv import read_master, write_master
+from pricetrail.sources.storage import Location, latest_edition
+from pricetrail.sources.workspace import materialize_measured
 
 
 def master_mark(master: DataFrame) -> DataFrame:
@@ -28,6 +30,22 @@ def extend_master(master: DataFrame, source: FeedSource) -> DataFrame:
     return append_rows(old, stringify(price_fact(source.read(days)))) if days else old
 
 
+def refresh_master(source: FeedSource, target: Location) -> RefreshReport:
+    """Append the landed days after the published master's mark, and publish it again. Old records stay as they are.
+
+    With nothing pending the master is left untouched. It is one file, unless it was a folder of parts before.
+    """
+    master, edition = read_master(target), latest_edition(target)
+    mark = master_mark(master).first()[0]
+    days = [day for day in source.days() if day > mark]
+    if edition and not days:
+        return RefreshReport(mark, days, 0)
+    added, measured = materialize_measured(stringify(price_fact(source.read(days))))
+    in_parts = edition and edition.is_folder()
+    write_master(append_rows(master.drop("file_path"), added), target, single_file=not in_parts)
+    return RefreshReport(mark, days, measured.row_count)
+
+
 def import_master(master: DataFrame, history: History) -> int:
     """Make the master's rows, typed, the history of their days. Returns their number."""
     rows = type_master(master, keep=())

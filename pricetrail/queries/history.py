@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.days import snapshot_calendar
 from pricetrail.operators.facts import Feeds, price_fact
-from pricetrail.operators.master import append_rows, stringify, type_master
+from pricetrail.operators.master import append_rows, split_master_files, stringify, type_master
 from pricetrail.plans import archive, collectors, publish, refresh
 from pricetrail.schemas import DAY
 from pricetrail.sources import master_csv
@@ -108,7 +108,7 @@ def import_master_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Import the archived master files, setting damage aside, and return the typed history."""
     folder = workspace(spark)
     history = archive.archive_history(folder / "history")
-    archive.import_archive(read_spread(spark, tables, "csv_files"), history, folder / "audit")
+    archive.import_archive(split_master_files(read_spread(spark, tables, "csv_files")), history, folder / "audit")
     return history.read()
 
 

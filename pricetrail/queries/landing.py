@@ -1,9 +1,7 @@
 """Landing raw feeds, and finding out what has landed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pricetrail.functions.json_text import is_record_array
 from pricetrail.operators import snapshots
 from pricetrail.operators.days import distinct_days
 from pricetrail.operators.responses import deal_pages
@@ -70,15 +68,14 @@ def pending_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """The state of the three files of every landed day."""
-    return snapshots.validate_snapshots(read_spread(spark, tables, "raw_files"))
+    return snapshots.validate_snapshots(snapshots.judge_files(read_spread(spark, tables, "raw_files")))
 
 
 def bad_raw_files(spark: SparkSession, tables: str) -> DataFrame:
     """The missing and broken files that hold their collectors back, as a list to repair."""
-    return snapshots.bad_files(read_spread(spark, tables, "raw_files"))
+    return snapshots.bad_files(snapshots.judge_files(read_spread(spark, tables, "raw_files")))
 
 
 def json_snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The raw records in all sound deal files, with their collector and day."""
-    sound = read_table(spark, tables, "raw_files").where(is_record_array(F.col("body")))
-    return snapshots.decode_snapshots(sound).deals
+    return snapshots.sound_records(read_table(spark, tables, "raw_files"), "deals")

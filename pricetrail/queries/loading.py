@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import key_summary, keys
 from pricetrail.operators.days import on_days_of
-from pricetrail.operators.master import master_keys, type_master
+from pricetrail.operators.master import master_keys, split_master_files, type_master
 from pricetrail.plans import archive, daily_run, load
 from pricetrail.schemas import KEY
 from pricetrail.sources.history import History
@@ -73,7 +73,7 @@ def csv_folder_first_load(spark: SparkSession, tables: str) -> DataFrame:
     """Create a warehouse from the archived master files, and return it."""
     folder = workspace(spark)
     warehouse = FolderWarehouse(folder / "warehouse")
-    archive.load_archive(read_spread(spark, tables, "csv_files"), warehouse, folder / "audit")
+    archive.load_archive(split_master_files(read_spread(spark, tables, "csv_files")), warehouse, folder / "audit")
     return warehouse.read()
 
 

@@ -1,7 +1,7 @@
 """Append-only tables in which a batch of rows appears whole and once, or not at all."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,18 +24,21 @@ class BatchTable:
         self.schema = schema
         self._partitions = partitions
 
-    def batches(self) -> dict[int, Location]:
-        """The folders of the complete batches, by batch id."""
-        attempts = [name for name in self.location.names() if name.startswith("batch=")]
-        return {
-            int(name.removeprefix("batch=").partition("_")[0]): self.location / name
-            for name in attempts
-            if (self.location / name / "_SUCCESS").exists()
-        }
+    def _complete(self, since: int, before: float) -> Iterator[tuple[int, Location]]:
+        """The last complete attempt at each batch in the range, newest first. No other attempt is probed."""
+        for name in reversed(self.location.names()):
+            batch_id = int(name.removeprefix("batch=").partition("_")[0]) if name.startswith("batch=") else -1
+            if max(since, 0) <= batch_id < before and (self.location / name / "_SUCCESS").exists():
+                before = batch_id
+                yield batch_id, self.location / name
+
+    def batches(self, since: int = 0, before: float = math.inf) -> dict[int, Location]:
+        """The folders of the complete batches with ids from ``since`` up to, but without, ``before``."""
+        return dict(self._complete(since, before))
 
     def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
-        """The rows of the complete batches with ids from ``since`` up to, but without, ``before``."""
-        folders = [folder.uri for batch_id, folder in self.batches().items() if since <= batch_id < before]
+        """The rows of those :meth:`batches`."""
+        folders = [folder.uri for folder in self.batches(since, before).values()]
         if not folders:
             return empty_table(self.location.spark, self.schema)
         reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.uri)
@@ -46,7 +49,7 @@ class BatchTable:
         return self.read(batch_id, before=batch_id + 1)
 
     def next_batch_id(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return next((batch_id + 1 for batch_id, _ in self._complete(0, math.inf)), 0)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store the rows as the given batch, by default the next one, and return their number.
@@ -86,7 +89,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        last = max(self._changes.batches(), default=0)
+        last = max(self._changes.next_batch_id() - 1, 0)
         whole = last - last % self._compact_every
         versions = self._changes.read(whole)
         return (versions if last == whole else self._latest(versions)).select(*self._columns)

@@ -65,12 +65,17 @@ def list_files(root: Location, endings: tuple[str, ...] = ("",), folders: Collec
     """Everything below a folder whose name has one of the ``endings``: its ``file_path`` there, ``uri`` and ``bytes``.
 
     A subfolder is a row whose path ends with a slash. Each subfolder of the root is listed by a task, and ``folders``
-    limits the listing to some of them. No file is opened.
+    limits the listing to some of them. A root that is a file is listed whatever its name. No file is opened.
     """
-    if not root.exists() or not root.is_folder():
-        raise StorageError(f"{root.uri} is not a folder")
+    if not root.exists():
+        raise StorageError(f"{root.uri} does not exist")
     uri = root.absolute.uri.rstrip("/")
-    top = _entries(uri, "", False) if folders is None else [(f"{name}/", f"{uri}/{name}/", None) for name in folders]
+    if not root.is_folder():
+        top, endings = [(root.name, uri, root.size())], ("",)
+    elif folders is None:
+        top = list(_entries(uri, "", False))
+    else:
+        top = [(f"{name}/", f"{uri}/{name}/", None) for name in folders]
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for entry in (tuple(row.values()) for batch in batches for row in batch.to_pylist()):

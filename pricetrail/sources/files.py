@@ -1,47 +1,57 @@
-"""Folders of whole files: snapshots kept as ``<day>/<entity>.json`` arrays, and archives of CSV exports."""
+"""Raw snapshots kept as files: one JSON array in ``<day>/<entity>.json`` per feed and day."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricetrail.errors import BrokenSnapshotError
-from pricetrail.operators.days import days_frame
+from pricetrail.functions.object_keys import feed_entity
 from pricetrail.operators.facts import Feeds
-from pricetrail.operators.snapshots import bad_files, decode_snapshots
-from pricetrail.schemas import DAY
+from pricetrail.operators.snapshots import bad_files, parse_files, parsed_feeds
 from pricetrail.sources.day_table import parse_day
+from pricetrail.sources.file_streams import bounded_batches, list_files, open_file, spread_files
 from pricetrail.sources.storage import Location
+from pricetrail.sources.workspace import materialize
 
 _FILES_NAMED_IN_ERRORS = 20
+_OBJECTS = pa.schema({"feed_id": pa.int64(), "object_key": pa.string(), "body": pa.binary()})
 
 
-def read_files(root: Location, folders: Sequence[str] | None = None, pattern: str = "*") -> DataFrame:
-    """One row per file at any depth: its ``file_path`` below ``root``, ``modified_at`` and its text in ``body``.
+def read_collector_folders(root: Location) -> DataFrame:
+    """Everything under ``<root>/<feed_id>/`` as (feed_id, object_key, uri, bytes) rows. No file is opened.
 
-    ``folders`` limits the listing to some of the root's subfolders. Files are only opened if ``body`` is
-    used. Spark leaves out empty files and names that start with a dot or an underscore.
+    Folders are rows too, so a day without any file shows up as three missing ones.
     """
-    base = root.absolute.uri.rstrip("/") + "/"
-    paths = [base] if folders is None else [base + folder for folder in folders]
-    files = root.spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.substr("path", F.lit(len(base) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def read_collector_folders(root: Location) -> DataFrame:
-    """The files under ``<root>/<feed_id>/`` as (feed_id, object_key, modified_at, body) rows."""
     parts = F.split("file_path", "/", 2)
-    objects = read_files(root).select(
-        parts[0].try_cast("long").alias("feed_id"), F.get(parts, 1).alias("object_key"), "modified_at", "body"
+    objects = list_files(root).select(
+        parts[0].try_cast("long").alias("feed_id"), F.get(parts, 1).alias("object_key"), "uri", "bytes"
     )
     return objects.dropna(subset=["feed_id", "object_key"])
 
 
+def _read_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def content(uri: str) -> bytes:
+        with open_file(uri) as file:
+            return file.read()
+
+    listed = (row for batch in batches for row in batch.to_pylist())
+    objects = ((row["feed_id"], row["object_key"], row["uri"] and content(row["uri"])) for row in listed)
+    return bounded_batches(objects, _OBJECTS, lambda row: len(row[-1] or b""))
+
+
+def with_bodies(objects: DataFrame) -> DataFrame:
+    """The rows with a ``body``. Where they only list files, those that hold a feed are read, and strays are not."""
+    if "body" in objects.columns:
+        return objects
+    listed = objects.withColumn("uri", F.when(feed_entity(F.col("object_key")).isNotNull(), F.col("uri")))
+    read = spread_files(listed).mapInArrow(_read_objects, from_arrow_schema(_OBJECTS))
+    return read.withColumn("body", F.col("body").cast("string"))
+
+
 class SnapshotFolders:
     """A :class:`~pricetrail.sources.feeds.FeedSource` of one collector's ``<day>/<entity>.json`` files."""
 
@@ -53,12 +63,9 @@ class SnapshotFolders:
         return [parse_day(name) for name in dated if (self.location / name).is_folder()]
 
     def read(self, days: Collection[date]) -> Feeds:
-        files = read_files(self.location, [day.isoformat() for day in days], "*.json")
-        # Listing the folders themselves makes a day without any file show up as three missing ones.
-        folders = days_frame(self.location.spark, days).select(F.concat(DAY, F.lit("/")).alias("file_path"))
-        objects = files.unionByName(folders, allowMissingColumns=True).select(
-            F.lit(0).alias("feed_id"), F.col("file_path").alias("object_key"), "body"
-        )
-        if bad := bad_files(objects).orderBy("object_key").take(_FILES_NAMED_IN_ERRORS):
+        files = list_files(self.location, folders=[day.isoformat() for day in days])
+        objects = files.selectExpr("0L AS feed_id", "file_path AS object_key", "uri", "bytes")
+        parsed = materialize(parse_files(with_bodies(objects)))
+        if bad := bad_files(parsed).orderBy("object_key").take(_FILES_NAMED_IN_ERRORS):
             raise BrokenSnapshotError(", ".join(f"{file.object_key} is {file.file_state}" for file in bad))
-        return decode_snapshots(objects)
+        return parsed_feeds(parsed)

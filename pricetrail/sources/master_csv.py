@@ -5,23 +5,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.csv_text import DOUBLED_QUOTES, Dialect
 from pricetrail.schemas import COLUMNS, DAY, EXTERNAL_COLUMNS, EXTERNAL_DAY, TABLES, TEXT, record
 from pricetrail.sources.storage import Location, latest_edition, publish, temporary_folder
 from pricetrail.sources.tables import empty_table
 
-# Quotes are doubled, as in RFC 4180. An empty cell is null and "" is empty text, as in PostgreSQL's COPY.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-# Spark's default, which older masters are written in.
-BACKSLASH_ESCAPES = {"escape": "\\"}
-
 _LAYOUT = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_master(location: Location, dialect: dict[str, str] = DOUBLED_QUOTES) -> DataFrame:
-    """The 17 text cells and the ``file_path`` of a master file, or of all ``.csv`` files below a folder.
+def read_master(location: Location, dialect: Dialect = DOUBLED_QUOTES) -> DataFrame:
+    """The 17 text cells and the ``file_path`` of a master file, or of the ``.csv`` parts of a master folder.
 
     A missing master has no rows. A wrong header or a damaged record is an error; for archives that have such,
-    see :func:`pricetrail.plans.archive.accept_master_files`.
+    see :func:`pricetrail.sources.csv_files.read_csv_files`.
     """
     edition = latest_edition(location)
     if edition is None:
@@ -31,7 +27,7 @@ def read_master(location: Location, dialect: dict[str, str] = DOUBLED_QUOTES) ->
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     # Spark reads "" as null too, unless its null marker is something else. No file contains this one.
     reader = reader.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.options(**_LAYOUT, **dialect).csv(edition.uri)
+    rows = reader.options(**_LAYOUT, **dialect.options).csv(edition.uri)
     return rows.withColumn("file_path", F.col("_metadata.file_path")).withColumnRenamed(EXTERNAL_DAY, DAY)
 
 
@@ -46,7 +42,7 @@ def write_master(master: DataFrame, location: Location, *, single_file: bool = F
     rows = rows.repartition(1) if single_file else rows.hint("rebalance", "deal_id")
     with temporary_folder(location.parent, "_staging") as staging:
         staged = staging / "master"
-        rows.write.options(**_LAYOUT, **DOUBLED_QUOTES).csv(staged.uri)
+        rows.write.options(**_LAYOUT, **DOUBLED_QUOTES.options).csv(staged.uri)
         if single_file:
             staged /= next(name for name in staged.names() if name.startswith("part-"))
         publish(staged, location)

@@ -64,6 +64,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():

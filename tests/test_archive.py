@@ -4,14 +4,17 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
+from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES
 from pricetrail.operators.master import split_master_files
 from pricetrail.plans import archive
 from pricetrail.queries.history import import_master_csv
 from pricetrail.queries.loading import csv_folder_first_load
 from pricetrail.queries.sql import statement
 from pricetrail.schemas import COLUMNS, EXTERNAL_COLUMNS
-from pricetrail.sources.files import read_files
+from pricetrail.sources import csv_files
+from pricetrail.sources.csv_files import read_csv_files
 from pricetrail.sources.warehouse import FolderWarehouse
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, database, rows_of, table
@@ -79,14 +82,53 @@ def test_random_punctuation_is_split_like_the_plain_parser_does(spark):
     assert_same_rows(rows_of(actual, *columns), [tuple(row[name] for name in columns) for row in sound_rows(files)])
 
 
+def write_files(root, bodies: dict[str, str]) -> None:
+    for name, body in bodies.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(body.encode())
+
+
+def master_text(*deal_ids: str) -> str:
+    return "\n".join([",".join(EXTERNAL_COLUMNS), *(f",,{deal_id}" + "," * 14 for deal_id in deal_ids)])
+
+
+def test_every_csv_file_is_read_except_earlier_and_unfinished_editions(tmp_path, folder):
+    current = ["a.csv", "_old/b.csv", "_c.csv", ".d.csv", "e [1] 100%.csv"]
+    others = ["_previous/master.csv/1/part.csv", "x/_staging-1/part.csv", "f.csv.bak"]
+    write_files(tmp_path, dict.fromkeys(current + others, master_text("d")) | {"empty.csv": ""})
+    assert_same_rows(rows_of(read_csv_files(folder, BACKSLASH_ESCAPES), "file_path"), [(name,) for name in current])
+
+
+@pytest.mark.parametrize("dialect", [BACKSLASH_ESCAPES, DOUBLED_QUOTES])
+def test_streaming_a_file_in_tiny_parts_equals_splitting_it_whole(spark, tmp_path, folder, monkeypatch, dialect):
+    # Deliberately corrupted records, made up for the test.
+    monkeypatch.setattr(csv_files, "PART_BYTES", 7)
+    rng = random.Random(0)
+    ids = [["".join(rng.choices('""\\é\n,', k=rng.randint(0, 5))) for _ in range(20)] for _ in range(60)]
+    bodies = {f"{number}.csv": master_text(*deal_ids) for number, deal_ids in enumerate(ids)}
+    write_files(tmp_path, bodies)
+    whole = table(spark, "csv_files", [{"file_path": name, "body": body} for name, body in bodies.items()])
+    assert_same_rows(rows_of(read_csv_files(folder, dialect)), rows_of(split_master_files(whole, dialect)))
+
+
+def test_a_file_in_the_other_dialect_is_set_aside_and_not_garbled(tmp_path, folder):
+    write_files(tmp_path, {"old.csv": master_text(r'"The \"Best\" Game"')})
+    assert rows_of(read_csv_files(folder, DOUBLED_QUOTES), "reason") == [("stray_quote",)]
+
+
+def test_a_record_too_large_for_a_task_is_an_error(tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 1000)
+    write_files(tmp_path, {"open.csv": master_text('"left open', *"x" * 100)})
+    with pytest.raises(PythonException, match="open.csv has a record of over"):
+        read_csv_files(folder, DOUBLED_QUOTES).collect()
+
+
 def test_loading_real_files_sets_damage_aside_and_reports_per_file(tmp_path, folder):
-    for file in odd_rows()["csv_files"]:
-        path = tmp_path / "archive" / file["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["body"].encode())
+    write_files(tmp_path / "archive", {file["file_path"]: file["body"] for file in odd_rows()["csv_files"]})
     audit, warehouse = folder / "audit", FolderWarehouse(folder / "warehouse")
-    archive.load_archive(read_files(folder / "archive"), warehouse, audit)
+    report = archive.load_archive(read_csv_files(folder / "archive", BACKSLASH_ESCAPES), warehouse, audit)
 
+    assert report.counts()["damaged_records"] == 5
     assert sorted(rows_of(archive.damaged_records(audit).read(), "file_path", "reason")) == [
         ("doubled_column.csv", "wrong_header"),
         ("missing_column.csv", "wrong_header"),

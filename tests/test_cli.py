@@ -13,14 +13,16 @@ from pricetrail.plans.ingest import ingest_snapshots
 from pricetrail.schemas import DAY
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.master_csv import write_master
+from pricetrail.sources.master_csv import read_master, write_master
 from pricetrail.sources.rest import HttpTransport
 from pricetrail.sources.service import RestService
 from pricetrail.sources.warehouse import FolderWarehouse
 from tests.example import HISTORY_ROWS, write_service, write_snapshot
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, data_files, day, rows_of, table
 
 ALL_STORES = "lake history warehouse audit"
+AWKWARD_TITLES = ['The "Best" Game', "a, b", "C:\\games\\", '\\"', "two\nlines\r\n", " é ", "NA", "", None]
 
 
 @pytest.fixture
@@ -145,6 +147,39 @@ def test_a_published_master_can_be_imported_and_merged(pricetrail, tmp_path, fol
     assert pricetrail("merge", "master warehouse")["inserted"] == FolderWarehouse(folder / "warehouse").read().count()
 
 
+@pytest.fixture
+def awkward_listings(tmp_path):
+    """A day of made-up deals whose titles CSV readers stumble over, each under its number as the id."""
+    deals = [{"dealid": str(n), "title": title, "isonsale": "1", DAY: day(2)} for n, title in enumerate(AWKWARD_TITLES)]
+    (tmp_path / "listings").mkdir()
+    write_tables(tmp_path / "listings", raw_deals=deals)
+
+
+def titles_in(warehouse):
+    return [title for _, title in sorted(rows_of(FolderWarehouse(warehouse).read([day(2)]), "deal_id", "game_title"))]
+
+
+def test_text_gets_unchanged_from_a_run_through_the_master_into_a_warehouse(pricetrail, folder, awkward_listings):
+    pricetrail("run", f"listings {ALL_STORES} master", f"--date={day(2)}")
+    loaded = {"existing_keys": 0, "rows_loaded": len(AWKWARD_TITLES), "rows_set_aside": 0, "damaged_records": 0}
+    assert pricetrail("load", "master audit", f"--warehouse={folder.uri}/a") == loaded
+    assert pricetrail("load", "master audit", f"--warehouse={folder.uri}/a")["rows_loaded"] == 0
+    assert pricetrail("load-archive", "audit", f"--archive={folder.uri}", f"--warehouse={folder.uri}/b") == loaded
+    assert titles_in(folder / "a") == titles_in(folder / "b") == AWKWARD_TITLES
+
+
+def test_a_run_without_a_history_extends_the_master_and_loads_from_it(pricetrail, spark, folder, awkward_listings):
+    old = [{"deal_id": "old", "sale_price": "1e1", DAY: "2024-01-01"}]
+    write_master(table(spark, "master_rows", old), folder / "master", single_file=True)
+    runs = [pricetrail("run", "listings lake master warehouse audit", f"--date={day(2)}") for _ in range(2)]
+
+    assert [run["refresh"]["rows_written"] for run in runs] == [len(AWKWARD_TITLES), 0]
+    assert [run["load"]["rows_loaded"] for run in runs] == [len(AWKWARD_TITLES) + 1, 0]
+    assert titles_in(folder / "warehouse") == AWKWARD_TITLES
+    assert ("old", "1e1") in rows_of(read_master(folder / "master"), "deal_id", "sale_price")
+    assert not (folder / "master").is_folder() and len((folder / "_previous" / "master").names()) == 1
+
+
 def test_refreshing_some_days_of_the_dashboard_equals_refreshing_all(pricetrail, spark, tmp_path, folder, odd_tables):
     prices = spark.read.parquet(f"{odd_tables}/warehouse_prices.parquet")
     late = f"{DAY} IN ('2024-03-01', '2024-03-02') AND deal_id > 'd1'"

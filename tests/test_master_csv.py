@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricetrail.errors import StorageError
+from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES
 from pricetrail.schemas import COLUMNS, EXTERNAL_COLUMNS
-from pricetrail.sources.master_csv import BACKSLASH_ESCAPES, read_master, write_master
+from pricetrail.sources.csv_files import read_csv_files
+from pricetrail.sources.master_csv import read_master, write_master
 from pricetrail.sources.storage import Location
 from tests.support import assert_same_rows, rows_of, table
 
@@ -34,7 +36,8 @@ def test_any_text_survives_a_round_trip(spark, target, single_file):
     rows = [{name: rng.choice(cells) for name in COLUMNS} for _ in range(300)] + [dict.fromkeys(COLUMNS)]
     rows.append(dict(zip(COLUMNS, EXTERNAL_COLUMNS, strict=True)))
     write_master(table(spark, "master_rows", rows), target, single_file=single_file)
-    assert_same_rows(rows_of(read_master(target), *COLUMNS), [tuple(row.values()) for row in rows])
+    for read in (read_master, read_csv_files):
+        assert_same_rows(rows_of(read(target, DOUBLED_QUOTES), *COLUMNS), [tuple(row.values()) for row in rows])
 
 
 def test_a_single_file_is_plain_csv(edition, target):

@@ -1,6 +1,7 @@
 """The history jobs. Broken files are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +12,8 @@ from pricetrail.operators.master import append_rows
 from pricetrail.plans.collectors import bad_file_log, collector_history, refresh_collectors
 from pricetrail.plans.publish import import_master
 from pricetrail.plans.refresh import backfill_history, rebuild_days, refresh_history
-from pricetrail.schemas import DAY
+from pricetrail.schemas import DAY, ENTITIES
+from pricetrail.sources import files
 from pricetrail.sources.files import SnapshotFolders, read_collector_folders
 from pricetrail.sources.history import History
 from pricetrail.sources.storage import Location
@@ -176,3 +178,42 @@ def test_collectors_fail_and_advance_on_their_own(raw, folder):
     write_snapshot(raw / "2", day(2))
     assert [refresh().rows_written, refresh().rows_written] == [4, 0]
     assert_same_rows(rows_of(history.read()), [(feed_id, *row) for feed_id in (1, 2) for row in HISTORY_ROWS])
+
+
+def test_a_day_of_blank_files_or_of_none_holds_its_collector_back_until_it_is_repaired(raw, folder):
+    history = collector_history(folder / "history")
+    for file in write_snapshot(raw / "1", day(1)).iterdir():
+        file.write_text("")
+    (raw / "2" / "2024-01-01").mkdir(parents=True)
+    for collector in raw.iterdir():
+        write_snapshot(collector, day(2))
+    assert refresh_collectors(read_collector_folders(folder / "raw"), history, folder / "audit") == (0, 6)
+    states = rows_of(bad_file_log(folder / "audit").read(), "feed_id", "file_state")
+    assert_same_rows(states, [(1, "corrupt"), (2, "missing")] * 3)
+
+    write_snapshot(raw / "1", day(1))
+    assert refresh_collectors(read_collector_folders(folder / "raw"), history, folder / "audit") == (3, 3)
+    assert_same_rows(rows_of(history.read()), [(1, *row) for row in HISTORY_ROWS])
+
+
+def test_a_refresh_opens_only_pending_files_and_no_old_batch(raw, folder, tmp_path, monkeypatch):
+    history, log = collector_history(folder / "history"), tmp_path / "opened"
+
+    def open_and_note(uri, open_file=files.open_file):
+        with log.open("a") as notes:
+            notes.write(uri.partition("/raw/")[2] + "\n")
+        return open_file(uri)
+
+    def opened_by_refresh():
+        log.write_text("")
+        refresh_collectors(read_collector_folders(folder / "raw"), history, folder / "audit")
+        return sorted(log.read_text().split())
+
+    monkeypatch.setattr(files, "open_file", open_and_note)
+    (write_snapshot(raw / "1", day(1)) / "notes.txt").write_text("a stray")
+    assert len(opened_by_refresh()) == 3
+    assert opened_by_refresh() == []
+    for path in data_files(history.batches()[0].uri):
+        Path(path).write_text("no longer Parquet")
+    write_snapshot(raw / "1", day(2))
+    assert opened_by_refresh() == [f"1/2024-01-02/{entity}.json" for entity in ENTITIES]
