@@ -4,38 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import has_price
-from pricetrail.operators.days import distinct_days, on_days
+from pricetrail.operators.days import distinct_days
 from pricetrail.operators.facts import clean_deals, game_dimension
 from pricetrail.operators.joins import lookup_join
-from pricetrail.schemas import DATE, DAY, PRICE, TEXT, record
-from pricetrail.sources.batch_table import BatchTable
+from pricetrail.schemas import DATE, DAY, LONG, PRICE, TEXT, record
+from pricetrail.sources.day_table import DayTable, write_partitions
 from pricetrail.sources.storage import Location
 from pricetrail.streaming.runner import checkpoint_of, run_available
 
 ALERT = record(snapshot_date=DATE, deal_id=TEXT, game_id=TEXT, sale_price=PRICE, cheapest_price_ever=PRICE)
 
 
+def _store(rows: DataFrame, table: DayTable, batch_id: int) -> None:
+    """Within a day each batch has a folder of its own, which a replay of the batch replaces."""
+    write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table.location, replace=True, by=[DAY, "batch_id"])
+
+
 def low_price_alerts(raw_deals: DataFrame, raw_games: DataFrame, location: Location) -> DataFrame:
     """Match a stream of deals with a stream of games, append each alert once, and return all alerts.
 
     Either side may come first, by any delay. A stream-stream join would have to keep both sides in its state
     for ever, with all of a hot game's deals in one partition. So both sides wait in a table instead, and each
-    batch joins just the days on which something arrived.
+    batch lists and joins just the days on which something arrived.
     """
     deals = clean_deals(raw_deals).where(F.col("deal_id").isNotNull() & F.col("is_on_sale") & has_price())
     games = game_dimension(raw_games).where(F.col("cheapest_price_ever").isNotNull())
     halves = deals.select(DAY, "deal_id", "game_id", "sale_price").unionByName(games, allowMissingColumns=True)
-    arrived, alerts = BatchTable(location / "arrived", ALERT), BatchTable(location / "alerts", ALERT)
+    arrived, alerts = (DayTable(location / name, record(ALERT, batch_id=LONG)) for name in ("arrived", "alerts"))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        arrived.append(batch, batch_id)
-        days = distinct_days(arrived.read_batch(batch_id))
-        known = on_days(arrived.read(), days)
-        is_deal = F.col("deal_id").isNotNull()
+        _store(batch, arrived, batch_id)
+        days = distinct_days(batch)
+        known, is_deal = arrived.read(days), F.col("deal_id").isNotNull()
         lows = known.where(~is_deal).select(DAY, "game_id", "cheapest_price_ever").distinct()
         matches = lookup_join(known.where(is_deal).drop("cheapest_price_ever"), lows, [DAY, "game_id"], "inner")
         due = matches.where(F.col("sale_price") <= F.col("cheapest_price_ever")).select(*ALERT.fieldNames())
-        alerts.append(due.subtract(on_days(alerts.read(before=batch_id), days)), batch_id)
+        raised = alerts.read(days).where(F.col("batch_id") < batch_id).select(*ALERT.fieldNames())
+        _store(due.subtract(raised), alerts, batch_id)
 
     run_available(halves.where(F.col("game_id").isNotNull()), raise_alerts, checkpoint_of(location))
-    return alerts.read()
+    return alerts.read().select(*ALERT.fieldNames())

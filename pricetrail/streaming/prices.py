@@ -11,9 +11,8 @@ from pricetrail.functions.ordering import least_row, newest_first
 from pricetrail.functions.prices import has_price, usable_price
 from pricetrail.operators.facts import clean_deals
 from pricetrail.schemas import DAY, PRICE_TOTAL
-from pricetrail.sources.day_table import write_partitions
 from pricetrail.sources.storage import Location
-from pricetrail.streaming.runner import checkpoint_of, maintain_table, run_available
+from pricetrail.streaming.runner import maintain_table
 
 
 def _event_time() -> Column:
@@ -62,28 +61,39 @@ def store_windows(
     return maintain_table(periods, ["store_id", "period_start"], location)
 
 
+def _promotions(days: Column, sightings: Column, max_gap_days: int) -> Column:
+    """The runs in an ordered array of distinct days, each with the lowest price of its (day, price) sightings."""
+
+    def borders(step: int) -> Column:
+        def is_alone(day: Column, at: Column) -> Column:
+            return F.coalesce(F.abs(F.datediff(F.get(days, at + step), day)) > max_gap_days, F.lit(True))
+
+        return F.filter(days, is_alone)
+
+    def promotion(first: Column, last: Column) -> Column:
+        own = F.filter(sightings, lambda sighting: sighting[DAY].between(first, last))
+        return F.struct(
+            first.alias("first_date"),
+            last.alias("last_date"),
+            F.size(F.array_distinct(own[DAY])).alias("days_seen"),
+            F.array_min(own["price"]).alias("lowest_price"),
+        )
+
+    return F.zip_with(borders(-1), borders(1), promotion)
+
+
 def sale_sessions(raw_deals: DataFrame, location: Location, max_gap_days: int = 2) -> DataFrame:
     """Each game's promotions at each store: runs of days on sale that are at most ``max_gap_days`` apart.
 
-    A late day can merge two promotions into one, which no upsert can express, so every batch replaces the
-    table from the stream's state. A crash during that is repaired by the replay of the batch.
+    A late day can merge two promotions into one, so the table has one row with all promotions per game and
+    store, and a batch replaces the rows of the pairs that it touches. The state of a pair is its distinct days and
+    prices, however many deals it has.
     """
-    sales = clean_deals(raw_deals).where(
-        F.col("is_on_sale") & F.col("game_id").isNotNull() & F.col("store_id").isNotNull()
-    )
-    promotions = (
-        sales.groupBy("game_id", "store_id", F.session_window(_event_time(), f"{max_gap_days} days 12 hours"))
-        .agg(
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-            F.size(F.collect_set(DAY)).alias("days_seen"),
-            F.min(usable_price()).alias("lowest_price"),
-        )
-        .drop("session_window")
+    pair = ["game_id", "store_id"]
+    sales = clean_deals(raw_deals).where("is_on_sale").dropna(subset=pair)
+    seen = sales.groupBy(*pair).agg(
+        F.sort_array(F.collect_set(DAY)).alias("days"),
+        F.collect_set(F.struct(DAY, usable_price().alias("price"))).alias("sightings"),
     )
-
-    def replace_table(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("edition", F.lit("current")), location, replace=True, by=["edition"])
-
-    run_available(promotions, replace_table, checkpoint_of(location), "complete")
-    return location.spark.read.schema(promotions.schema).parquet(location.uri).select(*promotions.columns)
+    promotions = _promotions(F.col("days"), F.col("sightings"), max_gap_days).alias("promotions")
+    return maintain_table(seen.select(*pair, promotions), pair, location).select(*pair, F.inline("promotions"))

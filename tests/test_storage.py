@@ -8,6 +8,7 @@ import pytest
 from pricetrail.errors import StorageError
 from pricetrail.sources.batch_table import BatchTable, KeyedTable
 from pricetrail.sources.object_store import object_store_settings
+from pricetrail.sources.storage import Location
 from pricetrail.sources.workspace import materialize, temporary_workspace, workspace
 from tests.support import rows_of
 
@@ -22,6 +23,15 @@ def test_a_batch_counts_once_and_only_when_complete(spark, folder):
     assert sorted(rows_of(numbers.read())) == [(0,), (1,)]
 
 
+def test_only_the_batches_asked_for_are_probed(spark, folder, monkeypatch):
+    numbers, probed, exists = BatchTable(folder, spark.range(0).schema), [], Location.exists
+    for batch_id in range(4):
+        numbers.append(spark.range(batch_id))
+    monkeypatch.setattr(Location, "exists", lambda location: probed.append(location.name) or exists(location))
+    assert (numbers.read_batch(2).count(), numbers.next_batch_id()) == (2, 4)
+    assert probed.count("_SUCCESS") == 2
+
+
 def test_a_keyed_table_keeps_the_latest_rows_through_compactions(spark, folder):
     def change(batch_id):
         return spark.sql(f"SELECT {batch_id % 3} AS key, {batch_id} AS value")

@@ -17,7 +17,7 @@ from pricetrail.sources.tables import read_feeds, read_table, stream_table
 from pricetrail.sources.warehouse import FolderWarehouse
 from pricetrail.streaming import alerts, arrivals, history, prices
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_sql, database, day, rows_of
+from tests.support import assert_matches_sql, data_files, database, day, rows_of
 
 
 class Landing:
@@ -122,6 +122,29 @@ def test_a_late_day_merges_two_promotions(folder, landing):
     assert promotions(4, 4) == [(day(1), day(6), 4)]
 
 
+def test_a_batch_writes_the_promotions_of_its_own_pairs_only(spark, folder, tmp_path, landing):
+    landing.drop("raw_deals", [sale(1) | {"gameid": game_id} for game_id in "abc"])
+    prices.sale_sessions(landing.stream("raw_deals"), folder / "table")
+    before = data_files(tmp_path / "table")
+    landing.drop("raw_deals", [sale(9) | {"gameid": "b"}])
+    assert prices.sale_sessions(landing.stream("raw_deals"), folder / "table").count() == 4
+    written = dict(data_files(tmp_path / "table").items() - before.items())
+    assert rows_of(spark.read.parquet(*written), "game_id") == [("b",)]
+
+
+def test_alerts_open_only_the_days_of_their_batch(folder, tmp_path, landing):
+    def land_and_run(day_number):
+        landing.drop("raw_deals", [sale(day_number)])
+        game = {"info": {"gameid": "g"}, "cheapestpriceever": {"price": "2"}, DAY: day(day_number)}
+        landing.drop("raw_games", [game])
+        return alerts.low_price_alerts(landing.stream("raw_deals"), landing.stream("raw_games"), folder / "table")
+
+    assert land_and_run(1).count() == 1
+    for path in data_files(tmp_path / "table"):
+        Path(path).write_text("made unreadable for the test")
+    assert rows_of(land_and_run(2).where(f"{DAY} = '{day(2)}'"), "deal_id") == [("d",)]
+
+
 def test_a_lateness_limit_ignores_what_comes_after_it(folder, landing):
     for day_number in (100, 95, 1):
         landing.drop("raw_deals", [sale(day_number)])
