@@ -45,12 +45,13 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class MergeReport:
-    """``changes`` has the inserted and updated rows, with ``change_kind`` and ``previous_sale_price``."""
+    """``changes`` has the rows inserted and updated on ``days``, with ``change_kind`` and ``previous_sale_price``."""
 
     inserted: int
     updated: int
     unchanged: int
     changes: DataFrame
+    days: list[date]
 
     def counts(self) -> dict[str, int]:
         return {name: getattr(self, name) for name in _CHANGE_KINDS}
@@ -158,9 +159,9 @@ def merge_corrections(master: DataFrame, warehouse: Warehouse) -> MergeReport:
         days=day_numbers(changed),
         **{name: F.count_if(kind == name) for name in _CHANGE_KINDS},
     )
-    changes = compared.where(changed)
-    if measured.days:
-        warehouse.upsert(changes.select(*COLUMNS), as_days(measured.days))
-    report = MergeReport(measured.inserted, measured.updated, measured.unchanged, changes)
+    changes, days = compared.where(changed), as_days(measured.days)
+    if days:
+        warehouse.upsert(changes.select(*COLUMNS), days)
+    report = MergeReport(measured.inserted, measured.updated, measured.unchanged, changes, days)
     log.info("merged: %s", report.counts())
     return report

@@ -78,9 +78,11 @@ def csv_folder_first_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_warehouse_corrections(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the master into the warehouse with updates, and return the inserted and updated rows."""
+    """Merge the master into the warehouse with updates, and return the inserted and updated rows as now stored."""
     warehouse = WarehouseClone(_prices(spark, tables), workspace(spark) / "warehouse")
-    return load.merge_corrections(_typed_master(spark, tables), warehouse).changes
+    report = load.merge_corrections(_typed_master(spark, tables), warehouse)
+    changes = report.changes.select(*KEY, "change_kind", "previous_sale_price")
+    return warehouse.read(report.days).join(changes, KEY).select(report.changes.columns)
 
 
 def daily_run_end_to_end(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,10 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pricetrail.errors import KeyViolationError
 from pricetrail.operators.master import type_master
 from pricetrail.plans.load import key_violations, load_warehouse, merge_corrections
+from pricetrail.queries.sql import statement
 from pricetrail.schemas import DAY, WAREHOUSE
 from pricetrail.sources.jdbc import JdbcWarehouse
+from pricetrail.sources.tables import read_table
 from pricetrail.sources.warehouse import FolderWarehouse, WarehouseClone
-from tests.support import assert_same_rows, data_files, day, price_row, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, data_files, database, day, price_row, rows_of, table
 
 
 @pytest.fixture
@@ -126,6 +128,21 @@ def test_a_merge_replaces_differing_rows_whole(master, warehouse, folder):
     assert merge_corrections(corrected, warehouse).counts() == {"inserted": 0, "updated": 0, "unchanged": 4}
 
 
+def test_a_load_and_a_merge_of_the_samples_into_a_table_folder_that_holds_their_warehouse(spark, sample_tables, folder):
+    warehouse, expected = FolderWarehouse(folder / "warehouse"), database(sample_tables)
+    warehouse.append(read_table(spark, sample_tables, "warehouse_prices"))
+    rows = type_master(read_table(spark, sample_tables, "master_rows"))
+    load_warehouse(rows, warehouse, folder / "audit")
+    assert_matches_sql(warehouse.read(), expected, statement("idempotent_load"))
+
+    assert merge_corrections(rows, warehouse).updated > 0
+    merged = f"""
+        WITH chosen AS ({statement("warehouse_append")})
+        FROM chosen UNION ALL BY NAME FROM warehouse_prices ANTI JOIN chosen USING (deal_id, snapshot_date)
+    """
+    assert_matches_sql(warehouse.read(), expected, merged)
+
+
 def test_a_clone_shows_its_changes_on_top_of_the_original(spark, master, folder):
     original = table(spark, "warehouse_prices", [price_row("a", 1), price_row("b", 1), price_row("c", 2)])
     clone = WarehouseClone(original, folder / "clone")

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on large and lopsided data."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pricetrail.analytics.market import rating_price_correlation
 from pricetrail.operators.facts import Feeds, price_fact
 from pricetrail.operators.joins import broadcast_if_small, lookup_join, with_group_totals
 from pricetrail.operators.ranking import top_per_group
+from pricetrail.operators.similarity import similar_sets
 from pricetrail.queries import feeds, landing, loading
 from pricetrail.schemas import DAY, TABLES
 from pricetrail.sources.day_table import DayTable
@@ -72,6 +74,15 @@ def test_a_hot_game_and_a_hot_store_are_split_in_the_price_fact(cramped):
     assert largest_task_share(price_fact(Feeds(deals, games, feed("raw_stores", ids, storeid=F.reverse(key))))) < 0.1
 
 
+def test_a_stem_that_a_third_of_all_sets_share_is_no_hot_signature(cramped):
+    stem = "array('a', 'b', 'c', 'd', 'e', 'f', 'g')"
+    sets = cramped.range(ROWS).selectExpr(
+        "string(id) AS name", f"array_append(IF(id % 3 = 0, {stem}, array()), string(greatest(id, 3))) AS tokens"
+    )
+    # Comparing all sets on the stem would take 800 million pairs.
+    assert sorted(rows_of(similar_sets(sets, Fraction(4, 5)))) == [("0", "3", 1.0), ("1", "2", 1.0)]
+
+
 def test_a_large_day_is_written_by_many_tasks_and_a_small_one_as_one_file(cramped, tmp_path):
     rows = lopsided(cramped).withColumn(DAY, F.when(F.col("key") == "1", day(1)).otherwise(day(2)))
     stored = DayTable(Location(cramped, str(tmp_path)), rows.schema)
