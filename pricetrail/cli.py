@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pricetrail.errors import PriceTrailError, StorageError
 from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
 from pricetrail.operators.master import type_master
-from pricetrail.plans import archive, collectors, daily_run, dashboard, ingest, load, publish, refresh
+from pricetrail.plans import archive, collectors, daily_run, dashboard, ingest, load, publish, refresh, upkeep
 from pricetrail.queries.catalog import all_queries
 from pricetrail.session import build_session
 from pricetrail.sources.csv_files import read_csv_files
@@ -178,6 +178,18 @@ def _publish(spark: SparkSession, args: Namespace) -> dict:
     return {"published": args.master}
 
 
+def _compact(spark: SparkSession, args: Namespace) -> dict:
+    """Merge the small files of each day in the history or in a table-folder warehouse."""
+    table = _history(spark, args) if args.history else FolderWarehouse(Location(spark, args.warehouse))
+    return upkeep.compact_days(table)._asdict()
+
+
+def _review_lake(spark: SparkSession, args: Namespace) -> dict:
+    """List the old raw days that may be deleted because the history has all their facts, and those that may not."""
+    review = sorted(upkeep.review_raw_days(_lake(spark, args), _history(spark, args)).collect())
+    return {outcome: [str(day[0]) for day in review if day.outcome == outcome] for outcome in ("expired", "held")}
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Refresh the dashboard's extracts at --output, for all days unless dates are given."""
     dashboard.refresh_dashboard(_warehouse(spark, args).read(), Location(spark, args.output), args.days)
@@ -230,6 +242,8 @@ def build_parser() -> ArgumentParser:
     add("merge", _merge, "--master --warehouse", f"{database} --backslash-escapes")
     add("import", _import, "--master --history", "--backslash-escapes")
     add("publish", _publish, "--history --master", "--single-file")
+    add("compact", _compact, "--history|--warehouse")
+    add("review-lake", _review_lake, "--lake --history")
     add("dashboard", _dashboard, "--warehouse --output", f"--date {database}")
     add("follow", _follow, "--tables --output").add_argument("name", choices=FOLLOWERS)
     names = sorted(all_queries())

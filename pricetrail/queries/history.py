@@ -5,16 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.days import snapshot_calendar
+from pricetrail.operators.days import distinct_days, snapshot_calendar
 from pricetrail.operators.facts import Feeds, price_fact
 from pricetrail.operators.master import append_rows, split_master_files, stringify, type_master
-from pricetrail.plans import archive, collectors, publish, refresh
-from pricetrail.schemas import DAY
+from pricetrail.plans import archive, collectors, ingest, publish, refresh, upkeep
+from pricetrail.schemas import DAY, ENTITIES
 from pricetrail.sources import master_csv
 from pricetrail.sources.feeds import FeedTables
 from pricetrail.sources.history import History
+from pricetrail.sources.lake import ScratchLake
+from pricetrail.sources.service import ListingService
 from pricetrail.sources.tables import read_feeds, read_spread, read_table
-from pricetrail.sources.workspace import workspace
+from pricetrail.sources.workspace import materialize, workspace
 
 
 def _master(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,6 +98,19 @@ def rebuild_relanded_days(spark: SparkSession, tables: str) -> DataFrame:
     return history.read()
 
 
+def expire_raw_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Land all feeds in a lake of this run's own, delete the old days that the history holds, and count the rest."""
+    listings, lake, history = read_feeds(spark, tables), ScratchLake(spark), migrated_history(spark, tables)
+    days = ListingService(listings).days()
+    for entity, listing in zip(ENTITIES, listings, strict=True):
+        ingest.land_listing(listing, entity, lake, days)
+    refresh.refresh_history(_landed(spark, tables), history)
+
+    review = materialize(upkeep.review_raw_days(lake, history).join(lake.records_per_day("records_before"), DAY))
+    lake.delete_days(distinct_days(review.where("outcome = 'expired'")))
+    return review.join(lake.records_per_day("records_after"), DAY, "left").fillna(0)
+
+
 def raw_files_to_history(spark: SparkSession, tables: str) -> DataFrame:
     """Transform the raw files of every collector that has no missing or broken file, and return the history."""
     folder = workspace(spark)

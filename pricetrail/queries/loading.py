@@ -1,14 +1,16 @@
 """Loading the warehouse, as a whole and step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.operators import key_summary, keys
 from pricetrail.operators.days import on_days_of
 from pricetrail.operators.master import master_keys, split_master_files, type_master
 from pricetrail.plans import archive, daily_run, load
-from pricetrail.schemas import KEY
+from pricetrail.schemas import COLUMNS, KEY
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.master_csv import read_master, write_master
 from pricetrail.sources.service import ListingService
 from pricetrail.sources.tables import read_feeds, read_spread, read_table
 from pricetrail.sources.warehouse import FolderWarehouse, WarehouseClone
@@ -69,6 +71,15 @@ def idempotent_load(spark: SparkSession, tables: str) -> DataFrame:
     return warehouse.read()
 
 
+def load_published_master(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the master as one CSV file, insert that file's unseen keys, and return the whole warehouse."""
+    folder = workspace(spark)
+    master, warehouse = folder / "master.csv", WarehouseClone(_prices(spark, tables), folder / "warehouse")
+    write_master(read_table(spark, tables, "master_rows"), master, single_file=True)
+    archive.load_master(master, warehouse, folder / "audit")
+    return warehouse.read()
+
+
 def csv_folder_first_load(spark: SparkSession, tables: str) -> DataFrame:
     """Create a warehouse from the archived master files, and return it."""
     folder = workspace(spark)
@@ -94,6 +105,19 @@ def daily_run_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     return warehouse.read()
 
 
+def daily_run_through_master(spark: SparkSession, tables: str) -> DataFrame:
+    """Run every day of the stored listings by way of the published master, and return the whole warehouse.
+
+    ``master_records`` is the number of records that the master has for the row's key afterwards.
+    """
+    folder, service = workspace(spark), ListingService(read_feeds(spark, tables))
+    master, warehouse = folder / "master.csv", WarehouseClone(_prices(spark, tables), folder / "warehouse")
+    write_master(read_table(spark, tables, "master_rows"), master, single_file=True)
+    daily_run.run_through_master(service, Lake(folder / "lake"), master, warehouse, folder / "audit", service.days())
+    counted = warehouse.read().join(master_keys(read_master(master)).groupBy(*KEY).count(), KEY, "left")
+    return counted.select(*COLUMNS, F.zeroifnull("count").alias("master_records"))
+
+
 def approx_loaded_key_screen(spark: SparkSession, tables: str) -> DataFrame:
     """Store a Bloom filter of the warehouse's keys, and screen the master's keys against it."""
     summary = materialize(key_summary.summarize_keys(_prices(spark, tables)))

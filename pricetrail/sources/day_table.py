@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricetrail.operators.master import require_same_columns
 from pricetrail.schemas import DAY
-from pricetrail.sources.storage import Location
+from pricetrail.sources.storage import Location, unique_name
 from pricetrail.sources.tables import empty_table
 
 
@@ -66,13 +66,34 @@ class DayTable:
     def __init__(self, location: Location, schema: StructType):
         self.location = location
         self.schema = schema
+        self._swapping = location / "_swapping"
+
+    def _settle_swaps(self) -> None:
+        """Put back a day whose replacement never arrived. One that was replaced is kept under ``_previous``."""
+        for name in self._swapping.names():
+            replaced = (self.location / name).exists()
+            target = self.location / "_previous" / unique_name() / name if replaced else self.location / name
+            (self._swapping / name).rename(target)
+
+    def swap_in(self, folder: Location) -> None:
+        """Replace a day's folder by a finished one of the same name. After a crash, the next access settles it."""
+        (self.location / folder.name).rename(self._swapping / folder.name)
+        folder.rename(self.location / folder.name)
+        self._settle_swaps()
+
+    def folders(self) -> list[str]:
+        """The names of the days' folders, with the one for rows that have no day."""
+        self._settle_swaps()
+        return [name for name in self.location.names() if name.startswith(f"{DAY}=")]
 
     def days(self) -> list[date]:
         """The stored days, taken from the folder names."""
+        self._settle_swaps()
         return stored_days(self.location)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days; by default all rows, those without a day included."""
+        self._settle_swaps()
         return read_days(self.location, self.schema, days)
 
     def append(self, rows: DataFrame) -> int:

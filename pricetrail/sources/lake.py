@@ -2,8 +2,9 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.errors import BrokenSnapshotError
@@ -13,6 +14,7 @@ from pricetrail.operators.facts import Feeds
 from pricetrail.schemas import DATE, DAY, ENTITIES, FEED_COLUMNS, FEED_JSON, TEXT, record
 from pricetrail.sources.day_table import read_days, stored_days, write_partitions
 from pricetrail.sources.storage import Location
+from pricetrail.sources.workspace import workspace
 from pricetrail.sources.write_notes import WriteNotes
 
 
@@ -62,3 +64,20 @@ class Lake:
             if missing := sorted(set(days).difference(stored_days(self.location / entity))):
                 raise BrokenSnapshotError(f"no {entity} were landed for {', '.join(map(str, missing))}")
         return Feeds(*(self.read_feed(entity, days) for entity in ENTITIES))
+
+    def records_per_day(self, name: str) -> DataFrame:
+        """Per day, as ``name``, the number of records in the files of all three feeds."""
+        feeds = [self.read_feed(entity).select(DAY) for entity in ENTITIES]
+        return reduce(DataFrame.union, feeds).groupBy(DAY).agg(F.count("*").alias(name))
+
+
+class ScratchLake(Lake):
+    """A lake in a new folder of this run's own. It is the only kind from which the library deletes days."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(workspace(spark))
+
+    def delete_days(self, days: Collection[date]) -> None:
+        for entity in ENTITIES:
+            for day in days:
+                self.location.discard(f"{entity}/{DAY}={day.isoformat()}")

@@ -101,12 +101,20 @@ class Location:
             raise StorageError(f"cannot move {self.uri} to {target.uri}")
 
 
-def session_folder(parent: Location, prefix: str) -> Location:
-    """Make a new folder that is removed when the application ends."""
-    folder = parent / f"{prefix}-{unique_name()}"
-    folder.make_folder()
-    folder._fs.deleteOnExit(folder._path)
-    return folder
+class SessionFolder(Location):
+    """A new folder that is removed when the application ends. All that it holds was written by this run."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{unique_name()}").uri)
+        self._fs = parent._fs
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self, name: str) -> None:
+        """Remove something below this folder now instead of at the end."""
+        if ".." in name:
+            raise StorageError(f"{name} may lie outside {self.uri}")
+        self._fs.delete((self / name)._path, True)
 
 
 @contextmanager

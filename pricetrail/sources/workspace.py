@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.errors import StorageError
-from pricetrail.sources.storage import Location, session_folder, temporary_folder, unique_name
+from pricetrail.sources.storage import Location, SessionFolder, temporary_folder, unique_name
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -23,9 +23,9 @@ def _shared_folder(spark: SparkSession) -> Location:
     raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def workspace(spark: SparkSession) -> Location:
+def workspace(spark: SparkSession) -> SessionFolder:
     """A new scratch folder that lasts as long as the application, so lazy results can keep reading from it."""
-    return session_folder(_shared_folder(spark), "pricetrail")
+    return SessionFolder(_shared_folder(spark), "pricetrail")
 
 
 def temporary_workspace(spark: SparkSession) -> AbstractContextManager[Location]:

@@ -136,6 +136,8 @@ def test_each_stage_runs_alone_and_for_today_by_default(pricetrail, tmp_path, fo
     assert pricetrail("refresh", "lake history")["rows_written"] == 2
     assert pricetrail("backfill", "lake history")["rows_written"] == 0
     assert pricetrail("load", "history warehouse audit", "--strict")["rows_loaded"] == 2
+    assert pricetrail("compact", "warehouse")["days_rewritten"] == 0
+    assert pricetrail("review-lake", "lake history") == {"expired": [], "held": []}
 
 
 def test_a_published_master_can_be_imported_and_merged(pricetrail, tmp_path, folder, odd_tables):
