@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from random import Random
+from typing import NamedTuple
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -55,7 +56,20 @@ _CONTEXTS = [
 _DICTIONARY_BYTES = 1 << 14
 _DICTIONARY_SAMPLES = 2000
 _LEVEL = 19
-_SPAN = "struct<kind string, start int, end int, value_start int, novelty double>"
+_FINDING = "struct<kind string, start int, end int, value_start int, novelty double>"
+
+
+class Finding(NamedTuple):
+    """A span, where the secret itself starts within it, and that secret's novelty."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    novelty: float
+
+    def secret(self) -> Span:
+        return Span("secret", self.value_start, self.end)
 
 
 def identifier_dictionary(words: Sequence[str] = IDENTIFIER_WORDS) -> bytes:
@@ -95,7 +109,7 @@ class SecretScanner:
     min_novelty: float = 5.0
     context_chars: int = 256
 
-    def _scan(self, text: str, compressor: zstandard.ZstdCompressor) -> Iterator[tuple]:
+    def _scan(self, text: str, compressor: zstandard.ZstdCompressor) -> Iterator[Finding]:
         candidates = sorted(set(_candidates(text)), key=lambda c: (c[0].start, KINDS.index(c[0].kind), -c[0].end))
         if not candidates:
             return
@@ -111,10 +125,10 @@ class SecretScanner:
             novelty = 8 * marginal / len(value)
             if span.kind != NOVEL or (novelty >= self.min_novelty and span.end > covered):
                 covered = max(covered, span.end)
-                yield *span, start, novelty
+                yield Finding(*span, start, novelty)
 
-    def spans(self, texts: list[str]) -> list[list[tuple]]:
-        """Each text's (kind, start, end, value_start, novelty), sorted by start and then in the order of the kinds."""
+    def spans(self, texts: list[str]) -> list[list[Finding]]:
+        """Each text's findings, sorted by start and then in the order of the kinds."""
         compressor = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(self.dictionary))
         return [list(self._scan(text, compressor)) for text in texts]
 
@@ -122,7 +136,7 @@ class SecretScanner:
 def find_secrets(
     documents: DataFrame, scanner: SecretScanner | None = None, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per input row: its id, the ``spans`` (kind, start, end, value_start, novelty) of secrets, and ``redacted_text``.
+    """Per input row: its id, each :class:`Finding` in ``spans``, and ``redacted_text`` with ``<SECRET>`` for them.
 
     Always reported are a value of 6 or more characters assigned to a password, secret, token or API key (``assign``),
     a cloud access key id (``access``), and 24 or more hexadecimal digits (``hex``). Other strings in a sensitive
@@ -132,5 +146,5 @@ def find_secrets(
     are. A null or empty text has no spans and stays as it is. Other columns are ignored.
     """
     scanner = scanner or SecretScanner(identifier_dictionary())
-    spans, redacted = scanned(documents[text_column], scanner.spans, _SPAN)
+    spans, redacted = scanned(documents[text_column], scanner.spans, _FINDING, Finding.secret)
     return documents.select(id_column, spans.alias("spans"), redacted.alias("redacted_text"))

@@ -1,6 +1,6 @@
 """Stretches of a text that a scanner has found, and the text without them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,21 +22,27 @@ def ascii_lower(text: str) -> str:
     return text.encode("ascii", "replace").lower().decode("ascii")
 
 
-def redact(text: str, spans: Sequence[tuple]) -> str:
-    """Replace spans, sorted by start, with ``<KIND>``. Spans that overlap become one, named after the first."""
+def redact(text: str, spans: Iterable[Span]) -> str:
+    """Replace each span with ``<KIND>``. Spans that overlap become one, named after the first."""
     parts, done = [], 0
-    for kind, start, end, *_ in spans:
+    for kind, start, end in sorted(spans, key=lambda span: span.start):
         if start >= done:
             parts += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
-def scanned(text: Column, scan: Callable[[list[str]], list[list[tuple]]], span_type: str) -> tuple[Column, Column]:
-    """The spans that ``scan`` finds, and the redacted text. Only texts that change travel back from Python."""
+def scanned(
+    text: Column,
+    scan: Callable[[list[str]], list[list[tuple]]],
+    finding_type: str,
+    to_hide: Callable[[tuple], Span] = lambda finding: finding,
+) -> tuple[Column, Column]:
+    """What ``scan`` finds, and the text without it. Only texts that change travel back from Python."""
 
     def results(texts: list[str]) -> list[tuple]:
-        return [(spans, redact(each, spans) if spans else None) for each, spans in zip(texts, scan(texts), strict=True)]
+        scans = zip(texts, scan(texts), strict=True)
+        return [(findings, redact(each, map(to_hide, findings)) if findings else None) for each, findings in scans]
 
-    result = map_texts(text, results, f"struct<spans array<{span_type}>, redacted string>")
-    return result["spans"], F.coalesce(result["redacted"], text)
+    result = map_texts(text, results, f"struct<findings array<{finding_type}>, redacted string>")
+    return result["findings"], F.coalesce(result["redacted"], text)

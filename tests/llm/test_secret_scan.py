@@ -97,6 +97,6 @@ def test_issuer_prefixes_and_key_blocks_are_contexts_of_their_own(scanner):
 
 def test_redaction_and_odd_rows(spark):
     rows = [(1, "😀 password = hunter22!"), (None, f"{LONG_TEXT} auth: {random_key(1)}")]
-    expected = [(1, "😀 <ASSIGN>!"), (None, f"{LONG_TEXT} auth: <NOVEL>"), *ODD_ROWS]
+    expected = [(1, "😀 password = <SECRET>!"), (None, f"{LONG_TEXT} auth: <SECRET>"), *ODD_ROWS]
     assert_same_rows(rows_of(find_secrets(documents(spark, [*rows, *ODD_ROWS])), "doc_id", "redacted_text"), expected)
     assert rows_of(find_secrets(documents(spark, []))) == []
