@@ -25,7 +25,7 @@ from pricetrail.llm.tokenizing import TextEncoder
 from pricetrail.sources.workspace import materialize_measured
 
 # How many leftover tokens one task of the merge takes.
-TOKENS_PER_MERGE = 1 << 24
+TOKENS_PER_MERGE = 1 << 21
 
 _ID_BYTES = 4
 _ENCODED_BYTES = 3 << 20
