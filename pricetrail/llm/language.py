@@ -7,8 +7,10 @@ the highest count wins.
 """
 
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ ORDERS = (1, 3, 5)
 _CHAIN = 0x9E3779B1
 _PROBES = (0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 23
 
 
 def _letter(character: str) -> int:
@@ -104,15 +106,16 @@ def _tally(language: str, hashes: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = defaultdict(list), 0
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            texts, held = batch["text"].filter(pc.equal(batch["lang"], language)), []
-            for block in (block for part in text_slices(texts) for block in blocks(part)):
-                if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-                    yield _tally(language, held)
-                    held = []
-                held += [hashes for _, hashes in _ngrams(block)]
-            yield _tally(language, held)
+            texts = text_slices(batch["text"].filter(pc.equal(batch["lang"], language)))
+            for _, hashes in (ngrams for part in texts for block in blocks(part) for ngrams in _ngrams(block)):
+                held[language].append(hashes)
+                if (size := size + len(hashes)) >= _COUNTED_AT_ONCE:
+                    yield from starmap(_tally, held.items())
+                    held, size = defaultdict(list), 0
+    yield from starmap(_tally, held.items())
 
 
 def train_language_filters(
