@@ -123,7 +123,11 @@ def _shingles(normalized: str, width: int) -> Column:
         return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
 
     # As the argument of a lambda the words are split once, not once per shingle.
-    return F.transform(F.array(F.split(normalized, " ")), of)[0]
+    return F.array_distinct(F.transform(F.array(F.split(normalized, " ")), of)[0])
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
 
 
 def find_contamination(
@@ -162,9 +166,10 @@ def find_contamination(
     agreements = lookup_join(sketches, signatures, ["partition", "value"], "inner").groupBy("suspect", "item", "quorum")
     candidates = agreements.count().where("count >= quorum").select("suspect", "item")
 
-    texts = suspects.select("suspect", F.col("words").alias("document_words")).distinct()
+    texts = suspects.select("suspect", _spaced(F.col("words")).alias("document")).distinct()
     pairs = lookup_join(lookup_join(candidates, wordings, ["item"], "inner"), texts, ["suspect"], "inner")
-    shared = F.size(F.array_intersect(_shingles("document_words", shingle_words), _shingles("words", shingle_words)))
+    # Searching for the item's few shingles takes no memory, however long the document is.
+    shared = F.size(F.filter(_shingles("words", shingle_words), lambda each: F.contains("document", _spaced(each))))
     verified = pairs.select("suspect", "item", "size", "required", computed_here(shared).alias("shared"))
     found = lookup_join(verified.where("shared >= required"), items.select("item", "item_id").distinct(), ["item"])
     return lookup_join(suspects.select("id", "suspect").distinct(), found, ["suspect"], "inner").select(
