@@ -5,6 +5,8 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of Parque
 and every stage gives no rows for no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,19 @@ from pricetrail.llm.queries import END_OF_DOCUMENT, labelled_quality_model, read
 from pricetrail.llm.simhash import drop_near_duplicates
 from pricetrail.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Each is judged by its text alone, a null one as empty."""
-    return docs.where(quality_score(docs["text"], labelled_quality_model(spark, sf_dir)) >= MIN_SCORE)
+    """Drop the rows that the quality classifier rejects. Each is judged by its text alone, a null one as empty.
+
+    Without a single usable label there is nothing to judge by, and every row stays.
+    """
+    model = labelled_quality_model(spark, sf_dir)
+    if not model.terms:
+        log.warning("%s has no labelled document, so none is rejected for its quality", sf_dir)
+        return docs
+    return docs.where(quality_score(docs["text"], model) >= MIN_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
