@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pricetrail.llm.queries import read_corpus_table, tokenizer_file
 from pricetrail.sources.workspace import materialize
-from tests.llm.corpus import ODD_ROWS, documents, sample_rows
+from tests.llm.corpus import ODD_ROWS, documents, frame, sample_rows
 from tests.llm.test_decontamination import plain_contamination
 from tests.llm.test_packing import own_bytes, plain_ids, sequence_lengths
 from tests.llm.test_pii import plain_spans
@@ -43,3 +43,9 @@ def test_a_stage_takes_odd_rows_and_none(spark, sample_tables, name, stage):
     assert name == "packing" or result.dtypes == given.dtypes
     assert {None, 1} <= {row[0] for row in rows_of(result)}
     assert rows_of(stage(spark, documents(spark, []), sample_tables)) == []
+
+
+def test_missing_labels_do_not_empty_the_corpus(spark, tmp_path):
+    documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, documents(spark, ODD_ROWS), str(tmp_path)).count() == len(ODD_ROWS)
