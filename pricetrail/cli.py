@@ -8,7 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.errors import PriceTrailError, StorageError
 from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
@@ -16,13 +16,12 @@ from pricetrail.operators.master import type_master
 from pricetrail.plans import archive, collectors, daily_run, dashboard, ingest, load, publish, refresh, upkeep
 from pricetrail.queries.catalog import all_queries
 from pricetrail.session import build_session
-from pricetrail.sources.csv_files import read_csv_files
+from pricetrail.sources.csv_files import read_csv_files, read_whole_csv
 from pricetrail.sources.feeds import FeedSource
 from pricetrail.sources.files import SnapshotFolders, read_collector_folders
 from pricetrail.sources.history import History
 from pricetrail.sources.jdbc import JdbcWarehouse
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.master_csv import read_master
 from pricetrail.sources.rest import FetchPolicy, HttpTransport
 from pricetrail.sources.service import ListingService, PriceService, RestService
 from pricetrail.sources.storage import Location, latest_edition
@@ -96,6 +95,10 @@ def _dialect(args: Namespace) -> Dialect:
     return BACKSLASH_ESCAPES if args.backslash_escapes else DOUBLED_QUOTES
 
 
+def _master_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_whole_csv(latest_edition(Location(spark, args.master)), _dialect(args))
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.warehouse.startswith("jdbc:"):
         return FolderWarehouse(Location(spark, args.warehouse))
@@ -162,14 +165,12 @@ def _load_archive(spark: SparkSession, args: Namespace) -> dict:
 
 def _merge(spark: SparkSession, args: Namespace) -> dict:
     """Merge a corrected master into the warehouse, updating the rows that differ."""
-    master = type_master(read_master(Location(spark, args.master), _dialect(args)))
-    return load.merge_corrections(master, _warehouse(spark, args)).counts()
+    return load.merge_corrections(type_master(_master_rows(spark, args)), _warehouse(spark, args)).counts()
 
 
 def _import(spark: SparkSession, args: Namespace) -> dict:
     """Take the days of an existing master over into the history."""
-    master = read_master(Location(spark, args.master), _dialect(args))
-    return {"rows_written": publish.import_master(master, _history(spark, args))}
+    return {"rows_written": publish.import_master(_master_rows(spark, args), _history(spark, args))}
 
 
 def _publish(spark: SparkSession, args: Namespace) -> dict:

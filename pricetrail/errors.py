@@ -13,6 +13,10 @@ class ColumnMismatchError(PriceTrailError):
     """New rows and stored rows do not have the same columns."""
 
 
+class DamagedRecordError(PriceTrailError):
+    """A master that has to be taken whole has a wrong header or a record that cannot be read."""
+
+
 class KeyViolationError(PriceTrailError):
     """A strict load met rows whose key is null or repeated."""
 

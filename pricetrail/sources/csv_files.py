@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pricetrail.errors import DamagedRecordError
 from pricetrail.functions.csv_text import Dialect
 from pricetrail.operators.master import judge_records
+from pricetrail.schemas import COLUMNS
 from pricetrail.sources.file_streams import bounded_batches, list_files, open_file, spread_files
 from pricetrail.sources.storage import Location
+from pricetrail.sources.workspace import materialize
 
 PART_BYTES = 1 << 18
 MAX_RECORD_BYTES = 1 << 26
@@ -64,3 +68,11 @@ def read_csv_files(location: Location, dialect: Dialect) -> DataFrame:
     as_text = {"header": F.col("header").cast("string"), "records": F.col("records").cast("array<string>")}
     spread = files.mapInArrow(read, from_arrow_schema(_PARTS)).hint("rebalance", "file_path", "records_before")
     return judge_records(spread.withColumns(as_text), dialect)
+
+
+def read_whole_csv(location: Location, dialect: Dialect) -> DataFrame:
+    """The text cells and ``file_path`` of all records, with ``""`` as empty text. Any damage is an error."""
+    records = materialize(read_csv_files(location, replace(dialect, exact=True)))
+    if damaged := records.where("reason IS NOT NULL").select("file_path", "record_no", "reason").first():
+        raise DamagedRecordError(f"record {damaged.record_no} of {damaged.file_path}: {damaged.reason}")
+    return records.select(*COLUMNS, "file_path")

@@ -10,7 +10,7 @@ from pricetrail.cli import main
 from pricetrail.errors import ServiceError
 from pricetrail.plans.dashboard import EXTRACTS, read_extract
 from pricetrail.plans.ingest import ingest_snapshots
-from pricetrail.schemas import DAY
+from pricetrail.schemas import DAY, EXTERNAL_COLUMNS
 from pricetrail.sources.history import History
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.master_csv import read_master, write_master
@@ -149,6 +149,16 @@ def test_a_published_master_can_be_imported_and_merged(pricetrail, tmp_path, fol
     assert pricetrail("merge", "master warehouse")["inserted"] == FolderWarehouse(folder / "warehouse").read().count()
 
 
+def test_an_import_takes_every_file_of_a_folder_or_none(pricetrail, folder):
+    text = ",".join(EXTERNAL_COLUMNS) + "\n,,d" + "," * 14 + "2024-01-01\n"
+    for name in ("a.csv", "_old/b.csv"):
+        (folder / "master" / name).write_text(text)
+    assert pricetrail("import", "master history") == {"rows_written": 2}
+    (folder / "master" / ".c.csv").write_text(text + "too,short\n")
+    assert "record 2 of .c.csv: wrong_cell_count" in pricetrail("import", "master history", status=1)
+    assert History(folder / "history").finished_days() == [day(1)]
+
+
 @pytest.fixture
 def awkward_listings(tmp_path):
     """A day of made-up deals whose titles CSV readers stumble over, each under its number as the id."""
