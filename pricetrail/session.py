@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the skew split.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Listing the folders of a few months takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # Noting the Python line behind every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
