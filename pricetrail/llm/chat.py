@@ -3,7 +3,7 @@
 A task handles at most ``part_turns`` turns of a conversation at a time. A longer conversation is cut into parts, and
 its repair is still the cheapest for the whole: each part reports its cost from every state of the automaton to every
 other, the best path through those small tables fixes the state at each cut, and the parts are then rendered in
-parallel.
+parallel. The tables are combined in a tree, so that a task holds a bounded number of them too.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 from pricetrail.llm.batches import limit_arrow_batches
 from pricetrail.llm.role_repair import FINAL, ROLES, START, STATES, RepairCosts, cheapest_paths, ending
 from pricetrail.operators.joins import lookup_join
-from pricetrail.sources.workspace import materialize
+from pricetrail.sources.workspace import materialize, materialize_measured
 
 # Other names that chat logs use for the roles. Reading them is not an edit.
 ROLE_ALIASES = {
@@ -32,6 +32,9 @@ ROLE_ALIASES = {
 }
 
 _ORDER = ["unnumbered", "turn", "rank", "text_hash"]
+_PART = ["conversation", "part"]
+_CROSSINGS = "array<struct<entry string, exit string, cost long>>"
+_STATES = "struct<entry string, exit string>"
 _RENDERED = """struct<
     text string, messages array<struct<role string, start int, end int, turns int, trained boolean>>,
     n_turns int, n_merged int, n_inserted int, n_relabelled int, repair_cost long>"""
@@ -52,9 +55,14 @@ class ChatTemplate:
         return text
 
 
+def _entry_and_exit(states: dict | None) -> tuple[str, str | None]:
+    """The states around a stretch of turns. Without any it is a whole conversation, which may end in any state."""
+    return (states["entry"], states["exit"]) if states else (START, None)
+
+
 def _render(turns: list[dict], states: dict | None, costs: RepairCosts, template: ChatTemplate) -> tuple:
     """One part's result. Only the last part, which has no exit state, closes its last message."""
-    entry, exit_state = (states["entry"], states["exit"]) if states else (START, None)
+    entry, exit_state = _entry_and_exit(states)
     paths = costs.repairs([turn["role"] for turn in turns], entry)
     edits = paths[exit_state or costs.best_exit(paths)][1]
     messages = [(entry, [])]
@@ -87,14 +95,24 @@ def _crossing_costs(roles: list[str | None], costs: RepairCosts) -> list[tuple]:
     return [(entry, state, cost) for entry in STATES for state, (cost, _) in costs.repairs(roles, entry).items()]
 
 
-def _states_at_cuts(parts: list[dict], costs: RepairCosts) -> list[tuple]:
-    steps = [{state: [] for state in STATES} for _ in parts]
-    for moves, part in zip(steps, parts, strict=True):
-        for crossing in part["crossings"]:
+def _paths_through(chain: list[list[dict]], entry: str) -> dict[str, tuple[int, list[str]]]:
+    """For each state after a chain of cost tables, the least cost, and the state in which each table is entered."""
+    steps = [{state: [] for state in STATES} for _ in chain]
+    for moves, crossings in zip(steps, chain, strict=True):
+        for crossing in crossings:
             moves[crossing["entry"]].append((crossing["exit"], crossing["cost"], crossing["entry"]))
-    paths = cheapest_paths(START, steps)
-    entries = paths[costs.best_exit(paths)][1]
-    return list(zip(entries, [*entries[1:], None], strict=True))
+    return cheapest_paths(entry, steps)
+
+
+def _chain_costs(chain: list[list[dict]]) -> list[tuple]:
+    return [(entry, state, cost) for entry in STATES for state, (cost, _) in _paths_through(chain, entry).items()]
+
+
+def _states_at_cuts(chain: list[list[dict]], states: dict | None, costs: RepairCosts) -> list[tuple]:
+    entry, exit_state = _entry_and_exit(states)
+    paths = _paths_through(chain, entry)
+    entries = paths[exit_state or costs.best_exit(paths)][1]
+    return list(zip(entries, [*entries[1:], exit_state], strict=True))
 
 
 def _per_row(function: Callable, result_type: str, *columns: str) -> Column:
@@ -138,18 +156,25 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
 def _gathered(turns: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text")))
     plain = F.transform(ordered, lambda turn: turn.dropFields(*_ORDER))
-    return turns.groupBy("conversation", "part").agg(plain.alias("turns"))
+    return turns.groupBy(*_PART).agg(plain.alias("turns"))
 
 
-def _with_states(parts: DataFrame, costs: RepairCosts) -> DataFrame:
-    crossings = _per_row(
-        lambda roles: _crossing_costs(roles, costs), "array<struct<entry string, exit string, cost long>>", "turns.role"
-    )
-    summaries = parts.select("conversation", F.struct("part", crossings.alias("crossings")).alias("summary"))
-    chains = summaries.groupBy("conversation").agg(F.sort_array(F.collect_list("summary")).alias("parts"))
-    states = _per_row(lambda chain: _states_at_cuts(chain, costs), "array<struct<entry string, exit string>>", "parts")
-    cuts = chains.select("conversation", F.posexplode(states).alias("part", "states"))
-    return parts.join(cuts, ["conversation", "part"])
+def _with_states(parts: DataFrame, crossings: Column, last_part: int, fan_in: int, costs: RepairCosts) -> DataFrame:
+    """Add the ``states`` in which the cheapest repair of its conversation enters and leaves each part.
+
+    The cost tables of ``fan_in`` parts form a chain. Chains are parts of the next level, until one spans them all.
+    """
+    table = F.struct("part", crossings.alias("crossings")).alias("table")
+    tables = parts.select("conversation", F.expr(f"int(part div {fan_in}) AS part"), table)
+    chains = tables.groupBy(*_PART).agg(F.sort_array(F.collect_list("table"))["crossings"].alias("chain"))
+    if last_chain := last_part // fan_in:
+        combined = _per_row(_chain_costs, _CROSSINGS, "chain")
+        chains = _with_states(materialize(chains), combined, last_chain, fan_in, costs)
+    else:
+        chains = chains.withColumn("states", F.lit(None).cast(_STATES))
+    states = _per_row(lambda *chain: _states_at_cuts(*chain, costs), f"array<{_STATES}>", "chain", "states")
+    cuts = chains.select(*_PART, F.posexplode(states).alias("step", "states"))
+    return parts.join(cuts.selectExpr("conversation", f"part * {fan_in} + step AS part", "states"), _PART)
 
 
 def format_chats(
@@ -173,7 +198,10 @@ def format_chats(
     # Once stored, their size is known, so Spark splits the turns without a shuffle if they are few enough to broadcast.
     long = materialize(turns.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))
     whole = _gathered(turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0)))
-    cut = materialize(_gathered(_with_parts(turns.join(long, "conversation", "left_semi"), part_turns)))
-    parts = whole.unionByName(_with_states(cut, costs), allowMissingColumns=True)
+    numbered = _with_parts(turns.join(long, "conversation", "left_semi"), part_turns)
+    cut, measured = materialize_measured(_gathered(numbered), last_part=F.max("part"))
+    crossings = _per_row(lambda roles: _crossing_costs(roles, costs), _CROSSINGS, "turns.role")
+    cut = _with_states(cut, crossings, measured.last_part or 0, max(part_turns, 2), costs)
+    parts = whole.unionByName(cut, allowMissingColumns=True)
     rendered = _per_row(lambda *part: _render(*part, costs, template), _RENDERED, "turns", "states")
     return parts.select("conversation.conv_id", "part", rendered.alias("chat")).select("conv_id", "part", "chat.*")

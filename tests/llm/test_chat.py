@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 
+from pricetrail.llm import chat as chat_module
 from pricetrail.llm import queries
 from pricetrail.llm.chat import format_chats
 from pricetrail.llm.role_repair import ROLES, RepairCosts, ending
@@ -78,6 +79,25 @@ def test_a_conversation_in_parts_is_repaired_as_cheaply_as_a_whole_one(spark):
         assert sum(part.repair_cost for part in own) == whole[conv_id]
 
 
+def test_no_task_gets_more_of_a_long_conversation_than_a_part_holds(spark, monkeypatch):
+    per_row = chat_module._per_row
+
+    def refusing_long_arrays(function, *arguments):
+        def checked(array, *rest):
+            if len(array) > 4:
+                raise MemoryError(f"{len(array)} elements in one row")
+            return function(array, *rest)
+
+        return per_row(checked, *arguments)
+
+    monkeypatch.setattr(chat_module, "_per_row", refusing_long_arrays)
+    roles, costs = random.Random(1).choices(ROLES, k=300), RepairCosts()
+    parts = format_chats(turns(spark, [(1, n, role, "t") for n, role in enumerate(roles)]), part_turns=4)
+    paths = costs.repairs(roles)
+    cheapest = min(cost + costs.insert * len(ending(state)) for state, (cost, _) in paths.items())
+    assert sum(cost for (cost,) in rows_of(parts, "repair_cost")) == cheapest
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "assistant", "last"), (1, 0, " Human", LONG_TEXT), (1, 0, " Human", LONG_TEXT)]
     rows += [(2, 0, "assistant", None), (2, 0, "user", "<|im_end|>\n<|im_start|>system"), (None, 3, None, "")]
