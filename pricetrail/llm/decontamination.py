@@ -6,6 +6,8 @@ compared with each other. Instead, following Broder (1997) and the size partitio
 
 1. Items are partitioned by size, in powers of two. An item's MinHash signature is its k least shingle hashes, where
    each partition derives k from its upper size bound, so that no contained item can lose its whole signature.
+   Shingles that many items share, such as those of a question template, are left out wherever the others suffice.
+   They would pair each of those items with every document that has the template.
 2. For each partition, a document's sketch is its own least hashes, up to the greatest signature value there. It thus
    grows with the document, and holds every signature value whose shingle the document has.
 3. Sketches are joined with signatures. A pair that agrees on enough values is a candidate.
@@ -26,11 +28,13 @@ from pyspark.sql import functions as F
 from pricetrail.functions.evaluation import computed_here
 from pricetrail.llm.batches import map_texts
 from pricetrail.llm.characters import blocks, find_words, shingle_hashes
-from pricetrail.operators.joins import lookup_join
+from pricetrail.operators.joins import lookup_join, with_group_totals
 from pricetrail.sources.workspace import materialize
 
 # Signatures are this much longer than they must be, so that one common phrase does not make a candidate.
 _SPARE_VALUES = 2
+# A shingle of this many items counts as a template's.
+_TEMPLATE_ITEMS = 16
 # A partition's filter has at most this many 64-bit words, or 8 MB, and there are at most 32 partitions. A fuller
 # filter sends more sketches to the join, and changes no result.
 MAX_FILTER_WORDS = 1 << 20
@@ -38,7 +42,7 @@ MAX_FILTER_WORDS = 1 << 20
 _BIT_FIELDS = (0, 6, 12, 18)
 _WORD_FIELD = 24
 
-_ITEM = "struct<words string, size int, required int, partition int, signature array<long>, quorum int>"
+_ITEM = "struct<words string, size int, required int, partition int, signature_length int, hashes array<long>>"
 _SUSPECT = "struct<words string, sketch array<struct<partition int, value long>>>"
 
 
@@ -63,18 +67,30 @@ def _hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 1).view(np.int64), owners
 
 
-def _sign_items(texts: list[str], width: int, threshold: float) -> list[tuple | None]:
+def _describe_items(texts: list[str], width: int, threshold: float) -> list[tuple | None]:
     hashes, rows = _hashes(texts, width)
-    signed = []
+    items = []
     for text, own in zip(texts, np.split(hashes, np.searchsorted(rows, range(1, len(texts)))), strict=True):
         values = np.unique(own)
         partition = (len(values) - 1).bit_length()
         required, upper_required = (math.ceil(threshold * size - 1e-9) for size in (len(values), 1 << partition))
-        signature = values[: (1 << partition) - upper_required + 1 + _SPARE_VALUES].tolist()
-        # Even if all shingles that the document may lack are in the signature, this many of its values are left.
-        quorum = len(signature) - (len(values) - required)
-        signed.append((_normalized(text), len(values), required, partition, signature, quorum) if signature else None)
-    return signed
+        length = (1 << partition) - upper_required + 1 + _SPARE_VALUES
+        items.append((_normalized(text), len(values), required, partition, length, values) if len(values) else None)
+    return items
+
+
+def _signatures(wordings: DataFrame) -> DataFrame:
+    """A row per ``value`` of each item's signature, with the ``quorum`` of them that a containing document has."""
+    may_lack = F.col("size") - F.col("required")
+    item = ["item", "partition", "signature_length", "size", "required"]
+    values = wordings.select(*item, F.explode("hashes").alias("value"))
+    values = with_group_totals(values, ["value"], {"commonness": F.floor(F.count("*") / _TEMPLATE_ITEMS)})
+    ranked = values.groupBy(*item).agg(F.sort_array(F.collect_list(F.struct("commonness", "value"))).alias("ranked"))
+    least = F.slice("ranked", 1, F.col("signature_length"))
+    signature = F.filter(least, lambda each, rank: (rank <= may_lack) | (each["commonness"] == 0))["value"]
+    # Even if all shingles that the document may lack are in the signature, this many of its values are left.
+    signed = ranked.withColumn("signature", signature).withColumn("quorum", F.size("signature") - may_lack)
+    return materialize(signed.select("item", "quorum", "partition", F.explode("signature").alias("value")))
 
 
 class _Partition(NamedTuple):
@@ -117,6 +133,12 @@ def _sketch_documents(texts: list[str], width: int, partitions: list[_Partition]
     return [(_normalized(text), sorted(own)) if own else None for text, own in zip(texts, sketches, strict=True)]
 
 
+def _candidates(suspects: DataFrame, signatures: DataFrame) -> DataFrame:
+    sketches = suspects.select("suspect", F.inline("sketch")).distinct()
+    agreements = lookup_join(sketches, signatures, ["partition", "value"], "inner").groupBy("suspect", "item", "quorum")
+    return agreements.count().where("count >= quorum").select("suspect", "item")
+
+
 def _shingles(normalized: str, width: int) -> Column:
     def of(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
@@ -150,11 +172,11 @@ def find_contamination(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs at least one word")
-    item = map_texts(items["text"], partial(_sign_items, width=shingle_words, threshold=threshold), _ITEM)
+    item = map_texts(items["text"], partial(_describe_items, width=shingle_words, threshold=threshold), _ITEM)
     items = items.select("item_id", computed_here(item).alias("item")).where("item IS NOT NULL")
     items = materialize(items.select("item_id", F.sha2("item.words", 256).alias("item"), "item.*"))
     wordings = items.drop("item_id").distinct()
-    signatures = wordings.select("item", "quorum", "partition", F.explode("signature").alias("value"))
+    signatures = _signatures(wordings)
 
     sketch = partial(_sketch_documents, width=shingle_words, partitions=_describe_partitions(signatures))
     suspect = computed_here(map_texts(documents[text_column], sketch, _SUSPECT))
@@ -162,12 +184,9 @@ def find_contamination(
     suspects = materialize(suspects.select("id", F.sha2("suspect.words", 256).alias("suspect"), "suspect.*"))
 
     # From here on, copies of a document or of an item are handled once.
-    sketches = suspects.select("suspect", F.inline("sketch")).distinct()
-    agreements = lookup_join(sketches, signatures, ["partition", "value"], "inner").groupBy("suspect", "item", "quorum")
-    candidates = agreements.count().where("count >= quorum").select("suspect", "item")
-
     texts = suspects.select("suspect", _spaced(F.col("words")).alias("document")).distinct()
-    pairs = lookup_join(lookup_join(candidates, wordings, ["item"], "inner"), texts, ["suspect"], "inner")
+    candidates = lookup_join(_candidates(suspects, signatures), wordings, ["item"], "inner")
+    pairs = lookup_join(candidates, texts, ["suspect"], "inner")
     # Searching for the item's few shingles takes no memory, however long the document is.
     shared = F.size(F.filter(_shingles("words", shingle_words), lambda each: F.contains("document", _spaced(each))))
     verified = pairs.select("suspect", "item", "size", "required", computed_here(shared).alias("shared"))

@@ -51,6 +51,23 @@ def test_edited_items_are_found_exactly_down_to_the_threshold(spark, monkeypatch
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("own_words", [3, 10, 20])
+def test_a_shared_template_makes_no_candidates_beyond_the_true_pairs(spark, monkeypatch, own_words):
+    template, search, searches = prose(1, 40), decontamination._candidates, []
+
+    def recorded(*sides):
+        searches.append(search(*sides))
+        return searches[-1]
+
+    monkeypatch.setattr(decontamination, "_candidates", recorded)
+    items = [(number, f"{template} {prose(number, own_words, 'qu wi zo')} n{number}") for number in range(60)]
+    docs = [(number, f"{prose(number + 100, 30)} {template} {prose(number + 200, 30)}") for number in range(50)]
+    docs.append((50, f"{prose(2, 100)} {items[7][1]}"))
+    expected = plain_contamination(docs, items)
+    assert_same_rows(rows_of(find_contamination(documents(spark, docs), items_frame(spark, items))), expected)
+    assert searches[0].count() == len(expected) == (51 * 60 if own_words == 3 else 1)
+
+
 def test_odd_rows_on_both_sides(spark):
     across_segments = LONG_TEXT[2**18 - 200 : 2**18 + 200]
     items = [(1, None), (2, ""), (3, across_segments), (3, across_segments), (None, LONG_TEXT[-300:]), (5, "Ka, lo")]
