@@ -76,9 +76,11 @@ class DayTable:
             (self._swapping / name).rename(target)
 
     def swap_in(self, folder: Location) -> None:
-        """Replace a day's folder by a finished one of the same name. After a crash, the next access settles it."""
-        (self.location / folder.name).rename(self._swapping / folder.name)
-        folder.rename(self.location / folder.name)
+        """Make a finished folder the day of that name, stored or not. After a crash, the next access settles it."""
+        stored = self.location / folder.name
+        if stored.exists():
+            stored.rename(self._swapping / folder.name)
+        folder.rename(stored)
         self._settle_swaps()
 
     def folders(self) -> list[str]:

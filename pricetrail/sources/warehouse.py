@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pricetrail.operators.days import except_days, on_days
 from pricetrail.operators.keys import unseen_rows
 from pricetrail.schemas import WAREHOUSE
-from pricetrail.sources.day_table import DayTable
-from pricetrail.sources.storage import Location
+from pricetrail.sources.day_table import DayTable, write_partitions
+from pricetrail.sources.storage import Location, temporary_folder
 
 
 class Warehouse(Protocol):
@@ -44,6 +44,19 @@ class FolderWarehouse(DayTable):
     def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
         self.replace_days(unseen_rows(self.read(days), rows).unionByName(rows))
 
+    def replace_days(self, rows: DataFrame) -> int:
+        """Write the days beside the table and swap them in, so that a stop leaves each either as it was or replaced.
+
+        Spark's own overwrite deletes a day before it moves the new one in, and a warehouse may hold the only copy.
+        """
+        self.check_columns(rows)
+        with temporary_folder(self.location, "_staging") as staging:
+            finished = DayTable(staging / "days", self.schema)
+            written = write_partitions(rows, finished.location, replace=False)
+            for folder in finished.folders():
+                self.swap_in(finished.location / folder)
+        return written
+
 
 class WarehouseClone:
     """A :class:`Warehouse` that starts as an existing table without copying it, and never writes to that table.

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from itertools import count
 from uuid import uuid4
 
 import pytest
@@ -13,6 +14,7 @@ from pricetrail.plans.load import key_violations, load_warehouse, merge_correcti
 from pricetrail.queries.sql import statement
 from pricetrail.schemas import DAY, WAREHOUSE
 from pricetrail.sources.jdbc import JdbcWarehouse
+from pricetrail.sources.storage import Location
 from pricetrail.sources.tables import read_table
 from pricetrail.sources.warehouse import FolderWarehouse, WarehouseClone
 from tests.support import assert_matches_sql, assert_same_rows, data_files, database, day, price_row, rows_of, table
@@ -128,6 +130,26 @@ def test_a_merge_replaces_differing_rows_whole(master, warehouse, folder):
     assert merge_corrections(corrected, warehouse).counts() == {"inserted": 0, "updated": 0, "unchanged": 4}
 
 
+@pytest.mark.parametrize("fatal_move", range(4))
+def test_a_merge_that_dies_between_two_moves_loses_no_row(master, folder, monkeypatch, fatal_move):
+    warehouse, rename, moves = FolderWarehouse(folder / "warehouse"), Location.rename, count()
+    load_warehouse(master(*[("a.csv", deal_id, "2024-01-01", "1.00") for deal_id in "ab"]), warehouse, folder / "audit")
+    corrected = master(("a.csv", "b", "2024-01-01", "2.00"), ("a.csv", "c", "2024-01-02", "3.00"))
+
+    def dying_rename(source, target):
+        if next(moves) == fatal_move:
+            raise KeyboardInterrupt
+        rename(source, target)
+
+    monkeypatch.setattr(Location, "rename", dying_rename)
+    with pytest.raises(KeyboardInterrupt):
+        merge_corrections(corrected, warehouse)
+    assert stored_prices(warehouse) == {"a": "1.00", "b": "1.00" if fatal_move < 2 else "2.00"}
+    merge_corrections(corrected, warehouse)
+    assert stored_prices(warehouse) == {"a": "1.00", "b": "2.00", "c": "3.00"}
+    assert warehouse.read().count() == 3
+
+
 def test_a_load_and_a_merge_of_the_samples_into_a_table_folder_that_holds_their_warehouse(spark, sample_tables, folder):
     warehouse, expected = FolderWarehouse(folder / "warehouse"), database(sample_tables)
     warehouse.append(read_table(spark, sample_tables, "warehouse_prices"))
