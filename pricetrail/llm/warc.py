@@ -43,7 +43,7 @@ _CHUNKS = pa.schema(
         "damage": pa.string(),
     }
 )
-_MEMBERS = pa.schema({"member": pa.binary()})
+_PIECES = pa.schema({"piece": pa.binary()})
 _GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -83,14 +83,20 @@ def _record(page: dict, original: dict | None, payload: memoryview, date: str) -
     yield b"\r\n\r\n"
 
 
-def _member(record: Iterable[bytes | memoryview], level: int) -> bytes:
-    """The record as a gzip member of its own, less a final zero byte, which the text writer adds as its line end.
+def _member_pieces(record: Iterable[bytes | memoryview], level: int) -> Iterator[bytes]:
+    """The record as a gzip member of its own, in pieces of about a chunk.
 
-    That byte is the highest of the member's length. From 16 MiB on it is not zero, and an empty member follows.
+    Each piece lacks a final zero byte, which the text writer adds as its line end. A flush always yields one, and the
+    member's last byte is the highest of its length. From 16 MiB on that is not zero, and an empty member follows.
     """
-    compressor = zlib.compressobj(level, wbits=_GZIP_WINDOW_BITS)
-    member = b"".join([*map(compressor.compress, record), compressor.flush()])
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    compressor, pending = zlib.compressobj(level, wbits=_GZIP_WINDOW_BITS), b""
+    for chunk in record:
+        pending += compressor.compress(chunk)
+        if len(pending) >= CHUNK_BYTES:
+            piece, _, pending = (pending + compressor.flush(zlib.Z_SYNC_FLUSH)).rpartition(b"\0")
+            yield piece
+    pending += compressor.flush()
+    yield (pending + gzip.compress(b"", mtime=0) if pending[-1] else pending)[:-1]
 
 
 def write_warc(
@@ -120,14 +126,17 @@ def write_warc(
     # Once stored, their size is known, so Spark shuffles the payloads only if too many repeat to broadcast them.
     pages = pages.join(materialize(repeated), "content", "left")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         records = (_record(own.as_py(), first.as_py(), memoryview(html.as_buffer()), date) for own, first, html in rows)
-        return bounded_batches(((_member(each, compression_level),) for each in records), _MEMBERS, lambda r: len(r[0]))
+        pieces = ((piece,) for record in records for piece in _member_pieces(record, compression_level))
+        return bounded_batches(pieces, _PIECES, lambda row: len(row[0]))
 
     original = F.when(F.col("first") != F.col("page"), F.col("first")).alias("original")
-    records = pages.select("page", original, "payload").mapInArrow(members, from_arrow_schema(_MEMBERS))
-    records.select(F.col("member").cast("string")).write.text(folder.uri, compression="none", lineSep="\0")
+    lines = pages.select("page", original, "payload").mapInArrow(compressed, from_arrow_schema(_PIECES))
+    # A limit on the rows of a file would cut a record in two.
+    writer = lines.select(F.col("piece").cast("string")).write.option("maxRecordsPerFile", 0)
+    writer.text(folder.uri, compression="none", lineSep="\0")
     stems = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
     with ThreadPoolExecutor() as pool:
         list(pool.map(lambda stem: (folder / f"{stem}.txt").rename(folder / f"{stem}.warc.gz"), stems))

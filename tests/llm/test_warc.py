@@ -1,12 +1,13 @@
 import gzip
 import hashlib
+import random
 import tracemalloc
 import zlib
 from base64 import b32encode
 
 import pytest
 
-from pricetrail.llm import queries
+from pricetrail.llm import queries, warc
 from pricetrail.llm.warc import describe_records, read_warc, write_warc
 from pricetrail.llm.warc_format import read_chunks
 from tests.llm.corpus import LONG_TEXT, frame, sample_rows
@@ -75,6 +76,17 @@ def test_each_record_is_a_gzip_member_whatever_its_size(spark, folder, tmp_path)
     assert_same_rows(rows_of(describe_records(read_warc(folder / "crawl")), *REPORTED), plain_records(rows))
 
 
+def test_a_large_record_is_written_in_pieces_that_stay_in_one_file(spark, folder):
+    html = random.Random(0).randbytes(1 << 20).hex()
+    record = warc._record({"id": 1, "url": None}, None, memoryview(html.encode()), "2024-01-01T00:00:00Z")
+    assert max(map(len, warc._member_pieces(record, 1))) < 3 * warc.CHUNK_BYTES
+
+    session, rows = spark.newSession(), [(1, "a", html), (2, "b", "after")]
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    write_warc(pages(session, rows, 1), folder / "crawl")
+    assert_same_rows(rows_of(describe_records(read_warc(folder / "crawl")), *REPORTED), plain_records(rows))
+
+
 def test_a_huge_record_is_never_held_in_memory(tmp_path):
     (tmp_path / "huge.warc.gz").write_bytes(gzip.compress(resource(bytes(50 << 20)), 1))
     tracemalloc.start()
