@@ -1,14 +1,41 @@
-"""Every corpus query on stored tables without rows, and with one row that has nothing but its id."""
+"""The corpus queries against their SQL, and on stored tables without rows or with one that has nothing but its id."""
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pricetrail.llm import queries
+from pricetrail.llm import queries, sql
 from pricetrail.queries.catalog import queries_in
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 QUERIES = queries_in(queries)
+STATEMENTS = {
+    "benchmark_contamination": sql.CONTAINED_ITEMS,
+    "embedding_duplicates": sql.COSINE_GROUPS,
+    "archived_pages": sql.RESPONSES_AND_REVISITS,
+}
+CONTENT = {"documents": "text", "benchmark": "text", "embeddings": "embedding", "pages": "html"}
+
+
+def with_copies(table, content):
+    """The table, and for its first rows a repeat, a copy, a near copy, one without id and one without content."""
+    key, added = table.column_names[0], []
+    for row in table.slice(0, 40).to_pylist():
+        near = row[content][:-2] + row[content][:2]
+        added += [row, row | {key: row[key] + 10**6}, row | {key: -1 - row[key], content: near}]
+        added += [row | {key: None}, row | {content: None}]
+    return pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, sample_tables, tmp_path, name):
+    connection = duckdb.connect()
+    for table, content in CONTENT.items():
+        rows = with_copies(pq.read_table(f"{sample_tables}/{table}.parquet"), content)
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+        connection.register(table, rows)
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), connection, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("rows", [0, 1])
