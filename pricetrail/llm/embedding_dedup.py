@@ -127,6 +127,22 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     return paired.select("cell", low, high, "block", "node", "copies", "vector")
 
 
+def _shortlists(units: np.ndarray, lefts: np.ndarray, rights: np.ndarray | None, threshold: float) -> Iterator[tuple]:
+    """Per strip of ``lefts``, the rows on both sides that may be linked. Without ``rights``, later lefts stand in.
+
+    Single precision is twice as fast, and the threshold is lowered by more than its rounding can take off a product.
+    """
+    rough, others = units.astype(np.float32), lefts if rights is None else rights
+    limit, partners = threshold - (units.shape[1] + 4) * np.finfo(np.float32).eps, rough[others]
+    for start in range(0, len(lefts), _STRIP_ROWS):
+        left, skipped = lefts[start : start + _STRIP_ROWS], start if rights is None else 0
+        near = rough[left] @ partners[skipped:].T >= limit
+        if rights is None:
+            near[:, : len(left)] = np.triu(near[:, : len(left)], 1)
+        if (close := near.any(axis=1)).any():
+            yield left[close], others[skipped:][near[close].any(axis=0)]
+
+
 def _linked(matrix: np.ndarray, left: np.ndarray, right: np.ndarray, cosines: np.ndarray, limit: float) -> np.ndarray:
     linked = cosines >= limit - _BORDERLINE
     for row, column in np.argwhere(linked & (cosines < limit + _BORDERLINE)):
@@ -141,16 +157,12 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     neighbours, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for rows, matrix in _matrices(tile["vector"].combine_chunks()):
-        lefts, right, units = np.flatnonzero(block[rows] == low), np.flatnonzero(block[rows] == high), _units(matrix)
-        others = units[right].T
-        for start in range(0, len(lefts), _STRIP_ROWS):
-            left = lefts[start : start + _STRIP_ROWS]
-            cosines = units[left] @ others
+        lefts, rights, units = np.flatnonzero(block[rows] == low), np.flatnonzero(block[rows] == high), _units(matrix)
+        for left, right in _shortlists(units, lefts, None if low == high else rights, threshold):
+            linked = _linked(matrix, left, right, units[left] @ units[right].T, threshold)
             if low == high:
-                cosines[left[:, None] >= right] = -1
-            close = cosines.max(axis=1, initial=-1) >= threshold - _BORDERLINE
-            linked = _linked(matrix, left[close], right, cosines[close], threshold)
-            ours, theirs = rows[left[close]], rows[right]
+                linked &= left[:, None] < right
+            ours, theirs = rows[left], rows[right]
             neighbours[ours] += linked @ copies[theirs]
             neighbours[theirs] += copies[ours] @ linked
             new_left, new_right = np.nonzero(linked & (labels[ours, None] != labels[theirs]))

@@ -58,6 +58,15 @@ def test_odd_rows(spark):
     assert_same_rows(rows_of(embedding_groups(vectors(spark, rows))), expected)
 
 
+def test_pairs_that_single_precision_cannot_tell_apart_are_decided_in_double(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(768, 200)))[0].T.reshape(100, 2, 768)
+    rows = []
+    for (along, across), cosine in zip(axes, [0.9 + 1e-10, 0.9 - 1e-10] * 50, strict=True):
+        rows += [along.tolist(), (cosine * along + math.sqrt(1 - cosine**2) * across).tolist()]
+    groups = embedding_groups(vectors(spark, list(enumerate(rows))))
+    assert sorted(rows_of(groups, "vec_id", "n_links")) == list(enumerate([1, 1, 0, 0] * 50))
+
+
 def test_extreme_magnitudes_and_no_rows(spark):
     rows = [(1, [1e300, 2e300]), (2, [1e-300, 2e-300])]
     assert sorted(rows_of(embedding_groups(vectors(spark, rows)))) == [(1, 1, 1, True), (2, 1, 1, False)]
