@@ -56,3 +56,14 @@ def map_texts(text: Column, function: Callable[[list[str]], Sequence], result_ty
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, spark_type)(utf8(text))
+
+
+def map_rows(function: Callable, result_type: str, *columns: str) -> Column:
+    """Apply a function to rows of nested values, unpacking one row of an Arrow batch at a time."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*arrays, strict=True)], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(*columns)

@@ -6,16 +6,12 @@ other, the best path through those small tables fixes the state at each cut, and
 parallel. The tables are combined in a tree, so that a task holds a bounded number of them too.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from pricetrail.llm.batches import limit_arrow_batches
+from pricetrail.llm.batches import limit_arrow_batches, map_rows
 from pricetrail.llm.role_repair import FINAL, ROLES, START, STATES, RepairCosts, cheapest_paths, ending
 from pricetrail.operators.joins import lookup_join
 from pricetrail.sources.workspace import materialize, materialize_measured
@@ -115,17 +111,6 @@ def _states_at_cuts(chain: list[list[dict]], states: dict | None, costs: RepairC
     return list(zip(entries, [*entries[1:], exit_state], strict=True))
 
 
-def _per_row(function: Callable, result_type: str, *columns: str) -> Column:
-    """Apply a function to rows of nested values, unpacking one row of an Arrow batch at a time."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*arrays, strict=True)], arrow_type)
-
-    return F.arrow_udf(apply, spark_type)(*columns)
-
-
 def _clean_turns(turns: DataFrame) -> DataFrame:
     names = {role: role for role in ROLES} | ROLE_ALIASES
     known = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
@@ -168,11 +153,11 @@ def _with_states(parts: DataFrame, crossings: Column, last_part: int, fan_in: in
     tables = parts.select("conversation", F.expr(f"int(part div {fan_in}) AS part"), table)
     chains = tables.groupBy(*_PART).agg(F.sort_array(F.collect_list("table"))["crossings"].alias("chain"))
     if last_chain := last_part // fan_in:
-        combined = _per_row(_chain_costs, _CROSSINGS, "chain")
+        combined = map_rows(_chain_costs, _CROSSINGS, "chain")
         chains = _with_states(materialize(chains), combined, last_chain, fan_in, costs)
     else:
         chains = chains.withColumn("states", F.lit(None).cast(_STATES))
-    states = _per_row(lambda *chain: _states_at_cuts(*chain, costs), f"array<{_STATES}>", "chain", "states")
+    states = map_rows(lambda *chain: _states_at_cuts(*chain, costs), f"array<{_STATES}>", "chain", "states")
     cuts = chains.select(*_PART, F.posexplode(states).alias("step", "states"))
     return parts.join(cuts.selectExpr("conversation", f"part * {fan_in} + step AS part", "states"), _PART)
 
@@ -200,8 +185,8 @@ def format_chats(
     whole = _gathered(turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0)))
     numbered = _with_parts(turns.join(long, "conversation", "left_semi"), part_turns)
     cut, measured = materialize_measured(_gathered(numbered), last_part=F.max("part"))
-    crossings = _per_row(lambda roles: _crossing_costs(roles, costs), _CROSSINGS, "turns.role")
+    crossings = map_rows(lambda roles: _crossing_costs(roles, costs), _CROSSINGS, "turns.role")
     cut = _with_states(cut, crossings, measured.last_part or 0, max(part_turns, 2), costs)
     parts = whole.unionByName(cut, allowMissingColumns=True)
-    rendered = _per_row(lambda *part: _render(*part, costs, template), _RENDERED, "turns", "states")
+    rendered = map_rows(lambda *part: _render(*part, costs, template), _RENDERED, "turns", "states")
     return parts.select("conversation.conv_id", "part", rendered.alias("chat")).select("conv_id", "part", "chat.*")

@@ -11,23 +11,25 @@ compared with each other. Instead, following Broder (1997) and the size partitio
 2. For each partition, a document's sketch is its own least hashes, up to the greatest signature value there. It thus
    grows with the document, and holds every signature value whose shingle the document has.
 3. Sketches are joined with signatures. A pair that agrees on enough values is a candidate.
-4. Candidates are verified on the shingles themselves.
+4. Candidates are verified on the shingles themselves, many items in one pass over a document, so that a page with a
+   whole benchmark on it is not read again for each item.
 
 The corpus is read once and is not shuffled: a Bloom filter per partition lets only likely matches leave the scan.
 """
 
 import math
 import unicodedata
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.evaluation import computed_here
-from pricetrail.llm.batches import map_texts
-from pricetrail.llm.characters import blocks, find_words, shingle_hashes
+from pricetrail.llm.batches import map_rows, map_texts
+from pricetrail.llm.characters import blocks, find_words, segments, shingle_hashes
 from pricetrail.operators.joins import lookup_join, with_group_totals
 from pricetrail.sources.workspace import materialize
 
@@ -41,6 +43,8 @@ MAX_FILTER_WORDS = 1 << 20
 # Four 6-bit fields of a hash choose its bits within a word of the filter, and the bits above them choose the word.
 _BIT_FIELDS = (0, 6, 12, 18)
 _WORD_FIELD = 24
+# About how many shingles of candidate items a task holds while it reads a document.
+SHINGLES_PER_PASS = 1 << 16
 
 _ITEM = "struct<words string, size int, required int, partition int, signature_length int, hashes array<long>>"
 _SUSPECT = "struct<words string, sketch array<struct<partition int, value long>>>"
@@ -139,17 +143,37 @@ def _candidates(suspects: DataFrame, signatures: DataFrame) -> DataFrame:
     return agreements.count().where("count >= quorum").select("suspect", "item")
 
 
-def _shingles(normalized: str, width: int) -> Column:
-    def of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+def _shingles(normalized: str, width: int) -> Iterator[tuple[str, ...]]:
+    """Every shingle as a tuple of words. A long text is split a segment at a time."""
+    words, seen = [], False
+    for segment in segments(normalized):
+        words += segment.split()
+        if (count := len(words) - width + 1) > 0:
+            yield from zip(*(words[step:] for step in range(width)), strict=False)
+            words, seen = words[count:], True
+    if words and not seen:
+        yield tuple(words)
 
-    # As the argument of a lambda the words are split once, not once per shingle.
-    return F.array_distinct(F.transform(F.array(F.split(normalized, " ")), of)[0])
 
+def _count_shared(document: str, items: list[str], width: int) -> list[int]:
+    """Per item, how many of its distinct shingles the document has. Only the items' shingles are held."""
+    wanted = [set(_shingles(item, width)) for item in items]
+    present = set().union(*wanted).intersection(_shingles(document, width))
+    return [len(own & present) for own in wanted]
 
-def _spaced(words: Column) -> Column:
-    return F.concat(F.lit(" "), words, F.lit(" "))
+
+def _verified(candidates: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """The candidates that have enough ``shared`` shingles. One pass over a document serves a bounded batch of items."""
+    candidates = materialize(candidates.select("suspect", F.struct("item", "size", "required", "words").alias("each")))
+    passes = {"passes": F.ceil(F.sum("each.size") / SHINGLES_PER_PASS)}
+    batches = with_group_totals(candidates, ["suspect"], passes).groupBy(
+        "suspect", F.pmod(F.xxhash64("each.item"), "passes").alias("pass")
+    )
+    texts = suspects.select("suspect", "words").distinct()
+    work = lookup_join(batches.agg(F.collect_list("each").alias("each")), texts, ["suspect"], "inner")
+    shared = map_rows(partial(_count_shared, width=width), "array<int>", "words", "each.words")
+    pairs = work.withColumn("shared", shared).select("suspect", F.inline(F.arrays_zip("each", "shared")))
+    return pairs.where("shared >= each.required").select("suspect", "each.item", "each.size", "shared")
 
 
 def find_contamination(
@@ -184,13 +208,9 @@ def find_contamination(
     suspects = materialize(suspects.select("id", F.sha2("suspect.words", 256).alias("suspect"), "suspect.*"))
 
     # From here on, copies of a document or of an item are handled once.
-    texts = suspects.select("suspect", _spaced(F.col("words")).alias("document")).distinct()
     candidates = lookup_join(_candidates(suspects, signatures), wordings, ["item"], "inner")
-    pairs = lookup_join(candidates, texts, ["suspect"], "inner")
-    # Searching for the item's few shingles takes no memory, however long the document is.
-    shared = F.size(F.filter(_shingles("words", shingle_words), lambda each: F.contains("document", _spaced(each))))
-    verified = pairs.select("suspect", "item", "size", "required", computed_here(shared).alias("shared"))
-    found = lookup_join(verified.where("shared >= required"), items.select("item", "item_id").distinct(), ["item"])
+    verified = _verified(candidates, suspects, shingle_words)
+    found = lookup_join(verified, items.select("item", "item_id").distinct(), ["item"])
     return lookup_join(suspects.select("id", "suspect").distinct(), found, ["suspect"], "inner").select(
         F.col("id").alias(id_column),
         "item_id",

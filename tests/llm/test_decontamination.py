@@ -91,3 +91,14 @@ def test_a_row_goes_only_for_its_own_text(spark):
     kept = drop_contaminated(given, items_frame(spark, [(1, item)]))
     assert kept.columns == given.columns
     assert_same_rows(rows_of(kept, "doc_id", "text"), clean)
+
+
+def test_a_page_with_a_whole_benchmark_is_verified_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHINGLES_PER_PASS", 5000)
+    items = [(number, prose(number, 50)) for number in range(1000)]
+    # The page spans two segments, and every third item lacks its second half there.
+    page = "\n".join(text if number % 3 else text[: len(text) // 2] for number, text in items)
+    rows = [(1, f"{prose(5000, 20_000)}\n{page}"), (2, items[1][1])]
+    found = find_contamination(documents(spark, rows), items_frame(spark, items))
+    expected = [(1, number, 1.0) for number, _ in items if number % 3] + [(2, 1, 1.0)]
+    assert sorted(rows_of(found, "doc_id", "item_id", "containment")) == expected
