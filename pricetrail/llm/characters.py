@@ -1,6 +1,7 @@
 """Many texts as one array of code points, so that words and n-grams are found by array operations."""
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import numpy as np
 SEGMENT_CHARS = 1 << 18
 
 _WHITE_SPACE = re.compile("[ \t-\r]")
+_NOT_ALPHANUMERIC = re.compile(r"[\W_]")
 # The increment and the two multipliers of the SplitMix64 generator.
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -23,6 +25,21 @@ def segments(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _bounded_segments(text: str) -> Iterator[str]:
+    """:func:`segments` of at most twice their usual length, even where a text has no white space, as in minified code.
+
+    Such a stretch is cut before a character that belongs to no word. Only a word longer than a segment is cut itself.
+    """
+    for segment in segments(text):
+        start = 0
+        while (limit := start + 2 * SEGMENT_CHARS) < len(segment):
+            gaps = _NOT_ALPHANUMERIC.finditer(segment, start + SEGMENT_CHARS, limit)
+            cut = next((gap.start() for gap in gaps if unicodedata.category(gap[0])[0] not in "LMN"), limit)
+            yield segment[start:cut]
+            start = cut
+        yield segment[start:]
+
+
 class Block(NamedTuple):
     """Segments laid end to end, with a line break before each and after the last."""
 
@@ -54,7 +71,7 @@ def blocks(texts: Sequence[str]) -> Iterator[Block]:
     """All of every text, in order, in blocks that a long text does not make larger."""
     parts, rows, size = [], [], 0
     for row, text in enumerate(texts):
-        for part in segments(text):
+        for part in _bounded_segments(text):
             if parts and size + len(part) > 2 * SEGMENT_CHARS:
                 yield _block(parts, rows)
                 parts, rows, size = [], [], 0
