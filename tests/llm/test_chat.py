@@ -80,7 +80,7 @@ def test_a_conversation_in_parts_is_repaired_as_cheaply_as_a_whole_one(spark):
 
 
 def test_no_task_gets_more_of_a_long_conversation_than_a_part_holds(spark, monkeypatch):
-    per_row = chat_module._per_row
+    per_row = chat_module.map_rows
 
     def refusing_long_arrays(function, *arguments):
         def checked(array, *rest):
@@ -90,7 +90,7 @@ def test_no_task_gets_more_of_a_long_conversation_than_a_part_holds(spark, monke
 
         return per_row(checked, *arguments)
 
-    monkeypatch.setattr(chat_module, "_per_row", refusing_long_arrays)
+    monkeypatch.setattr(chat_module, "map_rows", refusing_long_arrays)
     roles, costs = random.Random(1).choices(ROLES, k=300), RepairCosts()
     parts = format_chats(turns(spark, [(1, n, role, "t") for n, role in enumerate(roles)]), part_turns=4)
     paths = costs.repairs(roles)
