@@ -19,6 +19,7 @@ from pricetrail.sources.storage import Location
 from pricetrail.sources.warehouse import Warehouse
 
 _LOADED_WRITES = "loaded_writes"
+_PUBLISHED_WRITES = "published_writes"
 
 
 @dataclass(frozen=True)
@@ -49,20 +50,34 @@ def load_history(
     return load_warehouse(rows, warehouse, audit, days=finished, strict=strict)
 
 
-def _new_writes(history: History, audit: Location) -> set[str]:
-    return set(history.notes.finished_writes()).difference((audit / _LOADED_WRITES).names())
+def _new_writes(history: History, handled: Location) -> set[str]:
+    return set(history.notes.finished_writes()).difference(handled.names())
+
+
+def _note_handled(writes: Collection[str], handled: Location) -> None:
+    for name in writes:
+        (handled / name).write_text("")
 
 
 def load_new_writes(history: History, warehouse: Warehouse, audit: Location) -> LoadReport:
     """:func:`load_history` for just the days written since it last succeeded, and for all days the first time."""
-    loaded, new_writes = audit / _LOADED_WRITES, _new_writes(history, audit)
+    loaded = audit / _LOADED_WRITES
+    new_writes = _new_writes(history, loaded)
     days = history.notes.days_written_by(new_writes) if loaded.exists() else None
     report = load_history(history, warehouse, audit, days)
-    for name in new_writes:
-        (loaded / name).write_text("")
+    _note_handled(new_writes, loaded)
     return report
 
 
+def publish_new_writes(history: History, master: Location, audit: Location, *, single_file: bool = False) -> None:
+    """Publish the history if the master is missing, or if anything was written since this last succeeded."""
+    published = audit / _PUBLISHED_WRITES
+    new_writes = _new_writes(history, published)
+    if history.finished_days() and (new_writes or not master.exists()):
+        export_history(history, master, single_file=single_file)
+        _note_handled(new_writes, published)
+
+
 def run_daily(
     service: PriceService,
     lake: Lake,
@@ -82,8 +97,8 @@ def run_daily(
     """
     landed = ingest_snapshots(service, lake, days, pages)
     refreshed = refresh_history(lake, history)
-    if master and history.finished_days() and (_new_writes(history, audit) or not master.exists()):
-        export_history(history, master, single_file=single_file)
+    if master:
+        publish_new_writes(history, master, audit, single_file=single_file)
     return RunReport(landed, refreshed, load_new_writes(history, warehouse, audit))
 
 

@@ -102,6 +102,14 @@ def test_a_run_loads_days_that_were_imported_since_the_last_one(pricetrail, spar
     assert sorted(rows_of(FolderWarehouse(folder / "warehouse").read(), "deal_id")) == [("d1",), ("old",)]
 
 
+def test_a_run_publishes_what_an_earlier_one_only_loaded(pricetrail, tmp_path, folder):
+    first, second = ([f"--service-url={write_service(tmp_path, day(n))}", f"--date={day(n)}"] for n in (1, 2))
+    pricetrail("run", f"{ALL_STORES} master", *first)
+    pricetrail("run", ALL_STORES, *second)
+    pricetrail("run", f"{ALL_STORES} master", *second)
+    assert read_master(folder / "master").count() == len(HISTORY_ROWS)
+
+
 def test_a_failed_stage_stops_the_run_with_an_error_status(pricetrail, tmp_path):
     (tmp_path / "history").write_text("not a table")
     service = f"--service-url={write_service(tmp_path, day(1))}"
