@@ -1,12 +1,16 @@
 """CSV files of any size, streamed in parts that hold whole records."""
 
 import re
+import shutil
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import replace
 from typing import BinaryIO
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,11 +18,12 @@ from pricetrail.errors import DamagedRecordError
 from pricetrail.functions.csv_text import Dialect
 from pricetrail.operators.master import judge_records
 from pricetrail.schemas import COLUMNS
-from pricetrail.sources.file_streams import bounded_batches, list_files, open_file, spread_files
+from pricetrail.sources.file_streams import bounded_batches, file_system, list_files, open_file, open_range, spread_files
 from pricetrail.sources.storage import Location
 from pricetrail.sources.workspace import materialize
 
 PART_BYTES = 1 << 18
+SPAN_BYTES = 1 << 23
 MAX_RECORD_BYTES = 1 << 26
 
 # Folders that hold earlier editions or unfinished writes, this library's or Spark's. Their rows must not win keys.
@@ -26,6 +31,14 @@ _NOT_CURRENT = r"(^|/)(_previous|_staging-[^/]*|_temporary)/"
 _PARTS = pa.schema(
     {"file_path": pa.string(), "header": pa.binary(), "records_before": pa.int64(), "records": pa.list_(pa.binary())}
 )
+_READING = pa.struct({"start": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
+_BLOCK = {"file_path": pa.string(), "uri": pa.string(), "size": pa.int64(), "offset": pa.int64()}
+_SCANS = pa.schema(_BLOCK | {"outside": _READING, "inside": _READING})
+
+
+def _check_length(record: bytes, name: str) -> None:
+    if len(record) > MAX_RECORD_BYTES:
+        raise ValueError(f"{name} has a record of over {MAX_RECORD_BYTES} bytes; is a quote left open?")
 
 
 def _record_runs(file: BinaryIO, name: str, pattern: re.Pattern) -> Iterator[list[bytes]]:
@@ -36,14 +49,112 @@ def _record_runs(file: BinaryIO, name: str, pattern: re.Pattern) -> Iterator[lis
         matches = list(pattern.finditer(text))
         # A record that touches the end of what was read may go on.
         rest = matches.pop()[0] if matches and matches[-1].end() == len(text) else b""
-        if len(rest) > MAX_RECORD_BYTES:
-            raise ValueError(f"{name} has a record of over {MAX_RECORD_BYTES} bytes; is a quote left open?")
+        _check_length(rest, name)
         if matches:
             yield [match[0] for match in matches]
     if rest:
         yield [rest]
 
 
+def _header(span: dict, pattern: re.Pattern) -> bytes:
+    with open_file(span["uri"]) as file:
+        return next(_record_runs(file, span["file_path"], pattern))[0]
+
+
+def _block_lines(block: dict) -> tuple[int, bytes]:
+    """The whole lines that start in a block of a file, after the offset of the first."""
+    start = max(0, block["offset"] - 1)
+    with open_range(block["uri"], start, block["size"] - start) as file:
+        if block["offset"]:
+            start += len(file.readline(SPAN_BYTES + 1))
+        lines = file.read(block["offset"] + SPAN_BYTES - start)
+        rest = file.readline(MAX_RECORD_BYTES + 1) if lines and not lines.endswith(b"\n") else b""
+    _check_length(rest, block["file_path"])
+    return start, lines + rest
+
+
+def _block_readings(block: dict, pattern: re.Pattern) -> tuple[tuple, tuple]:
+    """A block's :data:`_READING` if its first line starts outside a quoted cell, and if it starts inside one."""
+    if block["size"] < SPAN_BYTES:
+        # The file is one span, so nothing depends on its content.
+        return (0, 0, False), (None, 0, True)
+    start, lines = _block_lines(block)
+    text = b'"' + lines
+
+    def reading(starts: array, end: int) -> tuple:
+        return start + starts[0] - 1 if starts else None, len(starts), end == len(text)
+
+    outside, outside_end = array("q"), 0
+    for match in pattern.finditer(text, 1):
+        outside.append(match.start())
+        outside_end = match.end()
+
+    matches = pattern.finditer(text)
+    inside, inside_end = array("q"), next(matches).end()
+    for match in matches:
+        place = bisect_left(outside, match.start())
+        # From a record that both readings have, they go on alike.
+        if match.start() in outside[place : place + 1]:
+            inside, inside_end = inside + outside[place:], outside_end
+            break
+        inside.append(match.start())
+        inside_end = match.end()
+    return reading(outside, outside_end), reading(inside, inside_end)
+
+
+def record_spans(listing: DataFrame, dialect: Dialect) -> DataFrame:
+    """The listed files as spans of whole records, about :data:`SPAN_BYTES` each, dealt to tasks.
+
+    A span has its file's ``file_path`` and ``uri``, a ``start``, its ``bytes`` and the number of ``records_before``.
+    Cells may hold line breaks, so a block cannot tell whether its first line starts a record. Tasks therefore
+    read each block both ways, and the outcomes of the blocks before it decide which way is true.
+    """
+    pattern = re.compile(dialect.record.encode())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (row for batch in batches for row in batch.to_pylist())
+        scans = ((*map(block.get, _BLOCK), *_block_readings(block, pattern)) for block in blocks)
+        return bounded_batches(scans, _SCANS, lambda row: len(row[1]))
+
+    offsets = F.explode(F.sequence(F.lit(0), "bytes", F.lit(SPAN_BYTES)))
+    blocks = listing.select("file_path", "uri", F.col("bytes").alias("size"), offsets.alias("offset"))
+    blocks = blocks.withColumn("bytes", F.least(F.col("size") - F.col("offset"), F.lit(SPAN_BYTES)))
+    scans = spread_files(blocks).mapInArrow(scan, from_arrow_schema(_SCANS))
+
+    in_order = Window.partitionBy("uri").orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A block whose readings end alike settles the state. Any other block keeps it, or turns it if ``outside`` does.
+    turns = F.col("outside.ends_quoted")
+    scans = scans.withColumn("turns", F.count_if(turns).over(earlier))
+    settled = F.last(F.when(turns == F.col("inside.ends_quoted"), F.col("turns")), ignorenulls=True).over(earlier)
+    starts_quoted = (F.col("turns") - F.zeroifnull(settled)) % 2 == 1
+    chosen = scans.withColumn("reading", F.when(starts_quoted, F.col("inside")).otherwise(F.col("outside")))
+    starting = chosen.select(*_BLOCK, "reading.*").where(F.col("start").isNotNull())
+    length = F.coalesce(F.lead("start").over(in_order), "size") - F.col("start")
+    spans = starting.withColumns({"bytes": length, "records_before": F.zeroifnull(F.sum("records").over(earlier))})
+    return spread_files(spans.select("file_path", "uri", "start", "bytes", "records_before"))
+
+
+def cut_csv_file(file: Location, dialect: Dialect, folder: Location) -> list[str]:
+    """Copy each of a file's :func:`record_spans` into ``folder``, compressed and with the header. Returns the URIs."""
+    pattern, root = re.compile(dialect.record.encode()), folder.absolute.uri
+
+    def copy(span: dict) -> str:
+        # Each attempt has a name of its own, so what a failed task leaves is never read.
+        uri = f"{root}/{uuid4().hex}.csv.zst"
+        system, path = file_system(uri)
+        with open_range(span["uri"], span["start"], span["bytes"]) as records, system.open_output_stream(path) as piece:
+            if span["records_before"]:
+                piece.write(_header(span, pattern) + b"\n")
+            shutil.copyfileobj(records, piece, PART_BYTES)
+        return uri
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"uri": list(map(copy, batch.to_pylist()))}) for batch in batches)
+
+    return [row.uri for row in record_spans(list_files(file), dialect).mapInArrow(copy_all, "uri string").collect()]
+
+
 def read_csv_files(location: Location, dialect: Dialect) -> DataFrame:
     """:func:`~pricetrail.operators.master.judge_records` for one file, or for every ``.csv`` file below a folder.
 

@@ -6,7 +6,11 @@ per file. Here every file is seen, and is read a buffer at a time through Arrow'
 
 import io
 import math
+import shutil
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +23,8 @@ from pricetrail.errors import StorageError
 from pricetrail.sources.storage import Location
 from pricetrail.sources.workspace import materialize_measured
 
+COPY_BYTES = 1 << 26
+
 _LISTING = pa.schema({"file_path": pa.string(), "uri": pa.string(), "bytes": pa.int64()})
 _ARROW_SCHEMES = {"s3a": "s3"}
 _BUFFER_BYTES = 1 << 20
@@ -33,12 +39,34 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/{quote(path)}")
 
 
+def can_stream(location: Location) -> bool:
+    """Whether Arrow has a file system for the location. Spark reaches more kinds of store."""
+    try:
+        file_system(location.absolute.uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def is_mounted(location: Location) -> bool:
+    """Whether the location is on a local or mounted disk, where many tasks can write into one file."""
+    return location.absolute.uri.startswith("file:")
+
+
 def open_file(uri: str) -> io.BufferedReader:
     """The file's bytes as they are stored, whatever its name says about compression."""
     system, path = file_system(uri)
     return io.BufferedReader(system.open_input_stream(path, compression=None), _BUFFER_BYTES)
 
 
+@contextmanager
+def open_range(uri: str, start: int, length: int) -> Iterator[io.BufferedReader]:
+    """:func:`open_file` for just ``length`` bytes from ``start`` on."""
+    system, path = file_system(uri)
+    with system.open_input_file(path) as file, io.BufferedReader(file.get_stream(start, length), _BUFFER_BYTES) as part:
+        yield part
+
+
 def bounded_batches(rows: Iterable[tuple], schema: pa.Schema, size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
     """The rows in batches of a few megabytes, by their ``size`` in bytes."""
     held, total = [], 0
@@ -98,3 +126,29 @@ def spread_files(listing: DataFrame) -> DataFrame:
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil((measured.bytes or 0) / task_bytes))
     return listing.repartition(max(1, min(tasks, measured.row_count)))
+
+
+def join_files(folder: Location, target: Location) -> None:
+    """Put a folder's data files end to end, in the order of their names, as a new file that :func:`is_mounted`.
+
+    Each task fills :data:`COPY_BYTES` of it. A repeated task writes the same bytes to the same place.
+    """
+    parts = sorted(entry for entry in _entries(folder.absolute.uri, "", False) if not entry[0].startswith((".", "_")))
+    starts = list(accumulate((size for _, _, size in parts), initial=0))
+    _, path = file_system(target.absolute.uri)
+    with open(path, "xb") as file:
+        file.truncate(starts[-1])
+
+    def fill(begin: int) -> None:
+        end = min(begin + COPY_BYTES, starts[-1])
+        with open(path, "r+b") as joined:
+            joined.seek(begin)
+            for index in range(bisect_right(starts, begin) - 1, bisect_left(starts, end)):
+                first, last = max(begin, starts[index]), min(end, starts[index + 1])
+                with open_range(parts[index][1], first - starts[index], last - first) as part:
+                    shutil.copyfileobj(part, joined, _BUFFER_BYTES)
+            if joined.tell() != end:
+                raise OSError(f"a part of {path} is shorter than it was listed")
+
+    blocks = range(0, starts[-1], COPY_BYTES)
+    folder.spark.sparkContext.parallelize(blocks, max(1, len(blocks))).foreach(fill)

@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.csv_text import DOUBLED_QUOTES, Dialect
 from pricetrail.schemas import COLUMNS, DAY, EXTERNAL_COLUMNS, EXTERNAL_DAY, TABLES, TEXT, record
+from pricetrail.sources import csv_files
+from pricetrail.sources.file_streams import can_stream, is_mounted, join_files
 from pricetrail.sources.storage import Location, latest_edition, publish, temporary_folder
 from pricetrail.sources.tables import empty_table
+from pricetrail.sources.workspace import workspace
 
 _LAYOUT = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
+
+def _pieces(file: Location, dialect: Dialect) -> list[str]:
+    """The file in pieces, as Spark gives a file with line breaks in cells to one task. None if it stays whole."""
+    if file.size() <= csv_files.SPAN_BYTES or file.name.lower().endswith(_COMPRESSED) or not can_stream(file):
+        return []
+    return csv_files.cut_csv_file(file, dialect, workspace(file.spark))
 
 
 def read_master(location: Location, dialect: Dialect = DOUBLED_QUOTES) -> DataFrame:
@@ -23,26 +34,42 @@ def read_master(location: Location, dialect: Dialect = DOUBLED_QUOTES) -> DataFr
     if edition is None:
         return empty_table(location.spark, TABLES["master_rows"])
     reader = location.spark.read.schema(record(**dict.fromkeys(EXTERNAL_COLUMNS, TEXT)))
+    paths, file_path = [edition.uri], F.col("_metadata.file_path")
     if edition.is_folder():
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    elif pieces := _pieces(edition, dialect):
+        paths, file_path = pieces, F.lit(edition.escaped_uri)
     # Spark reads "" as null too, unless its null marker is something else. No file contains this one.
     reader = reader.options(nullValue=uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.options(**_LAYOUT, **dialect.options).csv(edition.uri)
-    return rows.withColumn("file_path", F.col("_metadata.file_path")).withColumnRenamed(EXTERNAL_DAY, DAY)
+    rows = reader.options(**_LAYOUT, **dialect.options).csv(paths)
+    return rows.withColumn("file_path", file_path).withColumnRenamed(EXTERNAL_DAY, DAY)
+
+
+def _write_single_file(rows: DataFrame, staging: Location) -> Location:
+    parts, options = staging / "parts", _LAYOUT | DOUBLED_QUOTES.options
+    if not is_mounted(staging):
+        rows.repartition(1).write.options(**options).csv(parts.uri)
+        return parts / next(name for name in parts.names() if name.startswith("part-"))
+    rows.write.options(**options).csv(parts.uri, header=False, compression="none")
+    (parts / "header").write_text(",".join(EXTERNAL_COLUMNS) + "\n")
+    join_files(parts, staging / "master")
+    return staging / "master"
+
+
+def _write_folder(rows: DataFrame, staging: Location) -> Location:
+    # Spark's reader cannot split a part, because cells may hold line breaks. So parts get an even size.
+    rows.hint("rebalance", "deal_id").write.options(**_LAYOUT, **DOUBLED_QUOTES.options).csv((staging / "master").uri)
+    return staging / "master"
 
 
 def write_master(master: DataFrame, location: Location, *, single_file: bool = False) -> None:
     """Publish text rows as the master, keeping the previous one if anything goes wrong.
 
     The master is a folder of parts written in parallel. ``single_file`` makes it one plain file for tools
-    that need that; one task then writes all of it, so it is meant for small masters.
+    that need that. On a local or mounted disk, tasks fill that file side by side. Other stores take one writer
+    per file, so there it is meant for small masters.
     """
     rows = master.select(*COLUMNS).toDF(*EXTERNAL_COLUMNS)
-    # A part cannot be split when it is read, because cells may hold line breaks. So parts get an even size.
-    rows = rows.repartition(1) if single_file else rows.hint("rebalance", "deal_id")
+    write = _write_single_file if single_file else _write_folder
     with temporary_folder(location.parent, "_staging") as staging:
-        staged = staging / "master"
-        rows.write.options(**_LAYOUT, **DOUBLED_QUOTES.options).csv(staged.uri)
-        if single_file:
-            staged /= next(name for name in staged.names() if name.startswith("part-"))
-        publish(staged, location)
+        publish(write(rows, staging), location)

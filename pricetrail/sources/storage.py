@@ -53,6 +53,11 @@ class Location:
         """The location with scheme and full path, as Spark reports it for the files that it reads."""
         return self._on_same_file_system(self._fs.makeQualified(self._path).toString())
 
+    @property
+    def escaped_uri(self) -> str:
+        """The absolute URI with percent escapes, as in the ``_metadata`` of rows that Spark reads."""
+        return self.absolute._path.toUri().toString()
+
     @property
     def parent(self) -> Location:
         return self._on_same_file_system(self.absolute._path.getParent().toString())

@@ -1,6 +1,7 @@
 """Publishing the master and reading it back."""
 
 import csv
+import gzip
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetrail.errors import StorageError
 from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES
 from pricetrail.schemas import COLUMNS, EXTERNAL_COLUMNS
+from pricetrail.sources import csv_files, file_streams
 from pricetrail.sources.csv_files import read_csv_files
 from pricetrail.sources.master_csv import read_master, write_master
 from pricetrail.sources.storage import Location
@@ -99,3 +101,63 @@ def test_a_missing_master_is_empty_but_a_wrong_one_is_an_error(target):
 def test_an_older_master_is_read_with_backslash_escapes(target):
     target.write_text(",".join(EXTERNAL_COLUMNS) + '\n,,007,"The \\"Best\\", Game"' + "," * 13 + "\n")
     assert rows_of(read_master(target, BACKSLASH_ESCAPES), "deal_id", "game_title") == [("007", 'The "Best", Game')]
+
+
+def awkward_rows(count: int) -> list[dict]:
+    # Made-up cells. Some are longer than a span, or hold lines that look like records.
+    pieces = ['"', ",", "\\", "\n", "\r\n", " ", "NA", "\ufeff", "é", "🎲", ("," * 16 + "\n") * 9]
+    rng = random.Random(0)
+    cells = [None, "", "x"] * 100 + ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(100)]
+    rows = [{name: rng.choice(cells) for name in COLUMNS} for _ in range(count - 2)]
+    return [dict.fromkeys(COLUMNS) | {"game_title": title * 1500} for title in ("a\n", "ab")] + rows
+
+
+def test_a_large_single_file_is_read_by_many_tasks_as_it_would_be_whole(spark, folder, monkeypatch):
+    target = folder / "100% of the prices.csv"
+    write_master(table(spark, "master_rows", awkward_rows(200)), target, single_file=True)
+    whole = rows_of(read_master(target))
+    monkeypatch.setattr(csv_files, "SPAN_BYTES", 500)
+    master = read_master(target)
+    assert_same_rows(rows_of(master), whole)
+    assert master.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_single_file_is_written_without_gathering_the_rows_in_one_task(spark, target, monkeypatch):
+    monkeypatch.setattr(file_streams, "COPY_BYTES", 3001)
+    context, rows = spark.sparkContext, [tuple(row.values()) for row in awkward_rows(200)]
+    uneven = context.parallelize([[], rows[:150], [], rows[150:151], rows[151:]], 5).flatMap(iter)
+    context.setLocalProperty("spark.jobGroup.id", target.uri)
+    try:
+        write_master(uneven.toDF(", ".join(f"{name} string" for name in COLUMNS)), target, single_file=True)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(rows_of(read_master(target), *COLUMNS), rows)
+    assert not target.is_folder()
+
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(target.uri) for stage in tracker.getJobInfo(job).stageIds]
+    assert min(tracker.getStageInfo(stage).numTasks for stage in stages) > 1
+
+
+@pytest.mark.parametrize(("header", "last"), [(EXTERNAL_COLUMNS[::-1], ""), (EXTERNAL_COLUMNS, "too,short\n")])
+def test_damage_is_an_error_in_a_file_that_is_read_in_pieces(target, monkeypatch, header, last):
+    # Deliberately corrupted files, made up for the test.
+    monkeypatch.setattr(csv_files, "SPAN_BYTES", 500)
+    target.write_text(",".join(header) + "\n" + ("," * 16 + "\n") * 100 + last)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_master(target).collect()
+
+
+def test_a_compressed_master_is_not_cut(tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(csv_files, "SPAN_BYTES", 20)
+    (tmp_path / "master.csv.gz").write_bytes(gzip.compress((",".join(EXTERNAL_COLUMNS) + "\n,,a" + "," * 14).encode()))
+    assert rows_of(read_master(folder / "master.csv.gz"), "deal_id") == [("a",)]
+
+
+def test_a_single_file_works_in_a_store_that_only_spark_reaches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SPAN_BYTES", 20)
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.exports.link./prices", tmp_path.as_uri())
+    target = Location(session, "viewfs://exports/prices/master.csv")
+    write_master(table(session, "master_rows", [{"deal_id": "a"}, {"deal_id": "b"}]), target, single_file=True)
+    assert sorted(rows_of(read_master(target), "deal_id")) == [("a",), ("b",)]
