@@ -158,26 +158,26 @@ def cut_csv_file(file: Location, dialect: Dialect, folder: Location) -> list[str
 def read_csv_files(location: Location, dialect: Dialect) -> DataFrame:
     """:func:`~pricetrail.operators.master.judge_records` for one file, or for every ``.csv`` file below a folder.
 
-    Cells may hold line breaks, so one task has to find where a file's records end. That is all it does; the
-    parts are then spread out and split into cells in parallel.
+    Tasks read the files' :func:`record_spans`, so a large file is shared among them and no text is shuffled.
     """
     pattern = re.compile(dialect.record.encode())
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            header, before = None, 0
-            with open_file(listed["uri"]) as file:
-                for records in _record_runs(file, listed["file_path"], pattern):
+        for span in (row for batch in batches for row in batch.to_pylist()):
+            before = span["records_before"]
+            header = _header(span, pattern) if before else None
+            with open_range(span["uri"], span["start"], span["bytes"]) as file:
+                for records in _record_runs(file, span["file_path"], pattern):
                     header = header or records[0]
-                    yield listed["file_path"], header, before, records
+                    yield span["file_path"], header, before, records
                     before += len(records)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return bounded_batches(parts(batches), _PARTS, lambda part: sum(map(len, part[-1])))
 
-    files = spread_files(list_files(location, (".csv",)).where(~F.col("file_path").rlike(_NOT_CURRENT)))
+    files = list_files(location, (".csv",)).where(~F.col("file_path").rlike(_NOT_CURRENT))
     as_text = {"header": F.col("header").cast("string"), "records": F.col("records").cast("array<string>")}
-    spread = files.mapInArrow(read, from_arrow_schema(_PARTS)).hint("rebalance", "file_path", "records_before")
+    spread = record_spans(files, dialect).mapInArrow(read, from_arrow_schema(_PARTS))
     return judge_records(spread.withColumns(as_text), dialect)
 
 

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from pricetrail.functions.csv_text import BACKSLASH_ESCAPES, DOUBLED_QUOTES
 from pricetrail.operators.master import split_master_files
@@ -111,6 +112,37 @@ def test_streaming_a_file_in_tiny_parts_equals_splitting_it_whole(spark, tmp_pat
     assert_same_rows(rows_of(read_csv_files(folder, dialect)), rows_of(split_master_files(whole, dialect)))
 
 
+@pytest.mark.parametrize("span_bytes", [5, 97])
+@pytest.mark.parametrize("dialect", [BACKSLASH_ESCAPES, DOUBLED_QUOTES])
+def test_reading_a_file_in_spans_equals_splitting_it_whole(spark, tmp_path, folder, monkeypatch, dialect, span_bytes):
+    # Deliberately corrupted records, made up for the test.
+    monkeypatch.setattr(csv_files, "SPAN_BYTES", span_bytes)
+    rng = random.Random(1)
+    ids = [["".join(rng.choices('""\\é\n\n\r,', k=rng.randint(0, 7))) for _ in range(25)] for _ in range(40)]
+    bodies = {f"{number}.csv": master_text(*deal_ids) + "\n" * (number % 3) for number, deal_ids in enumerate(ids)}
+    bodies |= {"empty.csv": "", "blank.csv": "\n" * 485, "late.csv": "\n" * 300 + master_text("a"), "x.csv": "x\n" * 99}
+    write_files(tmp_path, bodies)
+    whole = table(spark, "csv_files", [{"file_path": name, "body": body} for name, body in bodies.items()])
+    assert_same_rows(rows_of(read_csv_files(folder, dialect)), rows_of(split_master_files(whole, dialect)))
+
+
+def test_no_task_streams_the_whole_of_a_large_file(tmp_path, folder, monkeypatch):
+    def limited_runs(file, name, pattern, record_runs=csv_files._record_runs):
+        runs = list(record_runs(file, name, pattern))
+        if sum(map(len, runs)) > 100:
+            raise ValueError(f"too much of {name} in one stream")
+        return iter(runs)
+
+    monkeypatch.setattr(csv_files, "SPAN_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "_record_runs", limited_runs)
+    monkeypatch.setattr(csv_files, "_header", lambda *_: ",".join(EXTERNAL_COLUMNS).encode())
+    write_files(tmp_path, {"large.csv": master_text(*(f'"{number}\n"' for number in range(1, 2001)))})
+    records = read_csv_files(folder, DOUBLED_QUOTES).withColumn("task", F.spark_partition_id())
+    found = sorted(rows_of(records, "record_no", "deal_id", "task"))
+    assert [row[:2] for row in found] == [(number, f"{number}\n") for number in range(1, 2001)]
+    assert len({row[2] for row in found}) > 1
+
+
 def test_a_file_in_the_other_dialect_is_set_aside_and_not_garbled(tmp_path, folder):
     write_files(tmp_path, {"old.csv": master_text(r'"The \"Best\" Game"')})
     assert rows_of(read_csv_files(folder, DOUBLED_QUOTES), "reason") == [("stray_quote",)]
