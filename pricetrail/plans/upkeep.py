@@ -2,10 +2,14 @@
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.days import days_frame, is_one_of
@@ -22,6 +26,8 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 << 20
 KEPT_DAYS = 14
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 class CompactionReport(NamedTuple):
     """The numbers of files are those of the rewritten days."""
@@ -43,6 +49,32 @@ def files_per_day(table: DayTable) -> DataFrame:
     return files.groupBy(folder).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
 
 
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Have scans pack small files densely, unless the session says what opening a file costs.
+
+    Spark counts every file as 4 MiB more than it holds, so it would start a task for every few small ones.
+    """
+    left_open = spark.conf.get(_OPEN_COST, None) is None
+    if left_open:
+        spark.conf.set(_OPEN_COST, "128k")
+    try:
+        yield
+    finally:
+        if left_open:
+            spark.conf.unset(_OPEN_COST)
+
+
+def _dealt_to_files(table: DayTable, files: dict[str, int]) -> DataFrame:
+    """The rows of the named folders, with one partition for each of the ``files`` that a folder is to have."""
+    *firsts, total = accumulate(files.values(), initial=0)
+    layout = pa.table({"folder": list(files), "first": firsts, "files": list(files.values())})
+    places = F.broadcast(table.location.spark.createDataFrame(layout))
+    rows = table.read().where(day_folder().isin(*files)).withColumn("folder", day_folder()).join(places, "folder")
+    file_no = F.col("first") + F.pmod(F.xxhash64(*table.schema.fieldNames()), "files")
+    return rows.repartitionById(total, file_no.cast("int")).select(*table.schema.fieldNames())
+
+
 def compact_days(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
     """Rewrite each day that has more files than its size calls for. No row changes, and other days are not read.
 
@@ -55,13 +87,11 @@ def compact_days(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> Comp
     if not scattered:
         return CompactionReport(0, 0, 0)
 
-    sizes = F.broadcast(spark.createDataFrame(list(wanted.items()), "folder string, wanted long"))
-    rows = table.read().where(day_folder().isin(*scattered)).withColumn("folder", day_folder()).join(sizes, "folder")
-    file_no = F.pmod(F.xxhash64(*table.schema.fieldNames()), "wanted")
-    dealt = rows.repartition(sum(map(wanted.get, scattered)), F.col(DAY), file_no).select(*table.schema.fieldNames())
+    dealt = _dealt_to_files(table, {folder: wanted[folder] for folder in scattered})
     with temporary_folder(table.location, "_staging") as staging:
         merged = staging / "merged"
-        dealt.write.option("maxRecordsPerFile", 0).partitionBy(DAY).parquet(merged.uri)
+        with _many_files_per_task(spark):
+            dealt.write.option("maxRecordsPerFile", 0).partitionBy(DAY).parquet(merged.uri)
         written = sum(name.endswith(".parquet") for folder in scattered for name in (merged / folder).names())
         for folder in sorted(scattered.keys() & merged.names()):
             table.swap_in(merged / folder)

@@ -1,5 +1,8 @@
 """Compaction, and the review of raw days."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +39,50 @@ def test_a_day_above_the_target_size_never_gets_more_files(scattered):
     assert compact_days(scattered, target_bytes=100) == (0, 0, 0)
 
 
+def loaded_repeatedly(location, days, loads):
+    """A table whose days each hold ``loads`` copies of one file with 50 deals."""
+    stored, rows = FolderWarehouse(location), [price_row(str(deal), n + 1) for deal in range(50) for n in range(days)]
+    stored.append(table(location.spark, "warehouse_prices", rows))
+    for file in map(Path, data_files(location.uri)):
+        for load in range(1, loads):
+            shutil.copy(file, file.with_name(f"part-{load}.parquet"))
+    return stored
+
+
+def test_hundreds_of_small_files_are_read_by_a_few_tasks(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    stored = loaded_repeatedly(Location(session, str(tmp_path)), days=1, loads=640)
+    context.setLocalProperty("spark.jobGroup.id", "compaction")
+    try:
+        assert compact_days(stored) == (1, 640, 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("compaction") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 3
+    assert stored.read().count() == 640 * 50
+
+
+def test_each_merged_file_is_written_by_a_task_of_its_own(folder):
+    stored = loaded_repeatedly(folder, days=8, loads=4)
+    rows, (largest,) = rows_of(stored.read()), max(rows_of(files_per_day(stored), "bytes"))
+    assert compact_days(stored, target_bytes=largest * 3 // 4) == (8, 32, 16)
+    merged = [Path(file) for name in stored.folders() for file in data_files((folder / name).uri)]
+    assert len({file.name.split("-")[1] for file in merged}) == 16
+    assert_same_rows(rows_of(stored.read()), rows)
+
+
+@pytest.mark.parametrize("cost", [None, "2m"])
+def test_compaction_leaves_the_cost_of_opening_a_file_as_the_session_had_it(spark, tmp_path, cost):
+    session, setting = spark.newSession(), "spark.sql.files.openCostInBytes"
+    if cost:
+        session.conf.set(setting, cost)
+    assert compact_days(loaded_repeatedly(Location(session, str(tmp_path)), days=1, loads=2)) == (1, 2, 1)
+    assert session.conf.get(setting, None) == cost
+
+
 @pytest.mark.parametrize("moves", range(1, 5))
 def test_a_compaction_that_stops_after_any_move_loses_and_doubles_no_row(scattered, monkeypatch, moves):
     rows, rename, made = rows_of(scattered.read()), Location.rename, []
